@@ -8,6 +8,7 @@ import pandas as pd
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def trimmed(col: Column | str) -> Column:
@@ -21,7 +22,7 @@ def folded(col: Column | str) -> Column:
     return F.lower(trimmed(col))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfc(names: pd.Series) -> pd.Series:
     """Unicode NFC form of each name (Spark has no built-in normaliser).
 
