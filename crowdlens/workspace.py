@@ -14,6 +14,7 @@ storage the cluster can reach.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,6 +34,15 @@ class Workspace:
         """The session's shared workspace, under ``spark.checkpoint.dir``."""
         return cls(spark, f"{storage_root(spark)}/{name}")
 
+    @classmethod
+    def for_source(cls, spark: SparkSession, bronze_dir: str) -> "Workspace":
+        """The session workspace of one bronze source folder.
+
+        Models and tables derived from different sources never mix.
+        """
+        tag = hashlib.sha1(bronze_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+        return cls(spark, f"{storage_root(spark)}/crowdlens/source-{tag}")
+
     @classmethod
     def fresh(cls, spark: SparkSession, prefix: str = "run") -> "Workspace":
         """A new, empty workspace under the session's shared folder."""
