@@ -32,12 +32,13 @@ def storage_root(spark: SparkSession) -> str:
 
     It is the cluster's ``spark.checkpoint.dir``: a folder every executor can
     reach, so reliable checkpoints and stream state survive lost executors.
+    When the session names none, a folder under its warehouse directory (the
+    cluster's shared table storage) is used and set as checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "crowdlens needs a shared storage folder: set spark.checkpoint.dir "
-            "(or call SparkContext.setCheckpointDir) before running a job")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_crowdlens_shared"
+        sc.setCheckpointDir(f"{root}/rdd-checkpoints")
     return root.rstrip("/")
