@@ -12,6 +12,10 @@ cap at 100 follows a closed form that needs only prefix scans:
 so it is computed with the balanced slices of operators.sequence (prefix
 sums and maxima within a slice, carried across slices through per-slice
 summaries) and never needs one match's updates in a single task.
+
+Per-slice summaries and per-match openings are derived tables whose size
+is only known once computed; they are joined plainly and adaptive execution
+broadcasts them from their measured shuffle size.
 """
 
 from __future__ import annotations
@@ -21,7 +25,6 @@ from pyspark.sql import functions as F
 
 from crowdlens.functions.text import folded
 from crowdlens.functions.time import utc_hour_start
-from crowdlens.operators.lookup import sized
 from crowdlens.operators.sequence import SLICE, slice_carry, slice_ordered, slice_window
 from crowdlens.sources import bronze
 
@@ -64,8 +67,8 @@ def running_share_frame(updates: DataFrame) -> DataFrame:
     carried = carried.withColumn("c", F.coalesce("c", F.lit(0).cast("bigint")))
     carried = carried.withColumn("g", F.col("c") + F.col("maxp"))
     carried = carried.join(slice_carry(carried, keys, {"cm": F.max("g")}), ["match_id", SLICE])
-    rows = (local.join(sized(carried.select("match_id", SLICE, "c", "cm")), ["match_id", SLICE])
-            .join(sized(openings(updates)), "match_id"))
+    rows = (local.join(carried.select("match_id", SLICE, "c", "cm"), ["match_id", SLICE])
+            .join(openings(updates), "match_id"))
     s = F.col("opening_h") + F.col("c") + F.col("p")
     best = F.col("opening_h") + F.greatest(F.coalesce("cm", F.lit(None).cast("bigint")),
                                            F.col("c") + F.col("pmax"))
@@ -107,7 +110,7 @@ def ticket_sellout_time(spark: SparkSession, bronze_dir: str) -> DataFrame:
                          F.col("s.update_time").alias("sellout_time"))
     before = (F.struct("update_time", "update_id")
               < F.struct(F.col("sellout_time"), F.col("sellout_update_id")))
-    counts = shares.join(sized(first), "match_id").groupBy("match_id").agg(
+    counts = shares.join(first, "match_id").groupBy("match_id").agg(
         F.count_if(before).alias("updates_before"))
     return first.join(counts, "match_id").select(
         "match_id", "sellout_update_id", "sellout_time", "updates_before")
@@ -124,7 +127,7 @@ def ticketing_velocity(spark: SparkSession, bronze_dir: str) -> DataFrame:
     hourly = shares.groupBy("match_id", utc_hour_start("update_time").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("updates"),
         F.max(F.struct("update_time", "update_id", "share_h")).alias("last"))
-    hourly = hourly.join(sized(openings(updates)), "match_id")
+    hourly = hourly.join(openings(updates), "match_id")
     prev = F.lag("last.share_h").over(Window.partitionBy("match_id").orderBy("hour_start"))
     start = F.coalesce(prev, F.col("opening_h"))
     return hourly.select(
@@ -180,8 +183,8 @@ def share_at_reading_frame(readings: DataFrame, updates: DataFrame) -> DataFrame
     summary = summary.select("match_id", SLICE, F.col("m.share_h").alias("slice_last"))
     carry = slice_carry(summary, keys, {"carried": F.last("slice_last", ignorenulls=True)})
     rows = (local.where(F.col("kind") == 1)
-            .join(sized(carry), ["match_id", SLICE], "left")
-            .join(sized(openings(updates)), "match_id", "left"))
+            .join(carry, ["match_id", SLICE], "left")
+            .join(openings(updates), "match_id", "left"))
     ledger_share = F.round(F.coalesce("last_h", "carried", "opening_h") / F.lit(100.0), 2)
     return rows.select(F.col("seq").alias("reading_id"), "match_id", F.col("t").alias("event_time"),
                        "reported_share", ledger_share.alias("ledger_share"),

@@ -3,15 +3,12 @@ re-delivery removal, hourly match windows and activity sessions."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crowdlens.functions.risk import usable_or_null
-from crowdlens.plans.readings import READING_COLUMNS, quarantine_columns, with_reason
+from crowdlens.functions.time import utc_day
+from crowdlens.plans.readings import READING_COLUMNS, dedup_frame, quarantine_columns, with_reason
 from crowdlens.sources import bronze
 from crowdlens.streaming.medallion import _struct, readings_stream
 from crowdlens.streaming.runner import RunResult, run_append, run_foreach_batch
@@ -21,7 +18,6 @@ from crowdlens.workspace import Workspace
 # Copies of a reading arrive well within this much event time of each other,
 # and no reading arrives this late; it bounds all reading-stream state.
 ALLOWED_LATENESS = "4 days"
-LATENESS_MS = 4 * 24 * 3600 * 1000
 
 QUARANTINE_SCHEMA = _struct([("reading_id", "long"), ("match_id", "long"),
                              ("ingest_time", "timestamp"), ("reason", "string")])
@@ -64,49 +60,42 @@ def read_clean(ws: Workspace) -> DataFrame:
 
 # -- re-deliveries ------------------------------------------------------------------------------
 
-DEDUP_STATE = _struct([("seen", "boolean")])
 READING_SCHEMA = bronze.SCHEMAS[bronze.READINGS]
-# Pandas hands NaN back to Spark as null, so each double column travels with
-# a NaN flag through the state function and is restored after it.
-DOUBLE_COLUMNS = tuple(f.name for f in READING_SCHEMA.fields if f.dataType.typeName() == "double")
-FLAGGED_COLUMNS = READING_COLUMNS + tuple(f"{c}_is_nan" for c in DOUBLE_COLUMNS)
-FLAGGED_SCHEMA = _struct([(f.name, f.dataType.typeName()) for f in READING_SCHEMA.fields]
-                         + [(f"{c}_is_nan", "boolean") for c in DOUBLE_COLUMNS])
-
-
-def _first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a reading id's first copy (earliest arrival in its batch) once."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        return
-    first = rows.sort_values("ingest_time", kind="stable").head(1)
-    state.update((True,))
-    event_ms = int(pd.Timestamp(first["event_time"].iloc[0]).value // 1_000_000)
-    state.setTimeoutTimestamp(event_ms + LATENESS_MS)
-    yield first[list(FLAGGED_COLUMNS)]
 
 
-def dedup_stream_table(ws: Workspace) -> StreamTable:
-    return StreamTable(ws, "silver", "readings_deduplicated")
+def dedup_stream_table(ws: Workspace) -> BatchFolderTable:
+    return BatchFolderTable(ws, "silver", "readings_deduplicated")
 
 
 def stream_dedup_readings(ws: Workspace, max_files: int | None = None) -> RunResult:
     """Append each reading id the first time it is seen, across runs.
 
-    Seen ids are kept in the checkpoint's state store and forgotten once the
-    event-time watermark is past the reading by the allowed lateness.
+    Copies of a reading carry the same event time, so the sink itself is the
+    memory of seen ids: each micro-batch keeps its earliest copy per id
+    (a partially aggregated ``min(struct)``), drops ids the sink already
+    holds for the same event time, and appends the rest under its batch id.
+    The sink is partitioned by event day, so the lookup reads only the days
+    the batch spans, never more than the batch's event-time range.
     """
-    src = readings_stream(ws, max_files).withWatermark("event_time", ALLOWED_LATENESS)
-    flagged = src.select(*READING_COLUMNS, *[F.isnan(c).alias(f"{c}_is_nan") for c in DOUBLE_COLUMNS])
-    firsts = flagged.groupBy("reading_id").applyInPandasWithState(
-        _first_copy, FLAGGED_SCHEMA, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    restored = firsts.select(*[
-        F.when(F.col(f"{c}_is_nan"), F.lit(float("nan"))).otherwise(F.col(c)).alias(c)
-        if c in DOUBLE_COLUMNS else F.col(c) for c in READING_COLUMNS])
-    return run_append(restored, dedup_stream_table(ws))
+    table = dedup_stream_table(ws)
+    spark = ws.spark
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        firsts = dedup_frame(batch).withColumn("event_day", utc_day("event_time")).persist()
+        try:
+            days = [r[0] for r in firsts.select("event_day").distinct().collect()]
+            fresh = firsts
+            if days and any(n.startswith("batch_id=") for n in ws.list_names(table.base)):
+                seen = (spark.read.parquet(table.base)
+                        .where((F.col("batch_id") < batch_id) & F.col("event_day").isin(days))
+                        .select("reading_id", "event_time"))
+                fresh = firsts.join(seen, ["reading_id", "event_time"], "left_anti")
+            fresh.write.mode("overwrite").partitionBy("event_day").parquet(
+                f"{table.base}/batch_id={batch_id}")
+        finally:
+            firsts.unpersist()
+
+    return run_foreach_batch(readings_stream(ws, max_files), ws.checkpoint_path("silver.dedup"), handle)
 
 
 def read_dedup(ws: Workspace) -> DataFrame:

@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdlens.operators.lookup import sized
 from crowdlens.plans.ticketing import running_share_frame
 from crowdlens.sources import bronze
 from crowdlens.streaming.medallion import _struct
@@ -65,9 +64,9 @@ def stream_ticket_running_share(ws: Workspace, max_files: int | None = None) ->
         try:
             starts = fresh.groupBy("match_id").agg(
                 F.min(F.struct("update_time", "update_id")).alias("from"))
-            touched = sized(starts.select("match_id"))
+            touched = starts.select("match_id")
             history = seen.join(touched, "match_id", "left_semi").unionByName(fresh.select(*UPDATE_SCHEMA.names))
-            recomputed = running_share_frame(history).join(sized(starts), "match_id")
+            recomputed = running_share_frame(history).join(starts, "match_id")
             emit = recomputed.where(F.struct("update_time", "update_id") >= F.col("from"))
             shares.write(emit.select(*SHARE_SCHEMA.names), batch_id)
             ledger.write(fresh.select(*UPDATE_SCHEMA.names), batch_id)
