@@ -366,7 +366,7 @@ def expected_crowd_load(spark: SparkSession, bronze_dir: str) -> DataFrame:
     attendance = F.col("peak_share") * F.col("capacity").cast("double")
     return agg.select("match_id", "stadium_id", "capacity", "readings", "peak_share",
                       attendance.alias("expected_attendance"),
-                      (attendance / F.col("capacity")).alias("load_ratio"))
+                      F.try_divide(attendance, F.col("capacity").cast("double")).alias("load_ratio"))
 
 
 EXPECTED_CROWD_LOAD_SQL = f"""

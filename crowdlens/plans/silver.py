@@ -42,8 +42,11 @@ def match_lookup(matches: DataFrame, stadiums: DataFrame, rivalries: DataFrame)
     s = stadiums.select("stadium_id", "stadium", "city", "capacity")
     v = rivalries.select(F.col("team_a").alias("r_team_a"), F.col("team_b").alias("r_team_b"),
                          "rivalry_score")
-    ctx = m.join(sized(s), "stadium_id", "left")
-    ctx = ctx.join(sized(v), (ctx.team_a == v.r_team_a) & (ctx.team_b == v.r_team_b), "left")
+    # Lookup-to-lookup joins: all sides are small tables that the planner
+    # sizes from their files; only the result, which meets the readings,
+    # gets an explicit bounded count (see enrich_frame).
+    ctx = m.join(s, "stadium_id", "left")
+    ctx = ctx.join(v, (ctx.team_a == v.r_team_a) & (ctx.team_b == v.r_team_b), "left")
     return ctx.drop("r_team_a", "r_team_b")
 
 
@@ -94,7 +97,7 @@ def build_silver_context(spark: SparkSession, bronze_dir: str, workspace=None) -
     from crowdlens.sources.tables import overwrite_table
     from crowdlens.workspace import Workspace
 
-    ws = workspace or Workspace.for_session(spark)
+    ws = workspace or Workspace.for_source(spark, bronze_dir)
     return overwrite_table(silver_frame(spark, bronze_dir), ws, "silver", "silver_match_context")
 
 

@@ -38,6 +38,20 @@ def drop_table(ws: Workspace, layer: str, table: str) -> None:
     ws.spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
 
 
+def drop_tables(ws: Workspace, names: list[str]) -> list[str]:
+    """Forget several ``layer.table`` entries; returns the names handled."""
+    for name in names:
+        layer, table = name.split(".", 1)
+        drop_table(ws, layer, table)
+    return list(names)
+
+
+def query_table(ws: Workspace, layer: str, table: str, columns: str = "*") -> DataFrame:
+    """Run ``SELECT <columns>`` over a registered layer table with Spark SQL."""
+    register_table(ws, layer, table)
+    return ws.spark.sql(f"SELECT {columns} FROM {layer}.{table}")
+
+
 def read_table(ws: Workspace, layer: str, table: str) -> DataFrame:
     return ws.spark.read.parquet(ws.table_path(layer, table))
 

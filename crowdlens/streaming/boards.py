@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crowdlens.functions.risk import level_rank, usable_or_null
-from crowdlens.streaming.medallion import _struct, gold_events
+from crowdlens.streaming.medallion import struct_of, gold_events
 from crowdlens.streaming.runner import RunResult, run_foreach_batch
 from crowdlens.streaming.tables import SnapshotTable
 from crowdlens.workspace import Workspace
 
-LEVEL_COUNTS_SCHEMA = _struct([("risk_level", "string"), ("readings", "long"), ("share", "double")])
-FIRST_HIGH_SCHEMA = _struct([("match_id", "long"), ("first_high_time", "timestamp"),
+LEVEL_COUNTS_SCHEMA = struct_of([("risk_level", "string"), ("readings", "long"), ("share", "double")])
+FIRST_HIGH_SCHEMA = struct_of([("match_id", "long"), ("first_high_time", "timestamp"),
                              ("reading_id", "long"), ("high_rows", "long")])
-LATEST_SCHEMA = _struct([("match_id", "long"), ("latest_event_time", "timestamp"),
+LATEST_SCHEMA = struct_of([("match_id", "long"), ("latest_event_time", "timestamp"),
                          ("reading_id", "long"), ("risk_score", "double"), ("risk_level", "string")])
 
 

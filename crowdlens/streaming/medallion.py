@@ -22,23 +22,23 @@ from crowdlens.streaming.tables import StreamTable
 from crowdlens.workspace import Workspace
 
 
-def _struct(fields: list[tuple[str, str]]) -> StructType:
+def struct_of(fields: list[tuple[str, str]]) -> StructType:
     return StructType.fromJson({"type": "struct", "fields": [
         {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in fields]})
 
 
-SILVER_SCHEMA = _struct([
+SILVER_SCHEMA = struct_of([
     ("reading_id", "long"), ("stadium_id", "integer"), ("match_id", "long"),
     ("event_time", "timestamp"), ("tickets_sold_pct", "double"), ("crowd_pressure", "double"),
     ("weather_risk", "double"), ("team_a", "string"), ("team_b", "string"), ("phase", "string"),
     ("stadium", "string"), ("city", "string"), ("capacity", "long"), ("rivalry_score", "long"),
     ("importance_score", "double")])
-GOLD_SCHEMA = _struct([(f.name, f.dataType.typeName()) for f in SILVER_SCHEMA.fields]
+GOLD_SCHEMA = struct_of([(f.name, f.dataType.typeName()) for f in SILVER_SCHEMA.fields]
                       + [("risk_score", "double"), ("risk_level", "string")])
 PREDICTION_COLUMNS = ("reading_id", "match_id", "stadium", "event_time", "tickets_sold_pct",
                       "crowd_pressure", "weather_risk", "rivalry_score", "importance_score",
                       "prediction", "predicted_risk_level")
-PREDICTION_SCHEMA = _struct([
+PREDICTION_SCHEMA = struct_of([
     ("reading_id", "long"), ("match_id", "long"), ("stadium", "string"), ("event_time", "timestamp"),
     ("tickets_sold_pct", "double"), ("crowd_pressure", "double"), ("weather_risk", "double"),
     ("rivalry_score", "long"), ("importance_score", "double"), ("prediction", "double"),

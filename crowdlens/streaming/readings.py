@@ -10,7 +10,7 @@ from crowdlens.functions.risk import usable_or_null
 from crowdlens.functions.time import utc_day
 from crowdlens.plans.readings import READING_COLUMNS, dedup_frame, quarantine_columns, with_reason
 from crowdlens.sources import bronze
-from crowdlens.streaming.medallion import _struct, readings_stream
+from crowdlens.streaming.medallion import struct_of, readings_stream
 from crowdlens.streaming.runner import RunResult, run_append, run_foreach_batch
 from crowdlens.streaming.tables import BatchFolderTable, StreamTable
 from crowdlens.workspace import Workspace
@@ -19,7 +19,7 @@ from crowdlens.workspace import Workspace
 # and no reading arrives this late; it bounds all reading-stream state.
 ALLOWED_LATENESS = "4 days"
 
-QUARANTINE_SCHEMA = _struct([("reading_id", "long"), ("match_id", "long"),
+QUARANTINE_SCHEMA = struct_of([("reading_id", "long"), ("match_id", "long"),
                              ("ingest_time", "timestamp"), ("reason", "string")])
 
 
@@ -104,9 +104,9 @@ def read_dedup(ws: Workspace) -> DataFrame:
 
 # -- event-time windows ---------------------------------------------------------------------------
 
-HOURLY_SCHEMA = _struct([("match_id", "long"), ("window_start", "timestamp"), ("window_end", "timestamp"),
+HOURLY_SCHEMA = struct_of([("match_id", "long"), ("window_start", "timestamp"), ("window_end", "timestamp"),
                          ("readings", "long"), ("peak_pressure", "double"), ("mean_tickets", "double")])
-SESSION_SCHEMA = _struct([("match_id", "long"), ("session_start", "timestamp"),
+SESSION_SCHEMA = struct_of([("match_id", "long"), ("session_start", "timestamp"),
                           ("session_end", "timestamp"), ("readings", "long"), ("peak_pressure", "double")])
 
 

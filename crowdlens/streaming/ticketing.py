@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from crowdlens.plans.ticketing import running_share_frame
 from crowdlens.sources import bronze
-from crowdlens.streaming.medallion import _struct
+from crowdlens.streaming.medallion import struct_of
 from crowdlens.streaming.runner import RunResult, run_foreach_batch
 from crowdlens.streaming.tables import BatchFolderTable
 from crowdlens.workspace import Workspace
 
 UPDATE_SCHEMA = bronze.SCHEMAS[bronze.TICKET_UPDATES]
-SHARE_SCHEMA = _struct([("update_id", "long"), ("match_id", "long"), ("update_time", "timestamp"),
+SHARE_SCHEMA = struct_of([("update_id", "long"), ("match_id", "long"), ("update_time", "timestamp"),
                         ("increment_pct", "double"), ("share_after", "double")])
 
 
