@@ -82,8 +82,8 @@ def match_context(spark: SparkSession, bronze_dir: str) -> DataFrame:
     Exact repeated rows of the schedule and rivalry tables count once; a
     match without a rating gets the default rivalry.
     """
-    m = bronze.matches(spark, bronze_dir).select(
-        "match_id", "team_a", "team_b", "phase", "stadium_id").distinct()
+    m = bronze.matches(spark, bronze_dir).distinct().select(
+        "match_id", "team_a", "team_b", "phase", "stadium_id")
     v = bronze.rivalries(spark, bronze_dir).distinct().select(
         F.col("team_a").alias("r_team_a"), F.col("team_b").alias("r_team_b"), "rivalry_score")
     ctx = m.join(sized(v), (m.team_a == v.r_team_a) & (m.team_b == v.r_team_b), "left")
@@ -118,7 +118,7 @@ LEFT JOIN bronze_rivalries v ON m.team_a = v.team_a AND m.team_b = v.team_b
 
 # Reference SQL for the per-match context (distinct schedule and rivalry rows).
 MATCH_CONTEXT_SQL = """
-WITH m AS (SELECT DISTINCT match_id, team_a, team_b, phase, stadium_id FROM bronze_matches),
+WITH m AS (SELECT match_id, team_a, team_b, phase, stadium_id FROM (SELECT DISTINCT * FROM bronze_matches)),
      v AS (SELECT DISTINCT * FROM bronze_rivalries)
 SELECT m.match_id, m.team_a, m.team_b, m.phase, m.stadium_id,
        COALESCE(v.rivalry_score, CAST(1 AS BIGINT)) AS rivalry_score,

@@ -8,10 +8,10 @@ from crowdlens.plans import gold, reports, timelines
 from tests.helpers import data_dir
 
 
-def plan_of(df) -> str:
+def plan_of(df, mode: str = "formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain("formatted")
+        df.explain(mode)
     return out.getvalue()
 
 
@@ -31,7 +31,14 @@ def test_report_prunes_columns_and_aggregates_partially(spark):
     assert "partial_" in plan
 
 
-def test_timelines_never_window_by_match_alone(spark):
-    plan = plan_of(timelines.rolling_crowd_pressure(spark, data_dir("sf0.001")))
-    for spec in re.findall(r"Window \[.*?\], \[([^\]]*)\]", plan):
-        assert "_slice" in spec or spec.strip() == "" or "match_id" not in spec, spec
+def test_row_windows_run_per_slice(spark):
+    # Windows over all readings (the 10-row frame and the per-slice tails) are
+    # keyed by (match_id, _slice); only windows over per-slice summaries are
+    # keyed by match_id alone.
+    plan = plan_of(timelines.rolling_crowd_pressure(spark, data_dir("sf0.001")), "simple")
+    lines = [ln for ln in plan.splitlines() if re.search(r"\bWindow \[", ln)]
+    frame = [ln for ln in lines if "-9, currentrow" in ln and "collect_list" not in ln]
+    tails = [ln for ln in plan.splitlines() if "WindowGroupLimit" in ln]
+    assert frame and tails
+    for ln in frame + tails:
+        assert "_slice" in ln, ln
