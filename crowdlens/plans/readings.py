@@ -325,3 +325,45 @@ SELECT n.reason, COUNT(t.reason) AS reading_rows, COUNT(DISTINCT t.match_id) AS
 FROM (VALUES ('no_match'), ('no_stadium'), ('no_rivalry')) n(reason)
 LEFT JOIN tagged t ON t.reason = n.reason GROUP BY n.reason
 """
+
+
+# -- sensor gates -------------------------------------------------------------------------------
+
+# Gateway source paths name a site, a gate and a sensor: 'PCL-gate-07/sensor-003'.
+SOURCE_PATTERN = r"(?i)^([a-z]+)-gate-([0-9]+)/sensor-([0-9]+)$"
+CROWDED_PRESSURE = 0.9
+
+
+def gate_pressure_hotspots(spark: SparkSession, bronze_dir: str,
+                           crowded: float = CROWDED_PRESSURE) -> DataFrame:
+    """Per sensor site and gate: readings, sensors, peak pressure and how
+    often pressure reached the crowded mark, to send stewards to the gates
+    that fill first. Sources that are not gate sensor paths (diagnostic
+    strings, empty or missing) are left out."""
+    r = bronze.readings(spark, bronze_dir).select(
+        F.regexp_replace("source", r"^\s+|\s+$", "").alias("path"), "crowd_pressure")
+    parsed = r.where(F.col("path").rlike(SOURCE_PATTERN)).select(
+        F.upper(F.regexp_extract("path", SOURCE_PATTERN, 1)).alias("site"),
+        F.regexp_extract("path", SOURCE_PATTERN, 2).cast("int").alias("gate"),
+        F.regexp_extract("path", SOURCE_PATTERN, 3).cast("int").alias("sensor"),
+        usable_or_null("crowd_pressure").alias("pressure"))
+    agg = parsed.groupBy("site", "gate").agg(
+        F.count(F.lit(1)).alias("readings"), F.count_distinct("sensor").alias("sensors"),
+        F.max("pressure").alias("peak_pressure"),
+        F.count_if(F.col("pressure") >= F.lit(crowded)).alias("crowded_readings"))
+    return agg.withColumn("crowded_share", F.col("crowded_readings") / F.col("readings"))
+
+
+GATE_PRESSURE_HOTSPOTS_SQL = """
+WITH r AS (SELECT regexp_replace(source, '^\\s+|\\s+$', '', 'g') AS path, crowd_pressure
+           FROM bronze_crowd_stream),
+p AS (SELECT upper(regexp_extract(path, '^([a-zA-Z]+)-[gG][aA][tT][eE]-([0-9]+)/[sS][eE][nN][sS][oO][rR]-([0-9]+)$', 1)) AS site,
+             CAST(regexp_extract(path, '^([a-zA-Z]+)-[gG][aA][tT][eE]-([0-9]+)/[sS][eE][nN][sS][oO][rR]-([0-9]+)$', 2) AS INTEGER) AS gate,
+             CAST(regexp_extract(path, '^([a-zA-Z]+)-[gG][aA][tT][eE]-([0-9]+)/[sS][eE][nN][sS][oO][rR]-([0-9]+)$', 3) AS INTEGER) AS sensor,
+             CASE WHEN isnan(crowd_pressure) THEN NULL ELSE crowd_pressure END AS pressure
+      FROM r WHERE regexp_matches(path, '^([a-zA-Z]+)-[gG][aA][tT][eE]-([0-9]+)/[sS][eE][nN][sS][oO][rR]-([0-9]+)$'))
+SELECT site, gate, COUNT(*) AS readings, COUNT(DISTINCT sensor) AS sensors, MAX(pressure) AS peak_pressure,
+       COUNT(*) FILTER (WHERE pressure >= 0.9) AS crowded_readings,
+       COUNT(*) FILTER (WHERE pressure >= 0.9) / COUNT(*) AS crowded_share
+FROM p GROUP BY site, gate
+"""

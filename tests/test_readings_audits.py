@@ -18,6 +18,7 @@ CASES = [
     (audits.rivalry_asymmetry, audits.RIVALRY_ASYMMETRY_SQL),
     (audits.team_name_variants, audits.TEAM_NAME_VARIANTS_SQL),
     (audits.phase_value_audit, audits.PHASE_VALUE_AUDIT_SQL),
+    (readings.gate_pressure_hotspots, readings.GATE_PRESSURE_HOTSPOTS_SQL),
 ]
 
 
