@@ -130,10 +130,17 @@ def signature_frame(spark: SparkSession) -> DataFrame:
                                  "role string, position int, column_name string, data_type string")
 
 
-def enforce_signature(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Cast the five inputs to the recorded types, keeping ``keep`` first."""
-    casts = [F.col(name).cast(kind).alias(name) for role, _, name, kind in SIGNATURE if role == "input"]
-    return df.select(*keep, *casts)
+def enforce_signature(df: DataFrame, keep: tuple[str, ...] = (),
+                      signature: tuple[tuple, ...] = SIGNATURE) -> DataFrame:
+    """Cast the inputs to the signature's types, in its order, keeping ``keep`` first."""
+    inputs = sorted((pos, name, kind) for role, pos, name, kind in signature if role == "input")
+    return df.select(*keep, *[F.col(name).cast(kind).alias(name) for _, name, kind in inputs])
+
+
+def stored_signature(ws: Workspace, name: str, version: int) -> tuple[tuple, ...]:
+    """The signature saved with a model version (six small rows)."""
+    rows = ws.spark.read.parquet(f"{model_path(ws, name, version)}/signature").collect()
+    return tuple((r.role, r.position, r.column_name, r.data_type) for r in rows)
 
 
 # -- metrics ---------------------------------------------------------------------------------
@@ -278,10 +285,11 @@ def decode(model: PipelineModel, prediction: str = PREDICTION) -> F.Column:
     return F.get(F.array(*[F.lit(x) for x in labels]), F.col(prediction).cast("int"))
 
 
-def predict_frame(model: PipelineModel, rows: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+def predict_frame(model: PipelineModel, rows: DataFrame, keep: tuple[str, ...],
+                  signature: tuple[tuple, ...] = SIGNATURE) -> DataFrame:
     """Scoreable rows with ``prediction`` and ``predicted_risk_level``; no
     vector or probability column remains. Works on batches and streams."""
-    prepared = enforce_signature(rows.where(features_usable()), keep)
+    prepared = enforce_signature(rows.where(features_usable()), keep, signature)
     scored = model.transform(prepared)
     return scored.withColumn("predicted_risk_level", decode(model)).drop(
         "features", "rawPrediction", "probability", LABEL)
@@ -291,9 +299,10 @@ def batch_predict_risk(spark: SparkSession, bronze_dir: str, workspace: Workspac
                        name: str = MODEL_NAME, version: int | None = None) -> DataFrame:
     """Score the whole gold table with a pinned saved model version."""
     ws, newest = ensure_model(spark, bronze_dir, workspace, name)
-    model, _ = load_model(ws, name, version or newest)
+    model, saved = load_model(ws, name, version or newest)
     scored = predict_frame(model, gold_frame(spark, bronze_dir),
-                           ("reading_id", "match_id", "risk_level"))
+                           ("reading_id", "match_id", "risk_level"),
+                           stored_signature(ws, name, saved.version))
     return scored.select("reading_id", "match_id", "risk_level", PREDICTION, "predicted_risk_level")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crowdlens.ml.model import MODEL_NAME, load_model, predict_frame
+from crowdlens.ml.model import MODEL_NAME, load_model, predict_frame, stored_signature
 from crowdlens.plans.gold import score_frame
 from crowdlens.plans.silver import SILVER_COLUMNS, enrich_frame
 from crowdlens.sources import bronze
@@ -99,7 +99,8 @@ def stream_predictions(ws: Workspace, version: int, name: str = MODEL_NAME,
     """Score new silver rows with a pinned model version into live predictions."""
     model, _ = load_model(ws, name, version)
     src = silver_table(ws).read_stream(SILVER_SCHEMA, max_files)
-    scored = predict_frame(model, src, ("reading_id", "match_id", "stadium", "event_time"))
+    scored = predict_frame(model, src, ("reading_id", "match_id", "stadium", "event_time"),
+                           stored_signature(ws, name, version))
     return run_append(scored.select(*PREDICTION_COLUMNS), predictions_table(ws))
 
 
