@@ -215,14 +215,14 @@ _LEDGER_SQL = TICKET_RUNNING_SHARE_SQL.replace(
 TICKET_SHARE_AT_READING_SQL = f"""
 WITH ledger AS ({_LEDGER_SQL}),
 open AS (SELECT DISTINCT match_id, opening FROM ledger),
+at_time AS (SELECT match_id, update_time, arg_max(share_after, update_id) AS share_after
+            FROM ledger GROUP BY match_id, update_time),
 r AS (SELECT * FROM bronze_crowd_stream WHERE match_id IS NOT NULL),
 j AS (
   SELECT r.reading_id, r.match_id, r.event_time, r.tickets_sold_pct AS reported_share,
-         COALESCE((SELECT l.share_after FROM ledger l
-                   WHERE l.match_id = r.match_id AND l.update_time <= r.event_time
-                   ORDER BY l.update_time DESC, l.update_id DESC LIMIT 1),
-                  (SELECT o.opening FROM open o WHERE o.match_id = r.match_id)) AS ledger_share
-  FROM r)
+         COALESCE(a.share_after, o.opening) AS ledger_share
+  FROM r ASOF LEFT JOIN at_time a ON r.match_id = a.match_id AND r.event_time >= a.update_time
+  LEFT JOIN open o ON o.match_id = r.match_id)
 SELECT reading_id, match_id, event_time, reported_share, ledger_share,
        reported_share - ledger_share AS gap
 FROM j
