@@ -58,17 +58,20 @@ def running_share_frame(updates: DataFrame) -> DataFrame:
     keys, order = ["match_id"], ["update_time", "update_id"]
     sliced = slice_ordered(u, keys, order)
     w = slice_window(keys, order).rowsBetween(Window.unboundedPreceding, 0)
-    local = (sliced.withColumn("p", F.sum("inc_h").over(w))
+    local = (sliced.rows.withColumn("p", F.sum("inc_h").over(w))
              .withColumn("pmax", F.max("p").over(w)))
-    summary = local.groupBy("match_id", SLICE).agg(F.sum("inc_h").alias("total"),
-                                                   F.max("p").alias("maxp"))
-    carried = slice_carry(summary, keys, {"c": F.sum("total")}).join(
-        summary, ["match_id", SLICE])
-    carried = carried.withColumn("c", F.coalesce("c", F.lit(0).cast("bigint")))
-    carried = carried.withColumn("g", F.col("c") + F.col("maxp"))
-    carried = carried.join(slice_carry(carried, keys, {"cm": F.max("g")}), ["match_id", SLICE])
-    rows = (local.join(carried.select("match_id", SLICE, "c", "cm"), ["match_id", SLICE])
-            .join(openings(updates), "match_id"))
+    if sliced.single:
+        rows = local.withColumns({"c": F.lit(0).cast("bigint"), "cm": F.lit(None).cast("bigint")})
+    else:
+        summary = local.groupBy("match_id", SLICE).agg(F.sum("inc_h").alias("total"),
+                                                       F.max("p").alias("maxp"))
+        carried = slice_carry(summary, keys, {"c": F.sum("total")}).join(
+            summary, ["match_id", SLICE])
+        carried = carried.withColumn("c", F.coalesce("c", F.lit(0).cast("bigint")))
+        carried = carried.withColumn("g", F.col("c") + F.col("maxp"))
+        carried = carried.join(slice_carry(carried, keys, {"cm": F.max("g")}), ["match_id", SLICE])
+        rows = local.join(carried.select("match_id", SLICE, "c", "cm"), ["match_id", SLICE])
+    rows = rows.join(openings(updates), "match_id")
     s = F.col("opening_h") + F.col("c") + F.col("p")
     best = F.col("opening_h") + F.greatest(F.coalesce("cm", F.lit(None).cast("bigint")),
                                            F.col("c") + F.col("pmax"))
@@ -177,14 +180,17 @@ def share_at_reading_frame(readings: DataFrame, updates: DataFrame) -> DataFrame
     keys, order = ["match_id"], ["t", "kind", "seq"]
     sliced = slice_ordered(ledger.unionByName(reads), keys, order)
     w = slice_window(keys, order).rowsBetween(Window.unboundedPreceding, 0)
-    local = sliced.withColumn("last_h", F.last("share_h", ignorenulls=True).over(w))
-    summary = local.groupBy("match_id", SLICE).agg(
-        F.max(F.when(F.col("kind") == 0, F.struct("t", "seq", "share_h"))).alias("m"))
-    summary = summary.select("match_id", SLICE, F.col("m.share_h").alias("slice_last"))
-    carry = slice_carry(summary, keys, {"carried": F.last("slice_last", ignorenulls=True)})
-    rows = (local.where(F.col("kind") == 1)
-            .join(carry, ["match_id", SLICE], "left")
-            .join(openings(updates), "match_id", "left"))
+    local = sliced.rows.withColumn("last_h", F.last("share_h", ignorenulls=True).over(w))
+    rows = local.where(F.col("kind") == 1)
+    if sliced.single:
+        rows = rows.withColumn("carried", F.lit(None).cast("bigint"))
+    else:
+        summary = local.groupBy("match_id", SLICE).agg(
+            F.max(F.when(F.col("kind") == 0, F.struct("t", "seq", "share_h"))).alias("m"))
+        summary = summary.select("match_id", SLICE, F.col("m.share_h").alias("slice_last"))
+        carry = slice_carry(summary, keys, {"carried": F.last("slice_last", ignorenulls=True)})
+        rows = rows.join(carry, ["match_id", SLICE], "left")
+    rows = rows.join(openings(updates), "match_id", "left")
     ledger_share = F.round(F.coalesce("last_h", "carried", "opening_h") / F.lit(100.0), 2)
     return rows.select(F.col("seq").alias("reading_id"), "match_id", F.col("t").alias("event_time"),
                        "reported_share", ledger_share.alias("ledger_share"),

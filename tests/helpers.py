@@ -77,3 +77,29 @@ def assert_same(df, con, sql: str) -> None:
     assert len(got) == len(want), (len(got), len(want))
     for i, (a, b) in enumerate(zip(got, want)):
         assert a == b, f"row {i}: spark={a} sql={b}"
+
+
+class settings_of:
+    """Temporarily change session settings."""
+
+    def __init__(self, spark, **conf):
+        self.spark, self.conf, self.old = spark, {k.replace("__", "."): v for k, v in conf.items()}, {}
+
+    def __enter__(self):
+        for k, v in self.conf.items():
+            self.old[k] = self.spark.conf.get(k, None)
+            self.spark.conf.set(k, v)
+        return self
+
+    def __exit__(self, *exc):
+        for k, v in self.old.items():
+            if v is None:
+                self.spark.conf.unset(k)
+            else:
+                self.spark.conf.set(k, v)
+
+
+def forced_slicing(spark, slices: int = 8):
+    """Slice every key (as if all were hot), into ``slices`` slices."""
+    return settings_of(spark, crowdlens__sequence__maxRowsPerKey="0",
+                       spark__sql__shuffle__partitions=str(slices))

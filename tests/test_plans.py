@@ -5,7 +5,7 @@ import io
 import re
 
 from crowdlens.plans import gold, reports, timelines
-from tests.helpers import data_dir
+from tests.helpers import data_dir, forced_slicing
 
 
 def plan_of(df, mode: str = "formatted") -> str:
@@ -35,10 +35,16 @@ def test_row_windows_run_per_slice(spark):
     # Windows over all readings (the 10-row frame and the per-slice tails) are
     # keyed by (match_id, _slice); only windows over per-slice summaries are
     # keyed by match_id alone.
-    plan = plan_of(timelines.rolling_crowd_pressure(spark, data_dir("sf0.001")), "simple")
+    with forced_slicing(spark, 8):
+        plan = plan_of(timelines.rolling_crowd_pressure(spark, data_dir("sf0.001")), "simple")
     lines = [ln for ln in plan.splitlines() if re.search(r"\bWindow \[", ln)]
     frame = [ln for ln in lines if "-9, currentrow" in ln and "collect_list" not in ln]
     tails = [ln for ln in plan.splitlines() if "WindowGroupLimit" in ln]
     assert frame and tails
     for ln in frame + tails:
         assert "_slice" in ln, ln
+
+
+def test_no_slicing_cost_without_hot_keys(spark):
+    plan = plan_of(timelines.rolling_crowd_pressure(spark, data_dir("sf0.001")), "simple")
+    assert "checkpoint" not in plan.lower() and "rangepartitioning" not in plan.lower()

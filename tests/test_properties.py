@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from crowdlens.plans import silver, ticketing
+from tests.helpers import forced_slicing
 
 BASE = datetime(2026, 6, 1, 12, 0, 0)
 
@@ -39,12 +40,8 @@ def test_sliced_running_share_equals_stepping(spark, rows, slices, openings):
             for uid, (m, minute, inc) in enumerate(rows, start=1)]
     df = spark.createDataFrame(data, "update_id bigint, match_id bigint, update_time timestamp, "
                                      "opening_pct double, increment_pct double, channel string")
-    old = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(slices))
-    try:
+    with forced_slicing(spark, slices):
         got = {r.update_id: r.share_after for r in ticketing.running_share_frame(df).collect()}
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", old)
     assert got == brute_force_shares(rows, opening)
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from crowdlens.plans import ticketing
-from tests.helpers import assert_same, data_dir, duck
+from tests.helpers import assert_same, data_dir, duck, forced_slicing
 
 CASES = [
     (ticketing.ticket_running_share, ticketing.TICKET_RUNNING_SHARE_SQL),
@@ -22,6 +22,13 @@ def test_ticketing_matches_sql(spark, folder, job, sql):
     assert_same(job(spark, d), duck(d), sql)
 
 
+@pytest.mark.parametrize("job,sql", [CASES[0], CASES[4]], ids=["running_share", "share_at_reading"])
+def test_sliced_ledger_matches_sql(spark, job, sql):
+    d = data_dir("odd")
+    with forced_slicing(spark, 16):
+        assert_same(job(spark, d), duck(d), sql)
+
+
 def test_capped_share_example(spark):
     # Opening 0.90, increments 0.04, 0.05, 0.03, 0.00, then a refund and a rise.
     rows = [(i + 1, 7, f"2026-06-01 10:0{i}:00", 0.90, inc, "online")

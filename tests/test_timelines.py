@@ -1,33 +1,38 @@
-"""Sliced timelines equal the plain per-match window, also with many slices."""
+"""Timelines equal the plain per-match window, whether or not keys are sliced."""
+
+import contextlib
 
 import pytest
 
 from crowdlens.plans import timelines
-from tests.helpers import assert_same, data_dir, duck
+from tests.helpers import assert_same, data_dir, duck, forced_slicing
+
+MODES = {"whole_keys": lambda spark: contextlib.nullcontext(),
+         "sliced": lambda spark: forced_slicing(spark, 8)}
 
 
+@pytest.mark.parametrize("mode", list(MODES))
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
-def test_rolling_pressure_matches_sql(spark, folder):
+def test_rolling_pressure_matches_sql(spark, folder, mode):
     d = data_dir(folder)
-    assert_same(timelines.rolling_crowd_pressure(spark, d), duck(d),
-                timelines.ROLLING_CROWD_PRESSURE_SQL)
+    with MODES[mode](spark):
+        assert_same(timelines.rolling_crowd_pressure(spark, d), duck(d),
+                    timelines.ROLLING_CROWD_PRESSURE_SQL)
 
 
+@pytest.mark.parametrize("mode", list(MODES))
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
-def test_transitions_match_sql(spark, folder):
+def test_transitions_match_sql(spark, folder, mode):
     d = data_dir(folder)
-    assert_same(timelines.risk_level_transitions(spark, d), duck(d),
-                timelines.RISK_LEVEL_TRANSITIONS_SQL)
+    with MODES[mode](spark):
+        assert_same(timelines.risk_level_transitions(spark, d), duck(d),
+                    timelines.RISK_LEVEL_TRANSITIONS_SQL)
 
 
 def test_many_small_slices_cross_boundaries(spark):
     # With 500 slices over the tiny set, most matches span several slices and
     # many slices hold fewer rows than the window, so halos chain across slices.
     d = data_dir("sf0.001")
-    old = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "500")
-    try:
+    with forced_slicing(spark, 500):
         assert_same(timelines.rolling_crowd_pressure(spark, d), duck(d),
                     timelines.ROLLING_CROWD_PRESSURE_SQL)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", old)
