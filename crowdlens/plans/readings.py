@@ -34,16 +34,18 @@ END"""
 
 # -- de-duplication --------------------------------------------------------------------
 
-def dedup_frame(readings: DataFrame) -> DataFrame:
-    """One row per reading_id: the earliest arrival.
+def dedup_frame(readings: DataFrame, columns: tuple[str, ...] = READING_COLUMNS) -> DataFrame:
+    """One row per reading_id: the earliest arrival, with ``columns``.
 
-    ``min(struct(ingest_time, ...))`` per id is a hash aggregate with
-    map-side partial minima; copies of an id with the same arrival time are
-    identical, so the choice among them does not matter.
+    ``min(struct(ingest_time, ...))`` per id is an aggregation with map-side
+    partial minima; copies of an id with the same arrival time are
+    identical, so the choice among them does not matter. Only the requested
+    columns travel through the shuffle.
     """
-    rest = [c for c in READING_COLUMNS if c not in ("reading_id", "ingest_time")]
+    rest = [c for c in columns if c not in ("reading_id", "ingest_time")]
     best = readings.groupBy("reading_id").agg(F.min(F.struct("ingest_time", *rest)).alias("r"))
-    return best.select("reading_id", *[F.col(f"r.{c}").alias(c) for c in READING_COLUMNS[1:]])
+    return best.select(*[F.col("reading_id") if c == "reading_id" else F.col(f"r.{c}").alias(c)
+                         for c in columns])
 
 
 def dedup_readings(spark: SparkSession, bronze_dir: str) -> DataFrame:

@@ -13,13 +13,16 @@ from crowdlens.plans.readings import dedup_frame
 from crowdlens.sources import bronze
 
 
-def rolling_pressure_frame(readings: DataFrame, window: int = 10) -> DataFrame:
+def rolling_pressure_frame(readings: DataFrame, window: int = 10,
+                           sizes_from: DataFrame | None = None) -> DataFrame:
     """Moving average of crowd pressure over each reading and the
-    ``window - 1`` readings of its match just before it."""
+    ``window - 1`` readings of its match just before it (one row per
+    reading id expected)."""
     r = readings.where(F.col("match_id").isNotNull()).select(
         "reading_id", "match_id", "event_time", "crowd_pressure")
     keys, order = ["match_id"], ["event_time", "reading_id"]
-    rows = with_halo(slice_ordered(r, keys, order), keys, order, window - 1)
+    sliced = slice_ordered(r, keys, order, sizes_from=sizes_from)
+    rows = with_halo(sliced, keys, order, window - 1)
     frame = slice_window(keys, order).rowsBetween(-(window - 1), 0)
     usable = usable_or_null("crowd_pressure")
     out = rows.select(
@@ -32,7 +35,9 @@ def rolling_pressure_frame(readings: DataFrame, window: int = 10) -> DataFrame:
 
 def rolling_crowd_pressure(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Each match's crowd pressure smoothed over its last ten readings."""
-    return rolling_pressure_frame(dedup_frame(bronze.readings(spark, bronze_dir)))
+    raw = bronze.readings(spark, bronze_dir)
+    deduped = dedup_frame(raw, ("reading_id", "match_id", "event_time", "ingest_time", "crowd_pressure"))
+    return rolling_pressure_frame(deduped, sizes_from=raw.where(F.col("match_id").isNotNull()))
 
 
 ROLLING_CROWD_PRESSURE_SQL = """
