@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crowdlens.functions.risk import GOLD_PROFILE, STORM_PROFILE, RiskProfile, risk_level, risk_score
 from crowdlens.plans.silver import SILVER_COLUMNS, SILVER_CONTEXT_SQL, silver_frame

@@ -3,11 +3,11 @@ level transitions, computed on balanced slices (see operators.sequence)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdlens.functions.risk import level_rank, usable_or_null
-from crowdlens.operators.sequence import HALO, SLICE, slice_ordered, slice_window, with_halo
+from crowdlens.operators.sequence import HALO, slice_ordered, slice_window, with_halo
 from crowdlens.plans.gold import gold_frame, with_gold
 from crowdlens.plans.readings import dedup_frame
 from crowdlens.sources import bronze

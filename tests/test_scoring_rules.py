@@ -2,7 +2,6 @@
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from crowdlens.functions.risk import STORM_PROFILE, importance_score, risk_level, risk_score
 from crowdlens.functions.validation import failure_reason
