@@ -230,7 +230,14 @@ def train_frame(ws: Workspace, gold: DataFrame, name: str = MODEL_NAME,
     """Train, evaluate, save and log one run; returns the run's row."""
     spark = ws.spark
     rows = (scoreable(gold).select("reading_id", *FEATURES, "risk_level")
-            .withColumn("split", split_column(seed)).persist())
+            .withColumn("split", split_column(seed)))
+    # The forest passes over its input many times: spread a narrow input
+    # over every core once (large inputs already have more splits than
+    # cores and are left as they are).
+    cores = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores)
+    rows = rows.persist()
     try:
         order = label_order_frame(rows).where(F.col("risk_level").isNotNull()).orderBy("label_index")
         labels = [r["risk_level"] for r in order.collect()]
