@@ -27,13 +27,14 @@ LATEST_SCHEMA = struct_of([("match_id", "long"), ("latest_event_time", "timestam
                          ("reading_id", "long"), ("risk_score", "double"), ("risk_level", "string")])
 
 
-def _run_board(ws: Workspace, name: str, aggregated: DataFrame, finish, max_files) -> RunResult:
+def _run_board(ws: Workspace, name: str, aggregated: DataFrame, finish, stop_after=None) -> RunResult:
     board = SnapshotTable(ws, "gold", name)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         board.write(finish(batch), batch_id)
 
-    return run_foreach_batch(aggregated, board.checkpoint, handle, output_mode="complete")
+    return run_foreach_batch(aggregated, board.checkpoint, handle, output_mode="complete",
+                             stop_after=stop_after)
 
 
 def level_counts_state(gold: DataFrame) -> DataFrame:
@@ -49,9 +50,8 @@ def level_counts_rows(state: DataFrame) -> DataFrame:
     return stacked.select("risk_level", "readings", (F.col("readings") / F.col("total")).alias("share"))
 
 
-def stream_risk_level_counts(ws: Workspace, max_files: int | None = None) -> RunResult:
-    return _run_board(ws, "risk_level_counts_live", level_counts_state(gold_events(ws, max_files)),
-                      level_counts_rows, max_files)
+def stream_risk_level_counts(ws: Workspace, max_files: int | None = None, stop_after=None) -> RunResult:
+    return _run_board(ws, "risk_level_counts_live", level_counts_state(gold_events(ws, max_files)), level_counts_rows, stop_after)
 
 
 def first_high_state(gold: DataFrame) -> DataFrame:
@@ -65,9 +65,8 @@ def first_high_rows(state: DataFrame) -> DataFrame:
                         F.col("first.reading_id").alias("reading_id"), "high_rows")
 
 
-def stream_first_high_alert(ws: Workspace, max_files: int | None = None) -> RunResult:
-    return _run_board(ws, "first_high_alert_live", first_high_state(gold_events(ws, max_files)),
-                      first_high_rows, max_files)
+def stream_first_high_alert(ws: Workspace, max_files: int | None = None, stop_after=None) -> RunResult:
+    return _run_board(ws, "first_high_alert_live", first_high_state(gold_events(ws, max_files)), first_high_rows, stop_after)
 
 
 def latest_state(gold: DataFrame) -> DataFrame:
@@ -83,9 +82,8 @@ def latest_rows(state: DataFrame) -> DataFrame:
                         F.col("b.risk_level").alias("risk_level"))
 
 
-def stream_latest_risk_per_match(ws: Workspace, max_files: int | None = None) -> RunResult:
-    return _run_board(ws, "latest_risk_live", latest_state(gold_events(ws, max_files)),
-                      latest_rows, max_files)
+def stream_latest_risk_per_match(ws: Workspace, max_files: int | None = None, stop_after=None) -> RunResult:
+    return _run_board(ws, "latest_risk_live", latest_state(gold_events(ws, max_files)), latest_rows, stop_after)
 
 
 def read_board(ws: Workspace, name: str, schema: StructType) -> DataFrame:

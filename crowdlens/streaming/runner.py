@@ -57,16 +57,23 @@ def run_append(stream: DataFrame, table: StreamTable, partition_by: tuple[str, .
 
 def run_foreach_batch(stream: DataFrame, checkpoint: str,
                       handler: Callable[[DataFrame, int], None], output_mode: str = "append",
-                      name: str | None = None) -> RunResult:
+                      name: str | None = None,
+                      stop_after: Callable[[StreamingQuery], bool] | None = None) -> RunResult:
     """Run ``handler(batch_df, batch_id)`` for everything new, then stop.
 
     Handlers must be idempotent per batch id: a batch re-run after a failure
-    gets the same id and must leave the same result.
+    gets the same id and must leave the same result. ``stop_after`` works as
+    in ``run_append``.
     """
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if name:
         writer = writer.queryName(name)
     q = writer.start()
-    q.awaitTermination()
+    if stop_after is None:
+        q.awaitTermination()
+    else:
+        while q.isActive and not stop_after(q):
+            q.awaitTermination(0.2)
+        q.stop()
     return _summary(q)

@@ -54,7 +54,8 @@ def update_stream(ws: Workspace, max_files: int | None = None) -> DataFrame:
     return reader.parquet(ws.table_path("bronze", bronze.TICKET_UPDATES))
 
 
-def stream_ticket_running_share(ws: Workspace, max_files: int | None = None) -> RunResult:
+def stream_ticket_running_share(ws: Workspace, max_files: int | None = None,
+                                stop_after=None) -> RunResult:
     ledger, shares = ledger_table(ws), share_table(ws)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -73,7 +74,8 @@ def stream_ticket_running_share(ws: Workspace, max_files: int | None = None) ->
         finally:
             fresh.unpersist()
 
-    return run_foreach_batch(update_stream(ws, max_files), ws.checkpoint_path("gold.ticket_share"), handle)
+    return run_foreach_batch(update_stream(ws, max_files), ws.checkpoint_path("gold.ticket_share"), handle,
+                             stop_after=stop_after)
 
 
 def read_ticket_shares(ws: Workspace) -> DataFrame:
