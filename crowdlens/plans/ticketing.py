@@ -48,10 +48,15 @@ def openings(updates: DataFrame) -> DataFrame:
                         .cast("bigint").alias("opening_h"))
 
 
-def running_share_frame(updates: DataFrame) -> DataFrame:
+def running_share_frame(updates: DataFrame, start_h: DataFrame | None = None) -> DataFrame:
     """Share after every update: opening plus increments in (time, id)
     order, capped at 1.00 after each step; null increments add nothing and
-    refunds lower the share. Adds ``share_h`` (hundredths) and ``share_after``."""
+    refunds lower the share. Adds ``share_h`` (hundredths) and ``share_after``.
+
+    ``start_h`` (match_id, opening_h) may give the share each match starts
+    from, in hundredths: the capped recurrence restarted from a known share
+    equals a fresh run with that share as opening, so a tail of updates can
+    be recomputed from the share just before it."""
     u = distinct_updates(updates).select(
         "update_id", "match_id", "update_time", "increment_pct",
         F.coalesce(hundredths("increment_pct"), F.lit(0).cast("bigint")).alias("inc_h"))
@@ -71,7 +76,7 @@ def running_share_frame(updates: DataFrame) -> DataFrame:
         carried = carried.withColumn("g", F.col("c") + F.col("maxp"))
         carried = carried.join(slice_carry(carried, keys, {"cm": F.max("g")}), ["match_id", SLICE])
         rows = local.join(carried.select("match_id", SLICE, "c", "cm"), ["match_id", SLICE])
-    rows = rows.join(openings(updates), "match_id")
+    rows = rows.join(openings(updates) if start_h is None else start_h, "match_id")
     s = F.col("opening_h") + F.col("c") + F.col("p")
     best = F.col("opening_h") + F.greatest(F.coalesce("cm", F.lit(None).cast("bigint")),
                                            F.col("c") + F.col("pmax"))

@@ -4,14 +4,16 @@ Updates may arrive late or twice. Each micro-batch (idempotent per batch id):
 
 1. keeps the updates whose id the ledger has not seen (the ledger is the
    table of distinct updates processed so far);
-2. for each match touched by them, recomputes the running share over that
-   match's whole ledger history (balanced slices, see plans.ticketing) and
-   re-emits the shares from its earliest new update onwards;
+2. for each match touched by them, takes the share just before its
+   earliest new update (from the share table) and recomputes only the tail
+   of the match from there: the capped running share restarted from a known
+   share is a fresh run with that share as opening;
 3. records the new updates in the ledger.
 
 The share table is upserted by update id: every batch writes its re-emitted
 rows under its batch id and readers take, per update id, the row of the
-newest batch.
+newest batch. Ledger and share table are partitioned by a bucket of the
+match id, so a batch reads only the buckets of the matches it touches.
 """
 
 from __future__ import annotations
@@ -28,7 +30,12 @@ from crowdlens.workspace import Workspace
 
 UPDATE_SCHEMA = bronze.SCHEMAS[bronze.TICKET_UPDATES]
 SHARE_SCHEMA = struct_of([("update_id", "long"), ("match_id", "long"), ("update_time", "timestamp"),
-                        ("increment_pct", "double"), ("share_after", "double")])
+                          ("increment_pct", "double"), ("share_after", "double")])
+BUCKETS = 16
+
+
+def bucket_of(match_id: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(match_id), F.lit(BUCKETS)).cast("int")
 
 
 def ledger_table(ws: Workspace) -> BatchFolderTable:
@@ -39,12 +46,24 @@ def share_table(ws: Workspace) -> BatchFolderTable:
     return BatchFolderTable(ws, "gold", "ticket_running_share_live")
 
 
-def _batches_before(table: BatchFolderTable, batch_id: int, schema) -> DataFrame:
+def _with_layout(schema) -> object:
+    """``schema`` plus the folder columns: batch id and match bucket."""
+    return struct_of([(f.name, f.dataType.typeName()) for f in schema.fields]
+                     + [("batch_id", "integer"), ("bucket", "integer")])
+
+
+def _earlier_batches(table: BatchFolderTable, batch_id: int, buckets: list[int],
+                     schema) -> DataFrame | None:
+    """Rows written by batches before ``batch_id`` in the given buckets.
+
+    Read under an explicit schema: a batch without rows leaves a folder
+    without files.
+    """
     ws = table.ws
-    if not any(n.startswith("batch_id=") for n in ws.list_names(table.base)):
-        return ws.spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0))
-    df = ws.spark.read.parquet(table.base)
-    return df.where(F.col("batch_id") < batch_id)
+    if not buckets or not any(n.startswith("batch_id=") for n in ws.list_names(table.base)):
+        return None
+    df = ws.spark.read.schema(_with_layout(schema)).parquet(table.base)
+    return df.where((F.col("batch_id") < batch_id) & F.col("bucket").isin(buckets))
 
 
 def update_stream(ws: Workspace, max_files: int | None = None) -> DataFrame:
@@ -57,22 +76,45 @@ def update_stream(ws: Workspace, max_files: int | None = None) -> DataFrame:
 def stream_ticket_running_share(ws: Workspace, max_files: int | None = None,
                                 stop_after=None) -> RunResult:
     ledger, shares = ledger_table(ws), share_table(ws)
+    names = UPDATE_SCHEMA.names
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = _batches_before(ledger, batch_id, UPDATE_SCHEMA).select(*UPDATE_SCHEMA.names)
-        fresh = (batch.dropDuplicates(["update_id"])
-                 .join(seen.select("update_id"), "update_id", "left_anti")).persist()
+        arrived = batch.dropDuplicates(["update_id"]).withColumn("bucket", bucket_of(F.col("match_id"))).persist()
         try:
+            buckets = [r[0] for r in arrived.select("bucket").distinct().collect()]
+            seen = _earlier_batches(ledger, batch_id, buckets, UPDATE_SCHEMA)
+            fresh = arrived if seen is None else arrived.join(seen.select("update_id"), "update_id", "left_anti")
             starts = fresh.groupBy("match_id").agg(
-                F.min(F.struct("update_time", "update_id")).alias("from"))
-            touched = starts.select("match_id")
-            history = seen.join(touched, "match_id", "left_semi").unionByName(fresh.select(*UPDATE_SCHEMA.names))
-            recomputed = running_share_frame(history).join(starts, "match_id")
-            emit = recomputed.where(F.struct("update_time", "update_id") >= F.col("from"))
-            shares.write(emit.select(*SHARE_SCHEMA.names), batch_id)
-            ledger.write(fresh.select(*UPDATE_SCHEMA.names), batch_id)
+                F.min(F.struct("update_time", "update_id", "opening_pct")).alias("from"))
+            tail = fresh.select(*names)
+            start_h = starts.select("match_id", F.round(F.col("from.opening_pct") * F.lit(100.0))
+                                    .cast("bigint").alias("first_h"))
+            if seen is not None:
+                old_tail = (seen.join(starts, "match_id")
+                            .where(F.struct("update_time", "update_id")
+                                   >= F.struct("from.update_time", "from.update_id")))
+                tail = tail.unionByName(old_tail.select(*names))
+                before = (_earlier_batches(shares, batch_id, buckets, SHARE_SCHEMA).join(starts, "match_id")
+                          .where(F.struct("update_time", "update_id")
+                                 < F.struct("from.update_time", "from.update_id"))
+                          .groupBy("match_id").agg(F.max(F.struct(
+                              "update_time", "update_id", "batch_id", "share_after")).alias("p")))
+                start_h = (start_h.join(before, "match_id", "left")
+                           .select("match_id", F.coalesce(
+                               F.round(F.col("p.share_after") * F.lit(100.0)).cast("bigint"),
+                               F.col("first_h")).alias("opening_h")))
+            else:
+                start_h = start_h.withColumnRenamed("first_h", "opening_h")
+            emit = running_share_frame(tail, start_h).select(*SHARE_SCHEMA.names)
+            # One file per touched bucket and batch: the batch's own rows are
+            # shuffled by bucket before writing.
+            emit = emit.withColumn("bucket", bucket_of(F.col("match_id")))
+            emit.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+                f"{shares.base}/batch_id={batch_id}")
+            fresh.select(*names, "bucket").repartition("bucket").write.mode("overwrite").partitionBy(
+                "bucket").parquet(f"{ledger.base}/batch_id={batch_id}")
         finally:
-            fresh.unpersist()
+            arrived.unpersist()
 
     return run_foreach_batch(update_stream(ws, max_files), ws.checkpoint_path("gold.ticket_share"), handle,
                              stop_after=stop_after)
@@ -83,7 +125,7 @@ def read_ticket_shares(ws: Workspace) -> DataFrame:
     table = share_table(ws)
     if not any(n.startswith("batch_id=") for n in ws.list_names(table.base)):
         return ws.spark.createDataFrame([], SHARE_SCHEMA)
-    rows = ws.spark.read.parquet(table.base)
+    rows = ws.spark.read.schema(_with_layout(SHARE_SCHEMA)).parquet(table.base)
     rest = [c for c in SHARE_SCHEMA.names if c != "update_id"]
     newest = rows.groupBy("update_id").agg(F.max(F.struct("batch_id", *rest)).alias("r"))
     return newest.select("update_id", *[F.col(f"r.{c}").alias(c) for c in rest])
