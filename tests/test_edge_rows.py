@@ -58,3 +58,35 @@ def test_off_schedule_tie_and_negative_offset(spark, bronze_dir):
 def test_one_second_before_kickoff_is_bucket_minus_15(spark, bronze_dir):
     got = {r.bucket_start_min: r.readings for r in reports.risk_by_kickoff_offset(spark, bronze_dir).collect()}
     assert got[-15] == 7
+
+
+@pytest.fixture()
+def ticket_dir(spark):
+    """Made-up ticket feed: a sell-out, a refund after it, channel variants."""
+    folder = tempfile.mkdtemp(prefix="edge-tickets-")
+    t0 = datetime(2026, 6, 30, 10, 0, 0)
+    updates = [(1, 7, t0 + timedelta(minutes=5), 0.95, 0.03, "Online"),
+               (2, 7, t0 + timedelta(minutes=20), 0.95, 0.05, " online "),
+               (3, 7, t0 + timedelta(hours=1, minutes=10), 0.95, -0.02, None),
+               (4, 7, t0 + timedelta(hours=1, minutes=40), 0.95, 0.01, "app"),
+               (4, 7, t0 + timedelta(hours=1, minutes=40), 0.95, 0.01, "app")]
+    for name, data in ((bronze.TICKET_UPDATES, updates), (bronze.READINGS, []), (bronze.MATCHES, []),
+                       (bronze.STADIUMS, []), (bronze.RIVALRIES, [])):
+        spark.createDataFrame(data, bronze.SCHEMAS[name]).coalesce(1).write.parquet(
+            bronze.table_path(folder, name))
+    return folder
+
+
+def test_ticket_ledger_edges(spark, ticket_dir):
+    from crowdlens.plans import ticketing
+
+    shares = {r.update_id: r.share_after for r in ticketing.ticket_running_share(spark, ticket_dir).collect()}
+    assert shares == {1: 0.98, 2: 1.0, 3: 0.98, 4: 0.99}
+    sell = ticketing.ticket_sellout_time(spark, ticket_dir).collect()
+    assert [(r.match_id, r.sellout_update_id, r.updates_before) for r in sell] == [(7, 2, 1)]
+    hours = sorted((r.hour_start.hour, r.updates, r.share_end, r.share_change)
+                   for r in ticketing.ticketing_velocity(spark, ticket_dir).collect())
+    assert hours == [(10, 2, 1.0, 0.05), (11, 2, 0.99, -0.01)]
+    mix = {r.channel: (r.updates, r.increments_total, r.refunds)
+           for r in ticketing.ticket_channel_mix(spark, ticket_dir).collect()}
+    assert mix == {"online": (2, 0.08, 0), None: (1, -0.02, 1), "app": (1, 0.01, 0)}
