@@ -178,3 +178,26 @@ def drained_sessions(ws: Workspace) -> DataFrame:
     """Final sessions: those emitted by the stream plus those still open."""
     emitted = sessions_table(ws).read(SESSION_SCHEMA)
     return emitted.unionByName(_drain(ws, emitted, sessions_frame, "session_start"))
+
+
+# Check SQL: the final hourly windows and sessions over all readings, as the
+# stream leaves them once every window has closed.
+HOURLY_MATCH_RISK_SQL = """
+SELECT match_id, time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, event_time) + INTERVAL 1 HOUR AS window_end, COUNT(*) AS readings,
+       MAX(crowd_pressure) FILTER (WHERE NOT isnan(crowd_pressure)) AS peak_pressure,
+       AVG(tickets_sold_pct) FILTER (WHERE NOT isnan(tickets_sold_pct)) AS mean_tickets
+FROM bronze_crowd_stream WHERE match_id IS NOT NULL GROUP BY 1, 2
+"""
+
+MATCH_RISK_SESSIONS_SQL = """
+WITH r AS (SELECT match_id, event_time, crowd_pressure,
+                  lag(event_time) OVER (PARTITION BY match_id ORDER BY event_time) AS prev
+           FROM bronze_crowd_stream WHERE match_id IS NOT NULL),
+s AS (SELECT *, SUM(CASE WHEN prev IS NULL OR event_time - prev >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY match_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid
+      FROM r)
+SELECT match_id, MIN(event_time) AS session_start, MAX(event_time) + INTERVAL 30 MINUTE AS session_end,
+       COUNT(*) AS readings, MAX(crowd_pressure) FILTER (WHERE NOT isnan(crowd_pressure)) AS peak_pressure
+FROM s GROUP BY match_id, sid
+"""
