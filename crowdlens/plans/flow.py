@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crowdlens.ml.model import MODEL_NAME, model_versions, train_frame
 from crowdlens.plans.gold import score_frame
+from crowdlens.plans.silver import SILVER_CONTEXT_SQL
 from crowdlens.sources import bronze
 from crowdlens.sources.landing import append_readings, delivery_id, land_dimension_tables
 from crowdlens.sources.tables import create_layers, overwrite_table
@@ -57,3 +58,23 @@ def run_medallion_flow(spark: SparkSession, bronze_dir: str, workspace: Workspac
     med.stream_predictions(ws, version)
     record("stream_live_predictions", med.count_rows(med.read_predictions(ws)) - before)
     return spark.createDataFrame(written, "step string, step_order int, rows_written bigint")
+
+
+# Check SQL: rows written by each step of a first run in an empty workspace.
+RUN_MEDALLION_FLOW_SQL = f"""
+WITH silver AS ({SILVER_CONTEXT_SQL}),
+scoreable AS (
+  SELECT * FROM silver
+  WHERE tickets_sold_pct IS NOT NULL AND NOT isnan(tickets_sold_pct)
+    AND crowd_pressure IS NOT NULL AND NOT isnan(crowd_pressure)
+    AND weather_risk IS NOT NULL AND NOT isnan(weather_risk)
+    AND rivalry_score IS NOT NULL AND importance_score IS NOT NULL AND NOT isnan(importance_score))
+SELECT 'land_dimension_tables' AS step, CAST(1 AS INTEGER) AS step_order,
+       (SELECT COUNT(*) FROM bronze_stadiums) + (SELECT COUNT(*) FROM bronze_matches)
+       + (SELECT COUNT(*) FROM bronze_rivalries) AS rows_written
+UNION ALL SELECT 'land_crowd_readings', 2, (SELECT COUNT(*) FROM bronze_crowd_stream)
+UNION ALL SELECT 'stream_silver_context', 3, (SELECT COUNT(*) FROM silver)
+UNION ALL SELECT 'compute_gold_risk', 4, (SELECT COUNT(*) FROM silver)
+UNION ALL SELECT 'train_risk_classifier', 5, 1
+UNION ALL SELECT 'stream_live_predictions', 6, (SELECT COUNT(*) FROM scoreable)
+"""

@@ -99,3 +99,12 @@ def land_crowd_readings(spark: SparkSession, bronze_dir: str, workspace: Workspa
 def landed(ws: Workspace, name: str) -> DataFrame:
     """A landed bronze table, read under its declared schema."""
     return ws.spark.read.schema(bronze.SCHEMAS[name]).parquet(ws.table_path("bronze", name))
+
+
+# Check SQL: what landing the three lookups reports.
+LAND_DIMENSION_TABLES_SQL = """
+SELECT 'bronze_stadiums' AS table_name, COUNT(*) AS row_count, CAST(4 AS INTEGER) AS column_count
+FROM bronze_stadiums
+UNION ALL SELECT 'bronze_matches', COUNT(*), CAST(6 AS INTEGER) FROM bronze_matches
+UNION ALL SELECT 'bronze_rivalries', COUNT(*), CAST(3 AS INTEGER) FROM bronze_rivalries
+"""

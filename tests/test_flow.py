@@ -1,18 +1,20 @@
 """The end-to-end flow: step order, counts and reruns without new deliveries."""
 
-from crowdlens.plans.flow import STEPS, run_medallion_flow
+from crowdlens.plans.flow import RUN_MEDALLION_FLOW_SQL, STEPS, run_medallion_flow
 from crowdlens.plans.silver import SILVER_CONTEXT_SQL
 from crowdlens.sources import bronze
 from crowdlens.sources.tables import read_table
 from crowdlens.streaming import medallion as med
 from crowdlens.workspace import Workspace
-from tests.helpers import data_dir, duck, spark_rows
+from tests.helpers import assert_same, data_dir, duck, spark_rows
 
 
 def test_flow_then_rerun_adds_nothing(spark):
     d = data_dir("sf0.001")
     ws = Workspace.fresh(spark, "flow-test")
-    first = run_medallion_flow(spark, d, ws).orderBy("step_order").collect()
+    report = run_medallion_flow(spark, d, ws)
+    assert_same(report, duck(d), RUN_MEDALLION_FLOW_SQL)
+    first = report.orderBy("step_order").collect()
     assert [r.step for r in first] == list(STEPS)
     con = duck(d)
     silver_rows = con.execute(f"SELECT COUNT(*) FROM ({SILVER_CONTEXT_SQL})").fetchall()[0][0]

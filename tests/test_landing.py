@@ -59,3 +59,12 @@ def test_catalog_round_trip(spark):
     assert drop_tables(ws, ["bronze.stadium_copy"]) == ["bronze.stadium_copy"]
     assert not spark.catalog.tableExists("bronze.stadium_copy")
     assert read_table(ws, "bronze", "stadium_copy").count() == src.count()
+
+
+def test_dimension_landing_report_matches_sql(spark):
+    from crowdlens.sources.landing import LAND_DIMENSION_TABLES_SQL
+    from tests.helpers import assert_same
+
+    d = data_dir("odd")
+    assert_same(land_dimension_tables(spark, d, Workspace.fresh(spark, "landing")), duck(d),
+                LAND_DIMENSION_TABLES_SQL)
