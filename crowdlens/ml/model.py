@@ -239,8 +239,9 @@ def train_frame(ws: Workspace, gold: DataFrame, name: str = MODEL_NAME,
         rows = rows.repartition(cores)
     rows = rows.persist()
     try:
-        order = label_order_frame(rows).where(F.col("risk_level").isNotNull()).orderBy("label_index")
-        labels = [r["risk_level"] for r in order.collect()]
+        order = label_order_frame(rows).where(F.col("risk_level").isNotNull()).orderBy("label_index").collect()
+        labels = [r["risk_level"] for r in order]
+        total_rows = sum(int(r["rows"]) for r in order)
         indexer = StringIndexerModel.from_labels(labels, inputCol="risk_level", outputCol=LABEL,
                                                  handleInvalid="keep")
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
@@ -254,7 +255,7 @@ def train_frame(ws: Workspace, gold: DataFrame, name: str = MODEL_NAME,
         conf = confusion_counts(predicted)
         accuracy, f1 = metrics_from_confusion(conf)
         test_rows = sum(n for _, _, n in conf)
-        train_rows = train.count()
+        train_rows = total_rows - test_rows
         run_id = uuid.uuid4().hex
         saved = _save(ws, name, model, input_example_frame(rows), run_id)
     finally:
