@@ -8,6 +8,8 @@ execution splits skewed partitions of the large side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +29,16 @@ def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
 def sized(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``df`` with a broadcast hint when its size is proven small enough."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_key: str,
+                how: str = "left", salts: int = 32) -> DataFrame:
+    """Equi-join that deals each key over ``salts`` tasks.
+
+    The lookup's (short) rows are repeated once per salt, and every row of
+    the large side takes the salt that its own ``row_key`` hashes to, so a key
+    that a third of all rows share never meets in one task.
+    """
+    salt = F.pmod(F.xxhash64(row_key), F.lit(salts)).cast("int")
+    spread = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return rows.withColumn("_salt", salt).join(spread, [*on, "_salt"], how).drop("_salt")
