@@ -14,7 +14,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
+ARROW_BATCH_BYTES = 8 << 20
 BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -41,6 +43,15 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in batches of a few megabytes.
+
+    Its own bound is 64 MB, of which every task holds several copies, inside
+    and outside the JVM. The setting only changes memory use, never results.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
