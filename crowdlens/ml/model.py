@@ -30,10 +30,9 @@ TEST_FRACTION = 0.2
 NUM_TREES = 20
 LABEL, PREDICTION = "label", "prediction"
 
-# Declared types of the model's inputs and output, in assembled order.
-SIGNATURE = (("input", 1, "tickets_sold_pct", "double"), ("input", 2, "crowd_pressure", "double"),
-             ("input", 3, "weather_risk", "double"), ("input", 4, "rivalry_score", "bigint"),
-             ("input", 5, "importance_score", "double"), ("output", 1, "prediction", "double"))
+# Rows of one training partition. The forest samples rows partition by
+# partition, so the cut depends on the data alone and not on the cluster.
+ROWS_PER_PARTITION = 50_000
 
 
 # -- data preparation ---------------------------------------------------------------------
@@ -125,13 +124,15 @@ LIMIT 5
 """)
 
 
-def signature_frame(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(SIGNATURE),
-                                 "role string, position int, column_name string, data_type string")
+def signature_of(model: PipelineModel, rows: DataFrame) -> tuple[tuple, ...]:
+    """Inputs of a model with the types it was trained on, and its output."""
+    inputs = rows.select(*FEATURES).dtypes
+    output = model.transform(rows.limit(0)).select(PREDICTION).dtypes
+    return tuple((role, i, name, kind) for role, columns in (("input", inputs), ("output", output))
+                 for i, (name, kind) in enumerate(columns, 1))
 
 
-def enforce_signature(df: DataFrame, keep: tuple[str, ...] = (),
-                      signature: tuple[tuple, ...] = SIGNATURE) -> DataFrame:
+def enforce_signature(df: DataFrame, signature: tuple[tuple, ...], keep: tuple[str, ...] = ()) -> DataFrame:
     """Cast the inputs to the signature's types, in its order, keeping ``keep`` first."""
     inputs = sorted((pos, name, kind) for role, pos, name, kind in signature if role == "input")
     return df.select(*keep, *[F.col(name).cast(kind).alias(name) for _, name, kind in inputs])
@@ -207,17 +208,19 @@ def load_model(ws: Workspace, name: str = MODEL_NAME, version: int | None = None
 
 
 def _save(ws: Workspace, name: str, model: PipelineModel, example: DataFrame,
-          run_id: str) -> SavedModel:
-    versions = model_versions(ws, name)
-    version = (versions[-1] if versions else 0) + 1
+          signature: tuple[tuple, ...], run_id: str) -> SavedModel:
+    """Save the next version: written aside, then moved to its place whole,
+    so a failed save uses up no version number."""
+    aside = f"{ws.models_path(name)}/saving-{run_id}"
+    model.write().save(f"{aside}/pipeline")
+    ws.spark.createDataFrame(list(signature), "role string, position int, column_name string, data_type string"
+                             ).coalesce(1).write.parquet(f"{aside}/signature")
+    example.coalesce(1).write.parquet(f"{aside}/input_example")
+    version = max(model_versions(ws, name), default=0) + 1
+    ws.touch(f"{aside}/_COMPLETE", json.dumps({"run_id": run_id, "version": version}))
     path = model_path(ws, name, version)
-    while ws.exists(path):
-        version += 1
-        path = model_path(ws, name, version)
-    model.write().save(f"{path}/pipeline")
-    signature_frame(ws.spark).coalesce(1).write.parquet(f"{path}/signature")
-    example.coalesce(1).write.parquet(f"{path}/input_example")
-    ws.touch(f"{path}/_COMPLETE", json.dumps({"run_id": run_id, "version": version}))
+    if not ws.rename(aside, path):
+        raise RuntimeError(f"model {name!r}: version {version} was saved by another run meanwhile")
     return SavedModel(name, version, path)
 
 
@@ -230,14 +233,7 @@ def train_frame(ws: Workspace, gold: DataFrame, name: str = MODEL_NAME,
     """Train, evaluate, save and log one run; returns the run's row."""
     spark = ws.spark
     rows = (scoreable(gold).select("reading_id", *FEATURES, "risk_level")
-            .withColumn("split", split_column(seed)))
-    # The forest passes over its input many times: spread a narrow input
-    # over every core once (large inputs already have more splits than
-    # cores and are left as they are).
-    cores = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        rows = rows.repartition(cores)
-    rows = rows.persist()
+            .withColumn("split", split_column(seed))).persist()
     try:
         order = label_order_frame(rows).where(F.col("risk_level").isNotNull()).orderBy("label_index").collect()
         labels = [r["risk_level"] for r in order]
@@ -245,19 +241,20 @@ def train_frame(ws: Workspace, gold: DataFrame, name: str = MODEL_NAME,
         indexer = StringIndexerModel.from_labels(labels, inputCol="risk_level", outputCol=LABEL,
                                                  handleInvalid="keep")
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        train = rows.where(F.col("split") == "train")
+        parts = max(8, -(-total_rows // ROWS_PER_PARTITION))
+        train = (rows.where(F.col("split") == "train").repartition(parts, "reading_id")
+                 .sortWithinPartitions("reading_id", *FEATURES))
         test = rows.where(F.col("split") == "test")
         forest = RandomForestClassifier(labelCol=LABEL, featuresCol="features",
                                         numTrees=num_trees, seed=seed)
-        fitted = forest.fit(assembler.transform(indexer.transform(enforce_signature(train, ("risk_level",)))))
+        fitted = forest.fit(assembler.transform(indexer.transform(train)))
         model = PipelineModel(stages=[indexer, assembler, fitted])
-        predicted = model.transform(enforce_signature(test, ("risk_level",)))
-        conf = confusion_counts(predicted)
+        conf = confusion_counts(model.transform(test))
         accuracy, f1 = metrics_from_confusion(conf)
         test_rows = sum(n for _, _, n in conf)
         train_rows = total_rows - test_rows
         run_id = uuid.uuid4().hex
-        saved = _save(ws, name, model, input_example_frame(rows), run_id)
+        saved = _save(ws, name, model, input_example_frame(rows), signature_of(model, rows), run_id)
     finally:
         rows.unpersist()
     run = spark.createDataFrame(
@@ -294,10 +291,10 @@ def decode(model: PipelineModel, prediction: str = PREDICTION) -> F.Column:
 
 
 def predict_frame(model: PipelineModel, rows: DataFrame, keep: tuple[str, ...],
-                  signature: tuple[tuple, ...] = SIGNATURE) -> DataFrame:
+                  signature: tuple[tuple, ...]) -> DataFrame:
     """Scoreable rows with ``prediction`` and ``predicted_risk_level``; no
     vector or probability column remains. Works on batches and streams."""
-    prepared = enforce_signature(rows.where(features_usable()), keep, signature)
+    prepared = enforce_signature(rows.where(features_usable()), signature, keep)
     scored = model.transform(prepared)
     return scored.withColumn("predicted_risk_level", decode(model)).drop(
         "features", "rawPrediction", "probability", LABEL)

@@ -2,8 +2,9 @@
 
 A lookup table is broadcast only after counting it against a row bound
 (a ``limit(bound + 1).count()`` stops early, so the check itself is cheap).
-Beyond the bound the join is left to Spark's shuffle join, where adaptive
-execution splits skewed partitions of the large side.
+Beyond the bound ``lookup_join`` shuffles, with every key dealt over several
+tasks, so that a key that very many rows share is neither joined nor
+aggregated afterwards in one task.
 """
 
 from __future__ import annotations
@@ -19,14 +20,15 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (a bounded count)."""
+    max_rows = MAX_BROADCAST_ROWS if max_rows is None else max_rows
     if df.isStreaming:
         return False
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def sized(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def sized(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` with a broadcast hint when its size is proven small enough."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
@@ -42,3 +44,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_key:
     salt = F.pmod(F.xxhash64(row_key), F.lit(salts)).cast("int")
     spread = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return rows.withColumn("_salt", salt).join(spread, [*on, "_salt"], how).drop("_salt")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_key: str, how: str = "left") -> DataFrame:
+    """Equi-join with a lookup: broadcast if its size allows, else salted."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, row_key, how)

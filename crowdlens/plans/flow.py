@@ -1,9 +1,10 @@
 """The whole medallion flow in dependency order, as one job.
 
 land lookups -> land new readings -> stream silver -> rebuild gold -> train
-(unless a model version is given) -> stream predictions. Each step starts
-after the previous one committed and a failure stops the flow. Stream
-checkpoints are kept, so a rerun processes only readings delivered since.
+-> stream predictions. Each step starts after the previous one committed and a
+failure stops the flow. Stream checkpoints are kept, so a rerun processes only
+readings delivered since. Training is skipped if a model version is given, or if
+no reading was added since the newest version was trained.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from crowdlens.ml.model import MODEL_NAME, model_versions, train_frame
 from crowdlens.plans.gold import score_frame
 from crowdlens.plans.silver import SILVER_CONTEXT_SQL
 from crowdlens.sources import bronze
-from crowdlens.sources.landing import append_readings, delivery_id, land_dimension_tables
+from crowdlens.sources.landing import land_dimension_tables, land_files, landed
 from crowdlens.sources.tables import create_layers, overwrite_table
 from crowdlens.streaming import medallion as med
 from crowdlens.workspace import Workspace
@@ -36,8 +37,8 @@ def run_medallion_flow(spark: SparkSession, bronze_dir: str, workspace: Workspac
     dims = land_dimension_tables(spark, bronze_dir, ws)
     record("land_dimension_tables", sum(r.row_count for r in dims.collect()))
 
-    delivered = spark.read.parquet(bronze.table_path(bronze_dir, bronze.READINGS))
-    record("land_crowd_readings", append_readings(ws, delivered, delivery_id(ws, delivered)))
+    record("land_crowd_readings",
+           land_files(ws, bronze.READINGS, bronze.table_path(bronze_dir, bronze.READINGS)))
 
     before = med.count_rows(med.read_silver(ws))
     med.stream_silver(ws)
@@ -46,13 +47,19 @@ def run_medallion_flow(spark: SparkSession, bronze_dir: str, workspace: Workspac
     gold = overwrite_table(score_frame(med.read_silver(ws)), ws, "gold", "gold_match_risk")
     record("compute_gold_risk", gold.count())
 
-    version = model_version
-    if version is None:
-        run = train_frame(ws, gold).collect()[0]
-        version = run.model_version
-        record("train_risk_classifier", 1)
-    elif version not in model_versions(ws, MODEL_NAME):
+    versions, version = model_versions(ws, MODEL_NAME), model_version
+    trained_on = f"{ws.models_path(MODEL_NAME)}/_READINGS"  # how many readings the newest version saw
+    readings = str(landed(ws, bronze.READINGS).count())
+    trained = 0
+    if version is not None and version not in versions:
         raise LookupError(f"model {MODEL_NAME!r} has no saved version {version}")
+    if version is None and versions and ws.read_text(trained_on) == readings:
+        version = versions[-1]
+    if version is None:
+        version = train_frame(ws, gold).collect()[0].model_version
+        ws.touch(trained_on, readings)
+        trained = 1
+    record("train_risk_classifier", trained)
 
     before = med.count_rows(med.read_predictions(ws))
     med.stream_predictions(ws, version)

@@ -39,7 +39,7 @@ def risk_level_counts_frame(gold: DataFrame) -> DataFrame:
     stacked = totals.selectExpr(
         "stack(3, 'Low', low, 'Medium', medium, 'High', high) AS (risk_level, readings)", "total")
     return stacked.select("risk_level", "readings",
-                          (F.col("readings") / F.col("total")).alias("share"))
+                          F.try_divide("readings", "total").alias("share"))
 
 
 def risk_level_counts(spark: SparkSession, bronze_dir: str) -> DataFrame:

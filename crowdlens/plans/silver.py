@@ -4,7 +4,7 @@ The three lookups are first joined among themselves into a match context
 (small: one row per match row and matching stadium and rivalry rows). Each
 reading then needs one left lookup on ``match_id`` instead of three: the
 context is broadcast when its checked size allows, otherwise joined by a
-shuffle whose skewed partitions adaptive execution splits.
+shuffle that deals the readings of each match over several tasks.
 
 Left outer joins associate here because the stadium and rivalry conditions
 only reference match columns and reject nulls, so
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdlens.functions.risk import importance_score, rivalry_or_default
-from crowdlens.operators.lookup import sized
+from crowdlens.operators.lookup import lookup_join, sized
 from crowdlens.sources import bronze
 
 SILVER_COLUMNS = (
@@ -59,7 +59,7 @@ def enrich_frame(readings: DataFrame, matches: DataFrame, stadiums: DataFrame,
     ctx = match_lookup(matches, stadiums, rivalries)
     r = readings.select("reading_id", "match_id", "event_time", "tickets_sold_pct",
                         "crowd_pressure", "weather_risk", *keep)
-    joined = r.join(sized(ctx), "match_id", "left")
+    joined = lookup_join(r, ctx, ["match_id"], "reading_id")
     return joined.select(
         "reading_id", "stadium_id", "match_id", "event_time", "tickets_sold_pct",
         "crowd_pressure", "weather_risk", "team_a", "team_b", "phase", "stadium",
@@ -93,7 +93,8 @@ def match_context(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def build_silver_context(spark: SparkSession, bronze_dir: str, workspace=None) -> DataFrame:
-    """Batch silver job: enrich every reading and replace the silver table."""
+    """Batch silver job: enrich every reading and replace the batch silver
+    table. The streamed silver table is a table of its own."""
     from crowdlens.sources.tables import overwrite_table
     from crowdlens.workspace import Workspace
 

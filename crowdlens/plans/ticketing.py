@@ -9,7 +9,7 @@ cap at 100 follows a closed form that needs only prefix scans:
     D_n = max(0, max_{j <= n} (S_j - 100))           (amount cut by the cap)
     share_n = S_n - D_n
 
-so it is computed with the balanced slices of operators.sequence (prefix
+so it is computed with the time slices of operators.sequence (prefix
 sums and maxima within a slice, carried across slices through per-slice
 summaries) and never needs one match's updates in a single task.
 
@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 
 from crowdlens.functions.text import folded
 from crowdlens.functions.time import utc_hour_start
-from crowdlens.operators.sequence import SLICE, slice_carry, slice_ordered, slice_window
+from crowdlens.operators.sequence import SLICE, slice_carry, slice_window, with_slice
 from crowdlens.sources import bronze
 
 FULL = 100  # a share of 1.00, in hundredths
+SALES_SLICE = 3600  # tickets are sold over weeks, so slices are hours
 
 
 def hundredths(col: str) -> F.Column:
@@ -61,21 +62,16 @@ def running_share_frame(updates: DataFrame, start_h: DataFrame | None = None) ->
         "update_id", "match_id", "update_time", "increment_pct",
         F.coalesce(hundredths("increment_pct"), F.lit(0).cast("bigint")).alias("inc_h"))
     keys, order = ["match_id"], ["update_time", "update_id"]
-    sliced = slice_ordered(u, keys, order)
     w = slice_window(keys, order).rowsBetween(Window.unboundedPreceding, 0)
-    local = (sliced.rows.withColumn("p", F.sum("inc_h").over(w))
+    local = (with_slice(u, "update_time", SALES_SLICE).withColumn("p", F.sum("inc_h").over(w))
              .withColumn("pmax", F.max("p").over(w)))
-    if sliced.single:
-        rows = local.withColumns({"c": F.lit(0).cast("bigint"), "cm": F.lit(None).cast("bigint")})
-    else:
-        summary = local.groupBy("match_id", SLICE).agg(F.sum("inc_h").alias("total"),
-                                                       F.max("p").alias("maxp"))
-        carried = slice_carry(summary, keys, {"c": F.sum("total")}).join(
-            summary, ["match_id", SLICE])
-        carried = carried.withColumn("c", F.coalesce("c", F.lit(0).cast("bigint")))
-        carried = carried.withColumn("g", F.col("c") + F.col("maxp"))
-        carried = carried.join(slice_carry(carried, keys, {"cm": F.max("g")}), ["match_id", SLICE])
-        rows = local.join(carried.select("match_id", SLICE, "c", "cm"), ["match_id", SLICE])
+    summary = local.groupBy("match_id", SLICE).agg(F.sum("inc_h").alias("total"), F.max("p").alias("maxp"))
+    # Both carries run over the same window, so a slice's own total and peak
+    # are all that is exchanged.
+    before = Window.partitionBy("match_id").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (summary.withColumn("c", F.coalesce(F.sum("total").over(before), F.lit(0).cast("bigint")))
+               .withColumn("cm", F.max(F.col("c") + F.col("maxp")).over(before)))
+    rows = local.join(carried.select("match_id", SLICE, "c", "cm"), ["match_id", SLICE])
     rows = rows.join(openings(updates) if start_h is None else start_h, "match_id")
     s = F.col("opening_h") + F.col("c") + F.col("p")
     best = F.col("opening_h") + F.greatest(F.coalesce("cm", F.lit(None).cast("bigint")),
@@ -183,18 +179,15 @@ def share_at_reading_frame(readings: DataFrame, updates: DataFrame) -> DataFrame
         F.col("reading_id").alias("seq"), F.lit(None).cast("bigint").alias("share_h"),
         F.col("tickets_sold_pct").alias("reported_share"))
     keys, order = ["match_id"], ["t", "kind", "seq"]
-    sliced = slice_ordered(ledger.unionByName(reads), keys, order)
     w = slice_window(keys, order).rowsBetween(Window.unboundedPreceding, 0)
-    local = sliced.rows.withColumn("last_h", F.last("share_h", ignorenulls=True).over(w))
-    rows = local.where(F.col("kind") == 1)
-    if sliced.single:
-        rows = rows.withColumn("carried", F.lit(None).cast("bigint"))
-    else:
-        summary = local.groupBy("match_id", SLICE).agg(
-            F.max(F.when(F.col("kind") == 0, F.struct("t", "seq", "share_h"))).alias("m"))
-        summary = summary.select("match_id", SLICE, F.col("m.share_h").alias("slice_last"))
-        carry = slice_carry(summary, keys, {"carried": F.last("slice_last", ignorenulls=True)})
-        rows = rows.join(carry, ["match_id", SLICE], "left")
+    local = with_slice(ledger.unionByName(reads), "t").withColumn("last_h", F.last("share_h", ignorenulls=True).over(w))
+    # Only ledger rows can be carried on, so readings stay out of the summary.
+    summary = with_slice(ledger, "t").groupBy("match_id", SLICE).agg(F.max(F.struct("t", "seq", "share_h")).alias("m"))
+    stretches = with_slice(reads, "t").select("match_id", SLICE).distinct()
+    summary = (stretches.join(summary, ["match_id", SLICE], "full")
+               .select("match_id", SLICE, F.col("m.share_h").alias("slice_last")))
+    carry = slice_carry(summary, keys, {"carried": F.last("slice_last", ignorenulls=True)})
+    rows = local.where(F.col("kind") == 1).join(carry, ["match_id", SLICE], "left")
     rows = rows.join(openings(updates), "match_id", "left")
     ledger_share = F.round(F.coalesce("last_h", "carried", "opening_h") / F.lit(100.0), 2)
     return rows.select(F.col("seq").alias("reading_id"), "match_id", F.col("t").alias("event_time"),

@@ -7,22 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdlens.functions.risk import level_rank, usable_or_null
-from crowdlens.operators.sequence import HALO, slice_ordered, slice_window, with_halo
+from crowdlens.operators.sequence import BLOCK_ROWS, HALO, slice_window, with_halo
 from crowdlens.plans.gold import gold_frame, with_gold
 from crowdlens.plans.readings import dedup_frame
 from crowdlens.sources import bronze
 
 
-def rolling_pressure_frame(readings: DataFrame, window: int = 10,
-                           sizes_from: DataFrame | None = None) -> DataFrame:
+def rolling_pressure_frame(readings: DataFrame, window: int = 10, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Moving average of crowd pressure over each reading and the
     ``window - 1`` readings of its match just before it (one row per
     reading id expected)."""
     r = readings.where(F.col("match_id").isNotNull()).select(
         "reading_id", "match_id", "event_time", "crowd_pressure")
     keys, order = ["match_id"], ["event_time", "reading_id"]
-    sliced = slice_ordered(r, keys, order, sizes_from=sizes_from)
-    rows = with_halo(sliced, keys, order, window - 1)
+    rows = with_halo(r, keys, order, window - 1, block_rows)
     frame = slice_window(keys, order).rowsBetween(-(window - 1), 0)
     usable = usable_or_null("crowd_pressure")
     out = rows.select(
@@ -37,7 +35,7 @@ def rolling_crowd_pressure(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Each match's crowd pressure smoothed over its last ten readings."""
     raw = bronze.readings(spark, bronze_dir)
     deduped = dedup_frame(raw, ("reading_id", "match_id", "event_time", "ingest_time", "crowd_pressure"))
-    return rolling_pressure_frame(deduped, sizes_from=raw.where(F.col("match_id").isNotNull()))
+    return rolling_pressure_frame(deduped)
 
 
 ROLLING_CROWD_PRESSURE_SQL = """
@@ -52,13 +50,13 @@ WINDOW w AS (PARTITION BY match_id ORDER BY event_time, reading_id ROWS BETWEEN
 """
 
 
-def transitions_frame(gold: DataFrame) -> DataFrame:
+def transitions_frame(gold: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Points where a match's risk level differs from the previous reading's."""
     combos = (gold.where(F.col("match_id").isNotNull())
               .select("match_id", "event_time", "reading_id", "risk_level").distinct()
               .withColumn("_rank", level_rank("risk_level")))
     keys, order = ["match_id"], ["event_time", "reading_id", "_rank"]
-    rows = with_halo(slice_ordered(combos, keys, order), keys, order, 1)
+    rows = with_halo(combos, keys, order, 1, block_rows)
     prev = F.lag("risk_level").over(slice_window(keys, order))
     out = rows.withColumn("from_level", prev).where(
         ~F.col(HALO) & F.col("from_level").isNotNull() & (F.col("from_level") != F.col("risk_level")))

@@ -32,13 +32,14 @@ def storage_root(spark: SparkSession) -> str:
 
     It is the cluster's ``spark.checkpoint.dir``: a folder every executor can
     reach, so reliable checkpoints and stream state survive lost executors.
-    When the session names none, a folder under its warehouse directory (the
-    cluster's shared table storage) is used and set as checkpoint folder.
+    A local session without that setting uses a folder under its warehouse
+    directory; on a cluster the setting is required.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = f"{warehouse.rstrip('/')}/_crowdlens_shared"
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_crowdlens_shared"
         sc.setCheckpointDir(f"{root}/rdd-checkpoints")
     return root.rstrip("/")

@@ -1,21 +1,21 @@
 """Landing jobs: lookups replaced whole, readings appended under a strict schema.
 
-Readings arrive as deliveries (DataFrames read from delivered files). Each
-delivery is appended once: its identity (the delivered files with their
-sizes and modification times) is recorded in a landing log, so rerunning a
-flow over the same delivery lands nothing twice.
+Readings arrive as files in a delivery folder, which is read as a stream with
+its own checkpoint: each file is landed once, however many are added between
+runs. Every landed batch has a folder of its own inside the table. A batch that
+is run again after a failure finds its folder finished, or replaces it.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crowdlens.sources import bronze
-from crowdlens.sources.tables import (append_table, check_schema, create_layers, create_table,
-                                      overwrite_table, read_table)
+from crowdlens.sources.tables import (check_schema, create_layers, create_table, overwrite_table,
+                                      read_table)
 from crowdlens.workspace import Workspace
 
 
@@ -46,59 +46,69 @@ def land_dimension_tables(spark: SparkSession, bronze_dir: str, workspace: Works
                                 delivered(bronze.RIVALRIES))
 
 
-def delivery_id(ws: Workspace, df: DataFrame) -> str:
-    """Identity of a delivery: its input files with size and modification time."""
-    parts = []
-    for path in sorted(df.inputFiles()):
-        fs, p = ws._fs_path(path)
-        st = fs.getFileStatus(p)
-        parts.append(f"{path}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()
-
-
-def _log_path(ws: Workspace) -> str:
-    return f"{ws.layer_path('bronze')}/_landing_log"
-
-
-def append_bronze(ws: Workspace, name: str, batch: DataFrame, delivery: str | None = None) -> int:
-    """Append one batch to an append-only bronze table; returns rows
-    appended (0 when the delivery was landed before). The batch must
-    already have the declared column names and types: it is rejected
-    whole, never cast."""
-    spark = ws.spark
+def land_files(ws: Workspace, name: str, folder: str) -> int:
+    """Append the rows of all files new in ``folder`` (or of that one file) to an append-only bronze
+    table; returns how many. Files that do not have the declared column names
+    and types are rejected, never cast."""
+    spark, schema = ws.spark, bronze.SCHEMAS[name]
+    check_schema(spark.read.parquet(folder), schema)
+    create_table(ws, "bronze", name, schema)
+    source = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        path = f"{ws.table_path('bronze', name)}/from-{source}-{batch_id}"
+        if not ws.exists(f"{path}/_SUCCESS"):
+            batch.write.mode("overwrite").parquet(path)
+
+    # Files of any age count: a delivery may hold years of readings.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    parent, _, file = folder.rstrip("/").rpartition("/")
+    delivered = (reader.parquet(folder) if ws.is_folder(folder)
+                 else reader.option("pathGlobFilter", file).parquet(parent))
+    query = (delivered.writeStream.foreachBatch(append).trigger(availableNow=True)
+             .option("checkpointLocation", ws.checkpoint_path(f"landing.{name}/{source}")).start())
+    query.awaitTermination()
+    return sum(int(p["numInputRows"]) for p in query.recentProgress)
+
+
+def append_bronze(ws: Workspace, name: str, batch: DataFrame) -> int:
+    """Append one batch to an append-only bronze table; returns its rows. The
+    batch must already have the declared column names and types."""
     schema = bronze.SCHEMAS[name]
     check_schema(batch, schema)
     create_table(ws, "bronze", name, schema)
-    key = None if delivery is None else f"{name}:{delivery}"
-    if key is not None and ws.exists(_log_path(ws)):
-        seen = spark.read.parquet(_log_path(ws)).where(F.col("delivery") == key).limit(1).count()
-        if seen:
-            return 0
-    rows = append_table(batch, ws, "bronze", name, schema)
-    if key is not None:
-        spark.createDataFrame([(key, rows)], "delivery string, rows bigint").write.mode(
-            "append").parquet(_log_path(ws))
-    return rows
-
-
-def append_readings(ws: Workspace, batch: DataFrame, delivery: str | None = None) -> int:
+    path = f"{ws.table_path('bronze', name)}/batch-{uuid.uuid4().hex}"
+    batch.write.parquet(path)
+    return ws.spark.read.schema(schema).parquet(path).count()
+
+
+def append_readings(ws: Workspace, batch: DataFrame) -> int:
     """Append one batch of crowd readings (see ``append_bronze``)."""
-    return append_bronze(ws, bronze.READINGS, batch, delivery)
+    return append_bronze(ws, bronze.READINGS, batch)
 
 
 def land_crowd_readings(spark: SparkSession, bronze_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Append the readings delivered in ``bronze_dir`` to the bronze stream
-    table (once per delivery) and return the landed table."""
+    """Append the readings delivered in ``bronze_dir`` since the last run to
+    the bronze stream table and return the landed table."""
     ws = workspace or Workspace.for_source(spark, bronze_dir)
     create_layers(ws)
-    delivered = spark.read.parquet(bronze.table_path(bronze_dir, bronze.READINGS))
-    append_readings(ws, delivered, delivery_id(ws, delivered))
+    land_files(ws, bronze.READINGS, bronze.table_path(bronze_dir, bronze.READINGS))
     return read_table(ws, "bronze", bronze.READINGS)
 
 
 def landed(ws: Workspace, name: str) -> DataFrame:
     """A landed bronze table, read under its declared schema."""
-    return ws.spark.read.schema(bronze.SCHEMAS[name]).parquet(ws.table_path("bronze", name))
+    return (ws.spark.read.schema(bronze.SCHEMAS[name]).option("recursiveFileLookup", "true")
+            .parquet(ws.table_path("bronze", name)))
+
+
+def landed_stream(ws: Workspace, name: str, max_files: int | None = None) -> DataFrame:
+    """The appends to a landed bronze table, as a stream."""
+    reader = (ws.spark.readStream.schema(bronze.SCHEMAS[name]).option("recursiveFileLookup", "true")
+              .option("maxFileAge", "36500d"))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.parquet(ws.table_path("bronze", name))
 
 
 # Check SQL: what landing the three lookups reports.

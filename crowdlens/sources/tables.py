@@ -1,14 +1,18 @@
-"""Layer namespaces and Parquet tables: create, append, replace, drop.
+"""Layer namespaces and Parquet tables: create, replace, query, drop.
 
-Tables live at workspace paths and are also registered in the session's
-catalog as ``<layer>.<table>`` (external tables, so dropping the catalog
-entry never deletes data). Readers inside crowdlens go by path, which works
-in any session without a persistent metastore.
+Batch tables live at workspace paths, and any table can be read by name in
+SQL. Every workspace has catalog namespaces of its own, one per layer, so the
+same table name in two workspaces never mixes. Streamed tables are registered
+as views of their current generation. Readers inside crowdlens go by path,
+which works in any session without a persistent metastore.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from crowdlens.workspace import LAYERS, Workspace
@@ -19,41 +23,52 @@ class SchemaMismatchError(ValueError):
 
 
 def create_layers(ws: Workspace, layers: tuple[str, ...] = LAYERS) -> list[str]:
-    """Create the layer namespaces if missing; return their names."""
+    """Create the workspace's layer namespaces if missing; return their names."""
     for layer in layers:
-        ws.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{ws.layer_path(layer)}'")
-    return list(layers)
-
-
-def register_table(ws: Workspace, layer: str, table: str) -> None:
-    """Point the catalog entry ``layer.table`` at the workspace table."""
-    spark = ws.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{ws.layer_path(layer)}'")
-    spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
-    spark.sql(f"CREATE TABLE {layer}.{table} USING parquet LOCATION '{ws.table_path(layer, table)}'")
-
-
-def drop_table(ws: Workspace, layer: str, table: str) -> None:
-    """Forget a table in the catalog; its files are left in place."""
-    ws.spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
-
-
-def drop_tables(ws: Workspace, names: list[str]) -> list[str]:
-    """Forget several ``layer.table`` entries; returns the names handled."""
+        ws.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ws.namespace(layer)} LOCATION '{ws.layer_path(layer)}'")
+    return [ws.namespace(layer) for layer in layers]
+
+
+def register_table(ws: Workspace, layer: str, table: str) -> str:
+    """Make the workspace table known by name, streamed or not; return the name."""
+    create_layers(ws, (layer,))
+    name = f"{ws.namespace(layer)}.{table}"
+    stream = ws.stream_path(layer, table)
+    if ws.exists(stream):
+        generation = (ws.read_text(f"{stream}/_GENERATION") or "1").strip()
+        ws.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{stream}/gen={generation}`")
+    else:
+        ws.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        ws.spark.sql(f"CREATE TABLE {name} USING parquet "
+                     f"OPTIONS (path '{ws.table_path(layer, table)}', recursiveFileLookup 'true')")
+    return name
+
+
+def query_tables(ws: Workspace, sql: str) -> DataFrame:
+    """Run a caller's SQL over layer tables written as ``layer.table``."""
+    def named(match: re.Match) -> str:
+        layer, table = match.groups()
+        known = table_exists(ws, layer, table) or ws.exists(ws.stream_path(layer, table))
+        return register_table(ws, layer, table) if known else match[0]
+
+    return ws.spark.sql(re.sub(rf"\b({'|'.join(LAYERS)})\.(\w+)\b", named, sql))
+
+
+def drop_tables(ws: Workspace, names: Iterable[str]) -> list[str]:
+    """Empty several ``layer.table`` batch tables and forget them in the
+    catalog; missing ones are no error. A table created again under the name
+    has no old rows."""
     for name in names:
         layer, table = name.split(".", 1)
-        drop_table(ws, layer, table)
+        if table_exists(ws, layer, table):
+            empty = ws.spark.createDataFrame([], read_table(ws, layer, table).schema)
+            empty.write.mode("overwrite").parquet(ws.table_path(layer, table))
+        ws.spark.sql(f"DROP TABLE IF EXISTS {ws.namespace(layer)}.{table}")
     return list(names)
 
 
-def query_table(ws: Workspace, layer: str, table: str, columns: str = "*") -> DataFrame:
-    """Run ``SELECT <columns>`` over a registered layer table with Spark SQL."""
-    register_table(ws, layer, table)
-    return ws.spark.sql(f"SELECT {columns} FROM {layer}.{table}")
-
-
 def read_table(ws: Workspace, layer: str, table: str) -> DataFrame:
-    return ws.spark.read.parquet(ws.table_path(layer, table))
+    return ws.spark.read.option("recursiveFileLookup", "true").parquet(ws.table_path(layer, table))
 
 
 def table_exists(ws: Workspace, layer: str, table: str) -> bool:
@@ -64,9 +79,7 @@ def create_table(ws: Workspace, layer: str, table: str, schema: StructType) -> b
     """Create an empty typed table if missing; True when it was created."""
     if table_exists(ws, layer, table):
         return False
-    spark: SparkSession = ws.spark
-    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(ws.table_path(layer, table))
-    register_table(ws, layer, table)
+    ws.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(ws.table_path(layer, table))
     return True
 
 
@@ -82,26 +95,7 @@ def check_schema(df: DataFrame, schema: StructType) -> None:
         raise SchemaMismatchError(f"batch schema {got} differs from declared {want}")
 
 
-def append_table(df: DataFrame, ws: Workspace, layer: str, table: str,
-                 schema: StructType) -> int:
-    """Append a batch under a strict declared schema; returns rows appended."""
-    check_schema(df, schema)
-    create_table(ws, layer, table, schema)
-    batch = df.persist()
-    try:
-        rows = batch.count()
-        batch.write.mode("append").parquet(ws.table_path(layer, table))
-    finally:
-        batch.unpersist()
-    return rows
-
-
-def overwrite_table(df: DataFrame, ws: Workspace, layer: str, table: str,
-                    partition_by: tuple[str, ...] = ()) -> DataFrame:
+def overwrite_table(df: DataFrame, ws: Workspace, layer: str, table: str) -> DataFrame:
     """Replace a table's contents whole and return the table as written."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(ws.table_path(layer, table))
-    register_table(ws, layer, table)
+    df.write.mode("overwrite").parquet(ws.table_path(layer, table))
     return read_table(ws, layer, table)

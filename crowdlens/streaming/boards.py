@@ -2,8 +2,9 @@
 High alert and the latest risk per match.
 
 Each is a streaming aggregation whose state is one small row per match (or
-per level) in the checkpoint; every run folds new gold rows into it and
-rewrites the complete board as an idempotent snapshot. The aggregates are
+per level) in the checkpoint; every batch folds new gold rows into it and
+writes the rows of the matches it touched, of which readers take the newest
+per match. The aggregates are
 the same order-insensitive ones as the batch reports, so the board does not
 depend on how rows are cut into runs or how late they arrive.
 """
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 from crowdlens.functions.risk import level_rank, usable_or_null
 from crowdlens.streaming.medallion import struct_of, gold_events
 from crowdlens.streaming.runner import RunResult, run_foreach_batch
-from crowdlens.streaming.tables import SnapshotTable
+from crowdlens.streaming.tables import BatchTable
 from crowdlens.workspace import Workspace
 
 LEVEL_COUNTS_SCHEMA = struct_of([("risk_level", "string"), ("readings", "long"), ("share", "double")])
@@ -28,13 +29,12 @@ LATEST_SCHEMA = struct_of([("match_id", "long"), ("latest_event_time", "timestam
 
 
 def _run_board(ws: Workspace, name: str, aggregated: DataFrame, finish, stop_after=None) -> RunResult:
-    board = SnapshotTable(ws, "gold", name)
+    board = BatchTable(ws, "gold", name)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         board.write(finish(batch), batch_id)
 
-    return run_foreach_batch(aggregated, board.checkpoint, handle, output_mode="complete",
-                             stop_after=stop_after)
+    return run_foreach_batch(aggregated, board, handle, output_mode="update", stop_after=stop_after)
 
 
 def level_counts_state(gold: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def level_counts_rows(state: DataFrame) -> DataFrame:
     stacked = state.selectExpr(
         "stack(3, 'Low', low, 'Medium', medium, 'High', high) AS (risk_level, readings)",
         "low + medium + high AS total")
-    return stacked.select("risk_level", "readings", (F.col("readings") / F.col("total")).alias("share"))
+    return stacked.select("risk_level", "readings", F.try_divide("readings", "total").alias("share"))
 
 
 def stream_risk_level_counts(ws: Workspace, max_files: int | None = None, stop_after=None) -> RunResult:
@@ -87,7 +87,7 @@ def stream_latest_risk_per_match(ws: Workspace, max_files: int | None = None, st
 
 
 def read_board(ws: Workspace, name: str, schema: StructType) -> DataFrame:
-    return SnapshotTable(ws, "gold", name).read(schema)
+    return BatchTable(ws, "gold", name).read_latest(schema, schema.names[0])
 
 
 def read_risk_level_counts(ws: Workspace) -> DataFrame:

@@ -16,7 +16,7 @@ from crowdlens.ml.model import MODEL_NAME, load_model, predict_frame, stored_sig
 from crowdlens.plans.gold import score_frame
 from crowdlens.plans.silver import SILVER_COLUMNS, enrich_frame
 from crowdlens.sources import bronze
-from crowdlens.sources.landing import landed
+from crowdlens.sources.landing import landed, landed_stream
 from crowdlens.streaming.runner import RunResult, run_append
 from crowdlens.streaming.tables import StreamTable
 from crowdlens.workspace import Workspace
@@ -57,16 +57,8 @@ def predictions_table(ws: Workspace) -> StreamTable:
     return StreamTable(ws, "gold", "live_match_predictions")
 
 
-# Tables fed from silver: a silver refresh leaves them flagged for refresh.
-def downstream_of_silver(ws: Workspace) -> list[StreamTable]:
-    return [gold_stream_table(ws), predictions_table(ws)]
-
-
 def readings_stream(ws: Workspace, max_files: int | None = None) -> DataFrame:
-    reader = ws.spark.readStream.schema(bronze.SCHEMAS[bronze.READINGS])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(ws.table_path("bronze", bronze.READINGS))
+    return landed_stream(ws, bronze.READINGS, max_files)
 
 
 def stream_silver(ws: Workspace, max_files: int | None = None, stop_after=None) -> RunResult:
@@ -80,11 +72,9 @@ def full_refresh_silver(ws: Workspace, max_files: int | None = None) -> RunResul
     """Rebuild silver from the start of the readings with current lookups.
 
     Sink and checkpoint move to a new generation together (nothing is lost
-    or doubled), and tables fed from silver are flagged for refresh.
+    or doubled). Tables fed from silver follow with their own next run.
     """
     silver_table(ws).reset()
-    for table in downstream_of_silver(ws):
-        table.flag_for_refresh("silver_match_context was fully refreshed")
     return stream_silver(ws, max_files)
 
 

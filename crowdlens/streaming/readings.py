@@ -3,8 +3,11 @@ re-delivery removal, hourly match windows and activity sessions."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from crowdlens.functions.risk import usable_or_null
 from crowdlens.functions.time import utc_day
@@ -12,7 +15,7 @@ from crowdlens.plans.readings import READING_COLUMNS, dedup_frame, quarantine_co
 from crowdlens.sources import bronze
 from crowdlens.streaming.medallion import struct_of, readings_stream
 from crowdlens.streaming.runner import RunResult, run_append, run_foreach_batch
-from crowdlens.streaming.tables import BatchFolderTable, StreamTable
+from crowdlens.streaming.tables import BatchTable, StreamTable
 from crowdlens.workspace import Workspace
 
 # Copies of a reading arrive well within this much event time of each other,
@@ -25,12 +28,12 @@ QUARANTINE_SCHEMA = struct_of([("reading_id", "long"), ("match_id", "long"),
 
 # -- validation -------------------------------------------------------------------------------
 
-def clean_stream_table(ws: Workspace) -> BatchFolderTable:
-    return BatchFolderTable(ws, "silver", "clean_readings_live")
+def clean_stream_table(ws: Workspace) -> BatchTable:
+    return BatchTable(ws, "silver", "clean_readings_live")
 
 
-def quarantine_stream_table(ws: Workspace) -> BatchFolderTable:
-    return BatchFolderTable(ws, "silver", "quarantined_readings_live")
+def quarantine_stream_table(ws: Workspace) -> BatchTable:
+    return BatchTable(ws, "silver", "quarantined_readings_live")
 
 
 def stream_quarantine_readings(ws: Workspace, max_files: int | None = None) -> RunResult:
@@ -46,8 +49,7 @@ def stream_quarantine_readings(ws: Workspace, max_files: int | None = None) -> R
         finally:
             checked.unpersist()
 
-    return run_foreach_batch(readings_stream(ws, max_files), ws.checkpoint_path("silver.validation"),
-                             handle)
+    return run_foreach_batch(readings_stream(ws, max_files), clean, handle)
 
 
 def read_quarantine(ws: Workspace) -> DataFrame:
@@ -63,8 +65,8 @@ def read_clean(ws: Workspace) -> DataFrame:
 READING_SCHEMA = bronze.SCHEMAS[bronze.READINGS]
 
 
-def dedup_stream_table(ws: Workspace) -> BatchFolderTable:
-    return BatchFolderTable(ws, "silver", "readings_deduplicated")
+def dedup_stream_table(ws: Workspace) -> BatchTable:
+    return BatchTable(ws, "silver", "readings_deduplicated")
 
 
 def stream_dedup_readings(ws: Workspace, max_files: int | None = None) -> RunResult:
@@ -78,24 +80,19 @@ def stream_dedup_readings(ws: Workspace, max_files: int | None = None) -> RunRes
     the batch spans, never more than the batch's event-time range.
     """
     table = dedup_stream_table(ws)
-    spark = ws.spark
+    layout = StructType([*READING_SCHEMA.fields, StructField("event_day", DateType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         firsts = dedup_frame(batch).withColumn("event_day", utc_day("event_time")).persist()
         try:
             days = [r[0] for r in firsts.select("event_day").distinct().collect()]
-            fresh = firsts
-            if days and any(n.startswith("batch_id=") for n in ws.list_names(table.base)):
-                seen = (spark.read.parquet(table.base)
-                        .where((F.col("batch_id") < batch_id) & F.col("event_day").isin(days))
-                        .select("reading_id", "event_time"))
-                fresh = firsts.join(seen, ["reading_id", "event_time"], "left_anti")
-            fresh.write.mode("overwrite").partitionBy("event_day").parquet(
-                f"{table.base}/batch_id={batch_id}")
+            seen = (table.batches(layout).where((F.col("batch_id") < batch_id) & F.col("event_day").isin(days))
+                    .select("reading_id", "event_time"))
+            table.write(firsts.join(seen, ["reading_id", "event_time"], "left_anti"), batch_id, ["event_day"])
         finally:
             firsts.unpersist()
 
-    return run_foreach_batch(readings_stream(ws, max_files), ws.checkpoint_path("silver.dedup"), handle)
+    return run_foreach_batch(readings_stream(ws, max_files), table, handle)
 
 
 def read_dedup(ws: Workspace) -> DataFrame:
@@ -137,47 +134,46 @@ def sessions_table(ws: Workspace) -> StreamTable:
     return StreamTable(ws, "gold", "match_risk_sessions")
 
 
-def stream_hourly_match_risk(ws: Workspace, max_files: int | None = None) -> RunResult:
-    """Hourly tumbling windows per match, each appended once when final
-    (the watermark is past its end by the allowed lateness)."""
-    src = readings_stream(ws, max_files).withWatermark("event_time", ALLOWED_LATENESS)
-    return run_append(hourly_frame(src), hourly_table(ws))
+def _end_path(ws: Workspace) -> str:
+    return ws.stream_path("bronze", "end_of_input")
 
 
-def stream_match_risk_sessions(ws: Workspace, max_files: int | None = None) -> RunResult:
-    """Activity sessions per match (30 quiet minutes close one), appended once closed."""
-    src = readings_stream(ws, max_files).withWatermark("event_time", ALLOWED_LATENESS)
-    return run_append(sessions_frame(src), sessions_table(ws))
+def end_input(ws: Workspace) -> None:
+    """Declare that no more readings will come.
 
+    The next run of the window and session streams then writes everything that
+    is still open. The declaration is one row far in the future: it moves the
+    watermark past every real reading, and its own window never closes.
+    """
+    row = [(-1, -1, datetime(9000, 1, 1), datetime(9000, 1, 1), None, None, None, None)]
+    ws.spark.createDataFrame(row, READING_SCHEMA).write.mode("overwrite").parquet(_end_path(ws))
 
-def _drain(ws: Workspace, emitted: DataFrame, frame_fn, start_col: str) -> DataFrame:
-    """Rows still open in a windowed stream when its input has ended.
 
-    Closed rows are in the sink; the rest are computed once, in batch, from
-    the landed readings. Used when a tournament is over and no later
-    reading will advance the watermark.
+def _timed_readings(ws: Workspace, max_files: int | None) -> DataFrame:
+    """New readings, and the end of input once it is declared, under one watermark."""
+    ws.mkdirs(_end_path(ws))
+    end = ws.spark.readStream.schema(READING_SCHEMA).parquet(_end_path(ws))
+    return readings_stream(ws, max_files).unionByName(end).withWatermark("event_time", ALLOWED_LATENESS)
 
-    The emitted keys are removed with a left join and a null filter rather
-    than a left anti join: the optimizer pushes an anti join on the window
-    start below a session-window aggregate, where it would remove single
-    readings before sessions are merged.
-    """
-    readings = ws.spark.read.schema(READING_SCHEMA).parquet(ws.table_path("bronze", bronze.READINGS))
-    done = emitted.select("match_id", start_col).distinct().withColumn("_emitted", F.lit(True))
-    joined = frame_fn(readings).join(done, ["match_id", start_col], "left")
-    return joined.where(F.col("_emitted").isNull()).drop("_emitted")
+
+def stream_hourly_match_risk(ws: Workspace, max_files: int | None = None) -> RunResult:
+    """Hourly tumbling windows per match, each appended once when final: the
+    watermark is past its end by the allowed lateness, or the input has ended."""
+    return run_append(hourly_frame(_timed_readings(ws, max_files)), hourly_table(ws))
+
+
+def stream_match_risk_sessions(ws: Workspace, max_files: int | None = None) -> RunResult:
+    """Activity sessions per match (30 quiet minutes close one), appended once
+    closed or when the input has ended."""
+    return run_append(sessions_frame(_timed_readings(ws, max_files)), sessions_table(ws))
 
 
-def drained_hourly(ws: Workspace) -> DataFrame:
-    """Final hourly windows: those emitted by the stream plus those still open."""
-    emitted = hourly_table(ws).read(HOURLY_SCHEMA)
-    return emitted.unionByName(_drain(ws, emitted, hourly_frame, "window_start"))
+def read_hourly(ws: Workspace) -> DataFrame:
+    return hourly_table(ws).read(HOURLY_SCHEMA)
 
 
-def drained_sessions(ws: Workspace) -> DataFrame:
-    """Final sessions: those emitted by the stream plus those still open."""
-    emitted = sessions_table(ws).read(SESSION_SCHEMA)
-    return emitted.unionByName(_drain(ws, emitted, sessions_frame, "session_start"))
+def read_sessions(ws: Workspace) -> DataFrame:
+    return sessions_table(ws).read(SESSION_SCHEMA)
 
 
 # Check SQL: the final hourly windows and sessions over all readings, as the

@@ -1,5 +1,5 @@
-"""Running triggered streams: append to a streamed table, or keep a
-snapshot table current from a stateful aggregation."""
+"""Running triggered streams: append to a streamed table, or hand each
+micro-batch to a function that writes it."""
 
 from __future__ import annotations
 
@@ -9,71 +9,51 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from crowdlens.streaming.tables import StreamTable
+from crowdlens.streaming.tables import BatchTable, StreamTable
 
 
 @dataclass
 class RunResult:
     batches: int
     input_rows: int
-    output_rows: int
 
 
-def _summary(q: StreamingQuery) -> RunResult:
-    progress = [p for p in q.recentProgress if p]
-    batches = [p for p in progress if p.get("numInputRows", 0) or p.get("sink")]
-    inp = sum(int(p.get("numInputRows", 0)) for p in progress)
-    out = 0
-    for p in progress:
-        n = (p.get("sink") or {}).get("numOutputRows", -1)
-        out += max(int(n), 0)
-    return RunResult(len(batches), inp, out)
+def _finish(q: StreamingQuery, stop_after: Callable[[StreamingQuery], bool] | None) -> RunResult:
+    """Wait until everything new is processed; errors of the query are raised."""
+    if stop_after is None:
+        q.awaitTermination()
+    else:
+        while q.isActive and not stop_after(q):
+            q.awaitTermination(0.2)
+        q.stop()
+        if q.exception():
+            raise q.exception()
+    progress = [p for p in q.recentProgress if p and p.get("numInputRows", 0)]
+    return RunResult(len(progress), sum(int(p["numInputRows"]) for p in progress))
 
 
-def run_append(stream: DataFrame, table: StreamTable, partition_by: tuple[str, ...] = (),
-               name: str | None = None,
+def run_append(stream: DataFrame, table: StreamTable,
                stop_after: Callable[[StreamingQuery], bool] | None = None) -> RunResult:
     """Append everything new in ``stream`` to ``table``, then stop.
 
     ``stop_after`` (optional) is polled while the query runs; when it returns
     True the query is stopped early, as an operator or a failure would.
     """
-    table.guard_new_position()
-    writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", table.checkpoint).trigger(availableNow=True))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if name:
-        writer = writer.queryName(name)
-    q = writer.start(table.sink)
-    if stop_after is None:
-        q.awaitTermination()
-    else:
-        while q.isActive and not stop_after(q):
-            q.awaitTermination(0.2)
-        q.stop()
-    return _summary(q)
+    table.prepare_run()
+    return _finish(stream.writeStream.format("parquet").outputMode("append")
+                   .option("checkpointLocation", table.checkpoint).trigger(availableNow=True)
+                   .start(table.sink), stop_after)
 
 
-def run_foreach_batch(stream: DataFrame, checkpoint: str,
-                      handler: Callable[[DataFrame, int], None], output_mode: str = "append",
-                      name: str | None = None,
+def run_foreach_batch(stream: DataFrame, table: BatchTable, handler: Callable[[DataFrame, int], None],
+                      output_mode: str = "append",
                       stop_after: Callable[[StreamingQuery], bool] | None = None) -> RunResult:
     """Run ``handler(batch_df, batch_id)`` for everything new, then stop.
 
-    Handlers must be idempotent per batch id: a batch re-run after a failure
-    gets the same id and must leave the same result. ``stop_after`` works as
-    in ``run_append``.
+    The handler writes to ``table``, whose checkpoint is used, and must be
+    idempotent per batch id: a batch re-run after a failure gets the same id
+    and must leave the same result.
     """
-    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
-              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    if name:
-        writer = writer.queryName(name)
-    q = writer.start()
-    if stop_after is None:
-        q.awaitTermination()
-    else:
-        while q.isActive and not stop_after(q):
-            q.awaitTermination(0.2)
-        q.stop()
-    return _summary(q)
+    table.prepare_run()
+    return _finish(stream.writeStream.outputMode(output_mode).foreachBatch(handler)
+                   .option("checkpointLocation", table.checkpoint).trigger(availableNow=True).start(), stop_after)

@@ -1,30 +1,43 @@
-"""Streamed tables: a Parquet file sink and its checkpoint, in generations.
+"""Streamed tables: a Parquet sink and its checkpoint, in generations.
 
-The file sink commits each micro-batch in its ``_spark_metadata`` log
-together with the checkpoint, so readers never see a partial batch and a
-restarted query neither loses nor repeats a batch. A full refresh starts a
-new generation (new sink folder and new checkpoint) and switches readers to
-it; the old generation is left untouched.
+Sink and checkpoint belong together. A full refresh starts a new generation
+of both and switches readers to it; the old generation is left untouched.
+Tables that are fed from a refreshed one are flagged, and their next run
+starts a new generation as well, so a refresh reaches everything downstream.
+
+``StreamTable`` uses Spark's file sink, which commits each micro-batch in its
+own log. ``BatchTable`` is written by ``foreachBatch``: a re-run batch replaces
+its own folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from crowdlens.workspace import Workspace
 
+# Which streamed tables are fed from which.
+FEEDS = {
+    "silver.silver_match_context": ("gold.gold_risk_stream", "gold.live_match_predictions"),
+    "gold.gold_risk_stream": ("gold.risk_level_counts_live", "gold.first_high_alert_live", "gold.latest_risk_live"),
+}
+
 
 class CheckpointMismatchError(RuntimeError):
     """A new stream position was about to be started over a non-empty sink."""
 
 
-class StreamTable:
+class Generations:
+    """Where the current sink and checkpoint of a streamed table are."""
+
     def __init__(self, ws: Workspace, layer: str, name: str):
         self.ws, self.layer, self.name = ws, layer, name
-        self.base = ws.table_path(layer, name)
+        self.base = ws.stream_path(layer, name)
 
-    # -- generations ------------------------------------------------------------
     @property
     def generation(self) -> int:
         text = self.ws.read_text(f"{self.base}/_GENERATION")
@@ -39,53 +52,45 @@ class StreamTable:
         return self.ws.checkpoint_path(f"{self.layer}.{self.name}/gen={self.generation}")
 
     def has_position(self) -> bool:
-        """True once the checkpoint has committed at least one batch."""
-        return bool(self.ws.list_names(f"{self.checkpoint}/commits"))
+        """True once the checkpoint has planned a batch, committed or not."""
+        return bool(self.ws.list_names(f"{self.checkpoint}/offsets"))
 
     def has_rows(self) -> bool:
-        if not self.ws.exists(self.sink):
-            return False
-        names = [n for n in self.ws.list_names(self.sink) if not n.startswith((".", "_"))]
-        return bool(names)
+        return any(not n.startswith((".", "_")) for n in self.ws.list_names(self.sink))
 
-    def guard_new_position(self) -> None:
-        """Refuse to start a fresh checkpoint over a sink that holds rows."""
+    def prepare_run(self) -> None:
+        """Start anew if an upstream table was refreshed; refuse to start a
+        fresh checkpoint over a sink that holds rows."""
+        if self.needs_refresh():
+            self.reset()
         if not self.has_position() and self.has_rows():
             raise CheckpointMismatchError(
                 f"{self.layer}.{self.name}: sink {self.sink} holds rows but checkpoint "
-                f"{self.checkpoint} is new; reset both together with full_refresh")
+                f"{self.checkpoint} is new; call reset() to start both anew")
 
     def reset(self) -> int:
-        """Start a new, empty generation of sink and checkpoint."""
-        nxt = self.generation + 1
-        while self.ws.exists(f"{self.base}/gen={nxt}"):
-            nxt += 1
-        self.ws.touch(f"{self.base}/_GENERATION", str(nxt))
-        self.clear_refresh_flag()
-        return nxt
-
-    # -- downstream refresh flags ------------------------------------------------------
-    def flag_for_refresh(self, reason: str) -> None:
-        """Mark this table stale: an upstream table was rebuilt."""
-        self.ws.touch(f"{self.base}/_REFRESH", f"pending {reason}")
+        """Start a new, empty generation of sink and checkpoint, and flag what
+        is fed from this table."""
+        following = self.generation + 1
+        self.ws.touch(f"{self.base}/_GENERATION", str(following))
+        self.ws.touch(f"{self.base}/_REFRESH", "clear")
+        for name in FEEDS.get(f"{self.layer}.{self.name}", ()):
+            Generations(self.ws, *name.split(".")).flag_for_refresh()
+        return following
+
+    def flag_for_refresh(self) -> None:
+        """Mark this table stale, if it has been started: its source was rebuilt."""
+        if self.has_position():
+            self.ws.touch(f"{self.base}/_REFRESH", "pending")
 
     def needs_refresh(self) -> bool:
-        text = self.ws.read_text(f"{self.base}/_REFRESH")
-        return bool(text) and text.startswith("pending")
+        return self.ws.read_text(f"{self.base}/_REFRESH") == "pending"
 
-    def clear_refresh_flag(self) -> None:
-        if self.needs_refresh():
-            self.ws.touch(f"{self.base}/_REFRESH", "clear")
-
-    # -- reading ------------------------------------------------------------------------
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        spark = self.ws.spark
-        if not self.ws.exists(self.sink):
-            if schema is None:
-                raise FileNotFoundError(self.sink)
-            return spark.createDataFrame([], schema)
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        return reader.parquet(self.sink)
+
+class StreamTable(Generations):
+    def read(self, schema: StructType) -> DataFrame:
+        self.ws.mkdirs(self.sink)
+        return self.ws.spark.read.schema(schema).parquet(self.sink)
 
     def read_stream(self, schema: StructType, max_files: int | None = None) -> DataFrame:
         reader = self.ws.spark.readStream.schema(schema)
@@ -95,51 +100,23 @@ class StreamTable:
         return reader.parquet(self.sink)
 
 
-class SnapshotTable:
-    """A small table rewritten whole by each micro-batch of a stateful stream.
-
-    Batch ``b`` writes ``batch=<b>`` and then a ``_COMPLETE`` marker in it; a
-    re-run of the same batch overwrites the same folder. Readers take the
-    newest complete batch, so they never see a half-written snapshot.
-    """
+class BatchTable(Generations):
+    """Rows under ``batch_id=<b>``, optionally in further partitions."""
 
-    def __init__(self, ws: Workspace, layer: str, name: str):
-        self.ws, self.layer, self.name = ws, layer, name
-        self.base = ws.table_path(layer, name)
-        self.checkpoint = ws.checkpoint_path(f"{layer}.{name}")
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        path = f"{self.base}/batch={batch_id}"
-        df.coalesce(1).write.mode("overwrite").parquet(path)
-        self.ws.touch(f"{path}/_COMPLETE", str(batch_id))
+    def write(self, df: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{self.sink}/batch_id={batch_id}")
 
-    def latest_batch(self) -> int | None:
-        done = []
-        for entry in self.ws.list_names(self.base):
-            if entry.startswith("batch=") and self.ws.exists(f"{self.base}/{entry}/_COMPLETE"):
-                done.append(int(entry.split("=", 1)[1]))
-        return max(done) if done else None
+    def batches(self, schema: StructType) -> DataFrame:
+        """All rows with their ``batch_id``; ``schema`` includes partition columns."""
+        self.ws.mkdirs(self.sink)
+        full = StructType([*schema.fields, StructField("batch_id", IntegerType())])
+        return self.ws.spark.read.schema(full).parquet(self.sink)
 
     def read(self, schema: StructType) -> DataFrame:
-        latest = self.latest_batch()
-        if latest is None:
-            return self.ws.spark.createDataFrame([], schema)
-        return self.ws.spark.read.schema(schema).parquet(f"{self.base}/batch={latest}")
-
-
-class BatchFolderTable:
-    """An append-only table fed by ``foreachBatch``: batch ``b`` lands in
-    ``batch_id=<b>`` with overwrite, so a re-run batch replaces its own rows."""
+        return self.batches(schema).select(*schema.names)
 
-    def __init__(self, ws: Workspace, layer: str, name: str):
-        self.ws, self.layer, self.name = ws, layer, name
-        self.base = ws.table_path(layer, name)
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.base}/batch_id={batch_id}")
-
-    def read(self, schema: StructType) -> DataFrame:
-        if not any(n.startswith("batch_id=") for n in self.ws.list_names(self.base)):
-            return self.ws.spark.createDataFrame([], schema)
-        df = self.ws.spark.read.parquet(self.base)
-        return df.select(*[c.name for c in schema.fields])
+    def read_latest(self, schema: StructType, key: str) -> DataFrame:
+        """Per key, the row that the newest batch wrote."""
+        rest = [c for c in schema.names if c != key]
+        newest = self.batches(schema).groupBy(key).agg(F.max_by(F.struct(*rest), "batch_id").alias("r"))
+        return newest.select(*[F.col(key) if c == key else F.col(f"r.{c}").alias(c) for c in schema.names])

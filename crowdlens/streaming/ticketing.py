@@ -23,54 +23,50 @@ from pyspark.sql import functions as F
 
 from crowdlens.plans.ticketing import running_share_frame
 from crowdlens.sources import bronze
+from crowdlens.sources.landing import landed_stream
 from crowdlens.streaming.medallion import struct_of
 from crowdlens.streaming.runner import RunResult, run_foreach_batch
-from crowdlens.streaming.tables import BatchFolderTable
+from crowdlens.streaming.tables import BatchTable
 from crowdlens.workspace import Workspace
 
 UPDATE_SCHEMA = bronze.SCHEMAS[bronze.TICKET_UPDATES]
 SHARE_SCHEMA = struct_of([("update_id", "long"), ("match_id", "long"), ("update_time", "timestamp"),
                           ("increment_pct", "double"), ("share_after", "double")])
-BUCKETS = 16
+BUCKETS = 64
+FILES_PER_BUCKET = 8
 
 
 def bucket_of(match_id: F.Column) -> F.Column:
     return F.pmod(F.xxhash64(match_id), F.lit(BUCKETS)).cast("int")
 
 
-def ledger_table(ws: Workspace) -> BatchFolderTable:
-    return BatchFolderTable(ws, "silver", "ticket_ledger")
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    """Rows dealt out so that a bucket gets a few files, not one per task, and
+    a match with very many updates isn't written by one task."""
+    return rows.repartition("bucket", F.pmod(F.xxhash64("update_id"), F.lit(FILES_PER_BUCKET)))
 
 
-def share_table(ws: Workspace) -> BatchFolderTable:
-    return BatchFolderTable(ws, "gold", "ticket_running_share_live")
+def ledger_table(ws: Workspace) -> BatchTable:
+    return BatchTable(ws, "silver", "ticket_ledger")
 
 
-def _with_layout(schema) -> object:
-    """``schema`` plus the folder columns: batch id and match bucket."""
-    return struct_of([(f.name, f.dataType.typeName()) for f in schema.fields]
-                     + [("batch_id", "integer"), ("bucket", "integer")])
+def share_table(ws: Workspace) -> BatchTable:
+    return BatchTable(ws, "gold", "ticket_running_share_live")
+
 
+def _with_bucket(schema) -> object:
+    """``schema`` plus the bucket of the match, a folder column."""
+    return struct_of([(f.name, f.dataType.typeName()) for f in schema.fields]
+                     + [("bucket", "integer")])
 
-def _earlier_batches(table: BatchFolderTable, batch_id: int, buckets: list[int],
-                     schema) -> DataFrame | None:
-    """Rows written by batches before ``batch_id`` in the given buckets.
 
-    Read under an explicit schema: a batch without rows leaves a folder
-    without files.
-    """
-    ws = table.ws
-    if not buckets or not any(n.startswith("batch_id=") for n in ws.list_names(table.base)):
-        return None
-    df = ws.spark.read.schema(_with_layout(schema)).parquet(table.base)
-    return df.where((F.col("batch_id") < batch_id) & F.col("bucket").isin(buckets))
+def _earlier_batches(table: BatchTable, batch_id: int, buckets: list[int], schema) -> DataFrame:
+    """Rows written by batches before ``batch_id`` in the given buckets."""
+    return table.batches(_with_bucket(schema)).where((F.col("batch_id") < batch_id) & F.col("bucket").isin(buckets))
 
 
 def update_stream(ws: Workspace, max_files: int | None = None) -> DataFrame:
-    reader = ws.spark.readStream.schema(UPDATE_SCHEMA)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(ws.table_path("bronze", bronze.TICKET_UPDATES))
+    return landed_stream(ws, bronze.TICKET_UPDATES, max_files)
 
 
 def stream_ticket_running_share(ws: Workspace, max_files: int | None = None,
@@ -83,49 +79,30 @@ def stream_ticket_running_share(ws: Workspace, max_files: int | None = None,
         try:
             buckets = [r[0] for r in arrived.select("bucket").distinct().collect()]
             seen = _earlier_batches(ledger, batch_id, buckets, UPDATE_SCHEMA)
-            fresh = arrived if seen is None else arrived.join(seen.select("update_id"), "update_id", "left_anti")
+            fresh = arrived.join(seen.select("update_id"), "update_id", "left_anti")
             starts = fresh.groupBy("match_id").agg(
                 F.min(F.struct("update_time", "update_id", "opening_pct")).alias("from"))
-            tail = fresh.select(*names)
-            start_h = starts.select("match_id", F.round(F.col("from.opening_pct") * F.lit(100.0))
-                                    .cast("bigint").alias("first_h"))
-            if seen is not None:
-                old_tail = (seen.join(starts, "match_id")
-                            .where(F.struct("update_time", "update_id")
-                                   >= F.struct("from.update_time", "from.update_id")))
-                tail = tail.unionByName(old_tail.select(*names))
-                before = (_earlier_batches(shares, batch_id, buckets, SHARE_SCHEMA).join(starts, "match_id")
-                          .where(F.struct("update_time", "update_id")
-                                 < F.struct("from.update_time", "from.update_id"))
-                          .groupBy("match_id").agg(F.max(F.struct(
-                              "update_time", "update_id", "batch_id", "share_after")).alias("p")))
-                start_h = (start_h.join(before, "match_id", "left")
-                           .select("match_id", F.coalesce(
-                               F.round(F.col("p.share_after") * F.lit(100.0)).cast("bigint"),
-                               F.col("first_h")).alias("opening_h")))
-            else:
-                start_h = start_h.withColumnRenamed("first_h", "opening_h")
+            old_tail = (seen.join(starts, "match_id")
+                        .where(F.struct("update_time", "update_id")
+                               >= F.struct("from.update_time", "from.update_id")))
+            tail = fresh.select(*names).unionByName(old_tail.select(*names))
+            before = (_earlier_batches(shares, batch_id, buckets, SHARE_SCHEMA).join(starts, "match_id")
+                      .where(F.struct("update_time", "update_id")
+                             < F.struct("from.update_time", "from.update_id"))
+                      .groupBy("match_id").agg(F.max(F.struct(
+                          "update_time", "update_id", "batch_id", "share_after")).alias("p")))
+            start_h = starts.join(before, "match_id", "left").select("match_id", F.round(
+                F.coalesce("p.share_after", "from.opening_pct") * F.lit(100.0)).cast("bigint").alias("opening_h"))
             emit = running_share_frame(tail, start_h).select(*SHARE_SCHEMA.names)
-            # One file per touched bucket and batch: the batch's own rows are
-            # shuffled by bucket before writing.
             emit = emit.withColumn("bucket", bucket_of(F.col("match_id")))
-            emit.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
-                f"{shares.base}/batch_id={batch_id}")
-            fresh.select(*names, "bucket").repartition("bucket").write.mode("overwrite").partitionBy(
-                "bucket").parquet(f"{ledger.base}/batch_id={batch_id}")
+            shares.write(_by_bucket(emit), batch_id, ["bucket"])
+            ledger.write(_by_bucket(fresh.select(*names, "bucket")), batch_id, ["bucket"])
         finally:
             arrived.unpersist()
 
-    return run_foreach_batch(update_stream(ws, max_files), ws.checkpoint_path("gold.ticket_share"), handle,
-                             stop_after=stop_after)
+    return run_foreach_batch(update_stream(ws, max_files), shares, handle, stop_after=stop_after)
 
 
 def read_ticket_shares(ws: Workspace) -> DataFrame:
     """Current share per update id: the row written by the newest batch."""
-    table = share_table(ws)
-    if not any(n.startswith("batch_id=") for n in ws.list_names(table.base)):
-        return ws.spark.createDataFrame([], SHARE_SCHEMA)
-    rows = ws.spark.read.schema(_with_layout(SHARE_SCHEMA)).parquet(table.base)
-    rest = [c for c in SHARE_SCHEMA.names if c != "update_id"]
-    newest = rows.groupBy("update_id").agg(F.max(F.struct("batch_id", *rest)).alias("r"))
-    return newest.select("update_id", *[F.col(f"r.{c}").alias(c) for c in rest])
+    return share_table(ws).read_latest(SHARE_SCHEMA, "update_id")

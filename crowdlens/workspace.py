@@ -4,6 +4,7 @@ A workspace is one folder on shared storage (HDFS, an object store, or a
 local folder in tests)::
 
     <root>/warehouse/<layer>/<table>/...   Parquet tables of each layer
+    <root>/streams/<layer>/<table>/...     tables that streams write
     <root>/checkpoints/<query>/...         Structured Streaming checkpoints
     <root>/models/<name>/v<version>/...    saved pipeline models
     <root>/runs/<experiment>/...           training run log
@@ -55,6 +56,14 @@ class Workspace:
     def table_path(self, layer: str, table: str) -> str:
         return f"{self.layer_path(layer)}/{table}"
 
+    def stream_path(self, layer: str, table: str) -> str:
+        """Home of a table that a stream writes, apart from batch tables."""
+        return f"{self.root}/streams/{layer}/{table}"
+
+    def namespace(self, layer: str) -> str:
+        """Catalog namespace of a layer; every workspace has its own."""
+        return f"{layer}_{hashlib.sha1(self.root.encode('utf-8')).hexdigest()[:10]}"
+
     def checkpoint_path(self, query: str) -> str:
         return f"{self.root}/checkpoints/{query}"
 
@@ -75,6 +84,10 @@ class Workspace:
         fs, p = self._fs_path(path)
         return bool(fs.exists(p))
 
+    def is_folder(self, path: str) -> bool:
+        fs, p = self._fs_path(path)
+        return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
     def list_names(self, path: str) -> list[str]:
         """Names of the entries directly under ``path`` (empty if missing)."""
         fs, p = self._fs_path(path)
@@ -93,6 +106,12 @@ class Workspace:
         out.write(bytearray(text.encode("utf-8")))
         out.close()
 
+    def rename(self, source: str, target: str) -> bool:
+        """Move a folder that this run has made; False if ``target`` exists."""
+        fs, p = self._fs_path(source)
+        _, to = self._fs_path(target)
+        return not fs.exists(to) and bool(fs.rename(p, to))
+
     def read_text(self, path: str) -> str | None:
         fs, p = self._fs_path(path)
         if not fs.exists(p):

@@ -97,9 +97,3 @@ class settings_of:
                 self.spark.conf.unset(k)
             else:
                 self.spark.conf.set(k, v)
-
-
-def forced_slicing(spark, slices: int = 8):
-    """Slice every key (as if all were hot), into ``slices`` slices."""
-    return settings_of(spark, crowdlens__sequence__maxRowsPerKey="0",
-                       spark__sql__shuffle__partitions=str(slices))

@@ -1,7 +1,7 @@
 """The end-to-end flow: step order, counts and reruns without new deliveries."""
 
 from crowdlens.plans.flow import RUN_MEDALLION_FLOW_SQL, STEPS, run_medallion_flow
-from crowdlens.plans.silver import SILVER_CONTEXT_SQL
+from crowdlens.plans.silver import SILVER_CONTEXT_SQL, build_silver_context, silver_frame
 from crowdlens.sources import bronze
 from crowdlens.sources.tables import read_table
 from crowdlens.streaming import medallion as med
@@ -23,10 +23,26 @@ def test_flow_then_rerun_adds_nothing(spark):
     assert got["stream_live_predictions"] == med.read_predictions(ws).count() > 0
     gold_before = spark_rows(read_table(ws, "gold", "gold_match_risk"))
 
-    again = {r.step: r.rows_written for r in run_medallion_flow(spark, d, ws, model_version=1).collect()}
-    assert "train_risk_classifier" not in again
-    assert again["land_crowd_readings"] == 0
-    assert again["stream_silver_context"] == 0
-    assert again["stream_live_predictions"] == 0
+    again = {r.step: r.rows_written for r in run_medallion_flow(spark, d, ws).collect()}
+    assert again == {**got, **dict.fromkeys(("land_crowd_readings", "stream_silver_context", "train_risk_classifier",
+                                             "stream_live_predictions"), 0)}
     assert spark_rows(read_table(ws, "gold", "gold_match_risk")) == gold_before
     assert read_table(ws, "bronze", bronze.READINGS).count() == bronze.readings(spark, d).count()
+
+
+def test_new_files_add_exactly_their_rows(spark, tmp_path):
+    d, folder = data_dir("sf0.001"), str(tmp_path)
+    for name in (*bronze.DIMENSIONS, bronze.READINGS):
+        bronze.read_bronze(spark, d, name).write.parquet(bronze.table_path(folder, name))
+    ws = Workspace.fresh(spark, "flow-test")
+    first = {r.step: r.rows_written for r in run_medallion_flow(spark, folder, ws).collect()}
+    # The batch job has a silver table of its own.
+    build_silver_context(spark, folder, ws)
+    more = bronze.readings(spark, d).where("match_id = 1 AND crowd_pressure > 0 AND weather_risk >= 0 AND "
+                                           "tickets_sold_pct > 0 AND NOT isnan(weather_risk)").limit(10)
+    more.write.mode("append").parquet(bronze.table_path(folder, bronze.READINGS))
+    again = {r.step: r.rows_written for r in run_medallion_flow(spark, folder, ws).collect()}
+    added = silver_frame(spark, folder).count() - first["stream_silver_context"]
+    assert again["land_crowd_readings"] == 10
+    assert again["stream_silver_context"] == added == again["stream_live_predictions"]
+    assert again["compute_gold_risk"] == first["compute_gold_risk"] + added

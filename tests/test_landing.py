@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crowdlens.sources import bronze
-from crowdlens.sources.landing import append_readings, delivery_id, land_crowd_readings, land_dimension_tables
+from crowdlens.sources.landing import append_readings, land_crowd_readings, land_dimension_tables, land_files
 from crowdlens.sources.tables import SchemaMismatchError, read_table
 from crowdlens.workspace import Workspace
 from tests.helpers import data_dir, duck
@@ -21,20 +21,22 @@ def test_dimensions_land_typed_and_replace_whole(spark):
         assert first[name] == again[name] == (n, cols)
     landed = read_table(ws, "bronze", bronze.MATCHES)
     assert dict(landed.dtypes)["stadium_id"] == "int" and dict(landed.dtypes)["match_id"] == "bigint"
-    assert {r.databaseName if hasattr(r, "databaseName") else r[0]
-            for r in spark.sql("SHOW DATABASES").collect()} >= {"bronze", "silver", "gold"}
+    assert {r[0] for r in spark.sql("SHOW DATABASES").collect()} >= {ws.namespace(x) for x in ("bronze", "silver", "gold")}
 
 
-def test_readings_append_once_per_delivery(spark):
-    d = data_dir("sf0.001")
+def test_each_delivered_file_lands_once(spark, tmp_path):
+    d, folder = data_dir("sf0.001"), str(tmp_path / "delivery")
     ws = Workspace.fresh(spark, "landing")
     total = bronze.readings(spark, d).count()
     assert land_crowd_readings(spark, d, ws).count() == total
     assert land_crowd_readings(spark, d, ws).count() == total
-    delivered = spark.read.parquet(bronze.table_path(d, bronze.READINGS))
-    assert append_readings(ws, delivered, delivery_id(ws, delivered)) == 0
-    assert append_readings(ws, delivered.limit(5)) == 5
-    assert read_table(ws, "bronze", bronze.READINGS).count() == total + 5
+    more = bronze.readings(spark, d).limit(10)
+    more.write.parquet(folder)
+    assert [land_files(ws, bronze.READINGS, folder) for _ in range(2)] == [10, 0]
+    more.limit(4).write.mode("append").parquet(folder)
+    assert [land_files(ws, bronze.READINGS, folder) for _ in range(2)] == [4, 0]
+    assert append_readings(ws, more.limit(5)) == 5
+    assert read_table(ws, "bronze", bronze.READINGS).count() == total + 19
 
 
 def test_batch_with_other_types_is_rejected_whole(spark):
@@ -48,17 +50,18 @@ def test_batch_with_other_types_is_rejected_whole(spark):
     assert read_table(ws, "bronze", bronze.READINGS).count() == 3
 
 
-def test_catalog_round_trip(spark):
-    from crowdlens.sources.tables import drop_tables, overwrite_table, query_table
+def test_tables_by_name_in_two_workspaces(spark):
+    from crowdlens.sources.tables import create_table, drop_tables, overwrite_table, query_tables
 
-    d = data_dir("sf0.001")
-    ws = Workspace.fresh(spark, "catalog")
-    src = bronze.stadiums(spark, d)
-    overwrite_table(src, ws, "bronze", "stadium_copy")
-    assert query_table(ws, "bronze", "stadium_copy").exceptAll(src).count() == 0
-    assert drop_tables(ws, ["bronze.stadium_copy"]) == ["bronze.stadium_copy"]
-    assert not spark.catalog.tableExists("bronze.stadium_copy")
-    assert read_table(ws, "bronze", "stadium_copy").count() == src.count()
+    src = bronze.stadiums(spark, data_dir("sf0.001"))
+    a, b = Workspace.fresh(spark, "catalog"), Workspace.fresh(spark, "catalog")
+    overwrite_table(src, a, "bronze", "stadium_copy")
+    overwrite_table(src.limit(3), b, "bronze", "stadium_copy")
+    count = "SELECT COUNT(*) AS n FROM bronze.stadium_copy"
+    assert [query_tables(ws, count).first().n for ws in (a, b, a)] == [src.count(), 3, src.count()]
+    assert drop_tables(a, ["bronze.stadium_copy", "bronze.never_made"]) == ["bronze.stadium_copy", "bronze.never_made"]
+    create_table(a, "bronze", "stadium_copy", src.schema)
+    assert [query_tables(ws, count).first().n for ws in (a, b)] == [0, 3]
 
 
 def test_dimension_landing_report_matches_sql(spark):

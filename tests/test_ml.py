@@ -74,9 +74,10 @@ def test_reloaded_version_scores_the_same(spark, trained):
     gold = gold_frame(spark, d)
     keep = ("reading_id", "match_id", "risk_level")
     m1, _ = ml.load_model(ws, ml.MODEL_NAME, 1)
-    a = ml.predict_frame(m1, gold, keep)
+    signature = ml.stored_signature(ws, ml.MODEL_NAME, 1)
+    a = ml.predict_frame(m1, gold, keep, signature)
     m1b, _ = ml.load_model(ws, ml.MODEL_NAME, 1)
-    b = ml.predict_frame(m1b, gold, keep)
+    b = ml.predict_frame(m1b, gold, keep, signature)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     labels = ml.label_index_order(spark, d).orderBy("label_index").collect()
     decode = {float(r.label_index): r.risk_level for r in labels}
@@ -95,3 +96,34 @@ def test_store_keeps_signature_and_example(spark, trained):
     m, _ = ml.load_model(ws, ml.MODEL_NAME, 1)
     weights = m.stages[-1].featureImportances.toArray()
     assert len(weights) == 5 and min(weights) >= 0 and abs(sum(weights) - 1) < 1e-9
+
+
+def test_failed_save_leaves_no_gap(spark, trained, monkeypatch):
+    d, ws, _, _ = trained
+    before = ml.model_versions(ws)
+
+    def fail(*args):
+        raise OSError("storage is gone")
+
+    monkeypatch.setattr(ws, "touch", fail)
+    with pytest.raises(OSError):
+        ml.train_risk_classifier(spark, d, ws)
+    monkeypatch.undo()
+    assert ml.model_versions(ws) == before
+    assert ml.train_risk_classifier(spark, d, ws).first().model_version == before[-1] + 1
+
+
+def test_jobs_over_the_newest_model(spark):
+    d = data_dir("sf0.001")
+    con = duck(d)
+    scored = ml.batch_predict_risk(spark, d)
+    usable = ml.scoreable(gold_frame(spark, d)).count()
+    assert scored.count() == usable and scored.where("predicted_risk_level IS NULL").count() == 0
+    pairs = ml.prediction_agreement(spark, d).collect()
+    assert sum(r.rows for r in pairs) == usable and sum(r.share for r in pairs) == pytest.approx(1)
+    assert sum(r.rows for r in pairs if r.risk_level == r.predicted_risk_level) > 0.7 * usable
+    weights = ml.forest_feature_importances(spark, d).collect()
+    assert [r.position for r in weights] == [1, 2, 3, 4, 5] and sum(r.importance for r in weights) == pytest.approx(1)
+    assert_same(ml.model_signature(spark, d), con, ml.MODEL_SIGNATURE_SQL)
+    assert_same(ml.model_input_example(spark, d), con, ml.MODEL_INPUT_EXAMPLE_SQL)
+    assert [r.version for r in ml.model_version_registry(spark, d).collect()] == [1]

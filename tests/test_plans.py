@@ -4,8 +4,9 @@ import contextlib
 import io
 import re
 
+from crowdlens.operators import lookup
 from crowdlens.plans import gold, reports, timelines
-from tests.helpers import data_dir, forced_slicing
+from tests.helpers import assert_same, data_dir, duck, settings_of
 
 
 def plan_of(df, mode: str = "formatted") -> str:
@@ -32,19 +33,23 @@ def test_report_prunes_columns_and_aggregates_partially(spark):
 
 
 def test_row_windows_run_per_slice(spark):
-    # Windows over all readings (the 10-row frame and the per-slice tails) are
-    # keyed by (match_id, _slice); only windows over per-slice summaries are
-    # keyed by match_id alone.
-    with forced_slicing(spark, 8):
-        plan = plan_of(timelines.rolling_crowd_pressure(spark, data_dir("sf0.001")), "simple")
-    lines = [ln for ln in plan.splitlines() if re.search(r"\bWindow \[", ln)]
-    frame = [ln for ln in lines if "-9, currentrow" in ln and "collect_list" not in ln]
-    tails = [ln for ln in plan.splitlines() if "WindowGroupLimit" in ln]
-    assert frame and tails
-    for ln in frame + tails:
-        assert "_slice" in ln, ln
-
-
-def test_no_slicing_cost_without_hot_keys(spark):
+    # Windows over all readings are keyed by (match_id, _slice); only windows
+    # over the summaries, one row per slice, are keyed by match_id alone.
     plan = plan_of(timelines.rolling_crowd_pressure(spark, data_dir("sf0.001")), "simple")
-    assert "checkpoint" not in plan.lower() and "rangepartitioning" not in plan.lower()
+    windows = [ln for ln in plan.splitlines() if re.search(r"\bWindow \[", ln)]
+    rows = [ln for ln in windows if "-9, currentrow" in ln or "row_number" in ln]
+    assert len(rows) >= 2 and all("_slice" in ln.split("windowspecdefinition(")[1].split("ASC")[0] for ln in rows)
+
+
+def test_hot_match_is_dealt_out_when_lookups_are_large(spark, monkeypatch):
+    # Between the join and the aggregate by match there has to be an exchange:
+    # the join deals each match over several tasks.
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 0)
+    d = data_dir("sf0.001")
+    with settings_of(spark, spark__sql__autoBroadcastJoinThreshold="-1"):
+        df = reports.match_risk_summary(spark, d)
+        plan = plan_of(df, "simple")
+        final, join = plan.index("HashAggregate"), plan.index("SortMergeJoin")
+        assert "Exchange hashpartitioning(match_id" in plan[final:join]
+        assert "_salt" in plan[join:]
+        assert_same(df, duck(d), reports.MATCH_RISK_SUMMARY_SQL)

@@ -6,13 +6,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from crowdlens.plans import silver, ticketing
-from tests.helpers import forced_slicing
 
 BASE = datetime(2026, 6, 1, 12, 0, 0)
 
 update_rows = st.lists(
     st.tuples(st.integers(1, 3),                      # match
-              st.integers(0, 50),                     # minutes after base (ties occur)
+              st.integers(0, 400),                    # minutes after base (ties occur)
               st.one_of(st.none(), st.integers(-5, 5))),  # increment in hundredths
     min_size=1, max_size=40)
 
@@ -32,16 +31,15 @@ def brute_force_shares(rows, openings):
 
 
 @settings(max_examples=8, deadline=None)
-@given(rows=update_rows, slices=st.integers(1, 12), openings=st.tuples(*[st.integers(30, 99)] * 3))
-def test_sliced_running_share_equals_stepping(spark, rows, slices, openings):
+@given(rows=update_rows, openings=st.tuples(*[st.integers(30, 99)] * 3))
+def test_running_share_equals_stepping(spark, rows, openings):
     opening = {i + 1: openings[i] for i in range(3)}
     data = [(uid, m, BASE + timedelta(minutes=minute), opening[m] / 100,
              None if inc is None else inc / 100, "app")
             for uid, (m, minute, inc) in enumerate(rows, start=1)]
     df = spark.createDataFrame(data, "update_id bigint, match_id bigint, update_time timestamp, "
                                      "opening_pct double, increment_pct double, channel string")
-    with forced_slicing(spark, slices):
-        got = {r.update_id: r.share_after for r in ticketing.running_share_frame(df).collect()}
+    got = {r.update_id: r.share_after for r in ticketing.running_share_frame(df).collect()}
     assert got == brute_force_shares(rows, opening)
 
 

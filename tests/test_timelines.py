@@ -1,38 +1,26 @@
-"""Timelines equal the plain per-match window, whether or not keys are sliced."""
-
-import contextlib
+"""Timelines equal the plain per-match window, whatever the size of blocks."""
 
 import pytest
 
-from crowdlens.plans import timelines
-from tests.helpers import assert_same, data_dir, duck, forced_slicing
-
-MODES = {"whole_keys": lambda spark: contextlib.nullcontext(),
-         "sliced": lambda spark: forced_slicing(spark, 8)}
-
-
-@pytest.mark.parametrize("mode", list(MODES))
-@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
-def test_rolling_pressure_matches_sql(spark, folder, mode):
-    d = data_dir(folder)
-    with MODES[mode](spark):
-        assert_same(timelines.rolling_crowd_pressure(spark, d), duck(d),
-                    timelines.ROLLING_CROWD_PRESSURE_SQL)
+from crowdlens.plans import gold, readings, timelines
+from crowdlens.sources import bronze
+from tests.helpers import assert_same, data_dir, duck
 
 
-@pytest.mark.parametrize("mode", list(MODES))
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
-def test_transitions_match_sql(spark, folder, mode):
+@pytest.mark.parametrize("job,sql", [
+    (timelines.rolling_crowd_pressure, timelines.ROLLING_CROWD_PRESSURE_SQL),
+    (timelines.risk_level_transitions, timelines.RISK_LEVEL_TRANSITIONS_SQL),
+], ids=["rolling_pressure", "transitions"])
+def test_timelines_match_sql(spark, folder, job, sql):
     d = data_dir(folder)
-    with MODES[mode](spark):
-        assert_same(timelines.risk_level_transitions(spark, d), duck(d),
-                    timelines.RISK_LEVEL_TRANSITIONS_SQL)
+    assert_same(job(spark, d), duck(d), sql)
 
 
-def test_many_small_slices_cross_boundaries(spark):
-    # With 500 slices over the tiny set, most matches span several slices and
-    # many slices hold fewer rows than the window, so halos chain across slices.
+@pytest.mark.parametrize("block_rows", [9, 10, 37])
+def test_windows_cross_block_borders(spark, block_rows):
     d = data_dir("sf0.001")
-    with forced_slicing(spark, 500):
-        assert_same(timelines.rolling_crowd_pressure(spark, d), duck(d),
-                    timelines.ROLLING_CROWD_PRESSURE_SQL)
+    rolling = timelines.rolling_pressure_frame(readings.dedup_frame(bronze.readings(spark, d)), block_rows=block_rows)
+    assert_same(rolling, duck(d), timelines.ROLLING_CROWD_PRESSURE_SQL)
+    transitions = timelines.transitions_frame(gold.gold_frame(spark, d), block_rows=block_rows)
+    assert_same(transitions, duck(d), timelines.RISK_LEVEL_TRANSITIONS_SQL)
