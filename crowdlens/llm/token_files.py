@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,7 +33,7 @@ from crowdlens.session import storage_root
 
 SHARD_TOKENS = 1 << 22
 END_ID = 2
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS, REMEMBERED_PIECES = 800_000, 500_000
 _NO_ID = np.iinfo(np.int64).min  # stands for a null doc_id
 _SHARDS = "part int, number int, file string, tokens bigint, documents bigint"
 
@@ -40,11 +41,15 @@ _SHARDS = "part int, number int, file string, tokens bigint, documents bigint"
 class WordCachingEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
 
-    The tokenizer never joins what stands before a single space with what
-    follows it, so texts are cut there. Texts with adjacent white space, where
-    that does not hold, are encoded whole.
+    The tokenizer first cuts a text by the pattern below and never joins what
+    that separates, so the pieces can be encoded alone. It also always cuts at
+    a single space. A text is therefore split at its spaces, only new words are
+    cut further, and only new pieces are encoded; texts with adjacent white
+    space are cut by the pattern as a whole.
     """
 
+    CUT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel
         from tokenizers import Tokenizer
@@ -53,9 +58,17 @@ class WordCachingEncoder:
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.bits = (self.tokenizer.get_vocab_size() - 1).bit_length()
         self.after_space: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        """Tokens of texts that the pattern has yet to cut."""
+        if len(self.pieces) > REMEMBERED_PIECES:
+            self.pieces.clear()
+        cut = [self.CUT.findall(t) for t in texts]
+        new = list({p for pieces in cut for p in pieces}.difference(self.pieces))
+        for piece, encoded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+            self.pieces[piece] = np.array(encoded.ids, "<u4").tobytes()
+        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in cut]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The tokens of each text as little-endian 32-bit integers."""
@@ -156,8 +169,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     [pa.array(ids, mask=ids == _NO_ID), pa.array(start + ends - lengths), pa.array(lengths),
                      pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return (placed.repartition("file").mapInArrow(
-        read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"))
+    # A task per shard: the few short rows that name them must not end up together.
+    return placed.repartition(max(1, shards.count())).mapInArrow(
+        read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:

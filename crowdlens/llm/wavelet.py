@@ -22,6 +22,7 @@ class WaveletMatrix:
     def build(cls, tokens: np.ndarray, bits: int) -> "WaveletMatrix":
         n, size = len(tokens), -(-max(len(tokens), 1) // BLOCK) * BLOCK // 8
         planes, zeros = np.zeros((bits, size), np.uint8), np.zeros(bits, np.int64)
+        tokens = tokens.astype(np.uint16 if bits <= 16 else np.uint32)
         for level in range(bits):
             one = ((tokens >> (bits - 1 - level)) & 1).astype(bool)
             packed = np.packbits(one, bitorder="little")
@@ -100,11 +101,12 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """The whole sequence."""
-        values = np.zeros(self.length, np.uint32)
+        kind = np.uint16 if len(self.zeros) <= 16 else np.uint32
+        values = np.zeros(self.length, kind)
         for level in range(len(self.zeros) - 1, -1, -1):
             one = np.unpackbits(self.planes[level], bitorder="little", count=self.length).astype(bool)
             zeros, placed = int(self.zeros[level]), np.empty_like(values)
             placed[~one] = values[:zeros]
-            placed[one] = values[zeros:] | np.uint32(1 << (len(self.zeros) - 1 - level))
+            placed[one] = values[zeros:] | kind(1 << (len(self.zeros) - 1 - level))
             values = placed
         return values
