@@ -15,9 +15,10 @@ from crowdlens.ml.model import MODEL_NAME, model_versions, train_frame
 from crowdlens.plans.gold import score_frame
 from crowdlens.plans.silver import SILVER_CONTEXT_SQL
 from crowdlens.sources import bronze
-from crowdlens.sources.landing import land_dimension_tables, land_files, landed
-from crowdlens.sources.tables import create_layers, overwrite_table
+from crowdlens.sources.landing import forget_landed, land_dimension_tables, land_files, landed
+from crowdlens.sources.tables import create_layers, drop_tables, overwrite_table, query_tables
 from crowdlens.streaming import medallion as med
+from crowdlens.streaming.tables import Generations
 from crowdlens.workspace import Workspace
 
 STEPS = ("land_dimension_tables", "land_crowd_readings", "stream_silver_context",
@@ -67,6 +68,28 @@ def run_medallion_flow(spark: SparkSession, bronze_dir: str, workspace: Workspac
     return spark.createDataFrame(written, "step string, step_order int, rows_written bigint")
 
 
+LAYER_TABLES = (("bronze", bronze.STADIUMS), ("bronze", bronze.MATCHES), ("bronze", bronze.RIVALRIES),
+                ("bronze", bronze.READINGS), ("silver", "silver_match_context"), ("gold", "gold_match_risk"),
+                ("gold", "live_match_predictions"))
+
+
+def layer_table_inventory(ws: Workspace) -> DataFrame:
+    """What each layer table holds, read by name in SQL, streamed tables included."""
+    rows = [(layer, table, query_tables(ws, f"SELECT * FROM {layer}.{table}")) for layer, table in LAYER_TABLES]
+    return ws.spark.createDataFrame([(layer, table, df.count(), len(df.columns)) for layer, table, df in rows],
+                                    "layer string, table_name string, row_count bigint, column_count int")
+
+
+def reset_layer_tables(ws: Workspace) -> None:
+    """Start clean: empty the landed and streamed tables and forget every
+    stream position. Saved models and delivered files stay."""
+    drop_tables(ws, [f"bronze.{name}" for name in (*bronze.DIMENSIONS, bronze.READINGS)])
+    forget_landed(ws, bronze.READINGS)
+    for layer in ("silver", "gold"):
+        for name in ws.list_names(ws.stream_path(layer, "")):
+            Generations(ws, layer, name).reset()
+
+
 # Check SQL: rows written by each step of a first run in an empty workspace.
 RUN_MEDALLION_FLOW_SQL = f"""
 WITH silver AS ({SILVER_CONTEXT_SQL}),

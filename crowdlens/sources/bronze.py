@@ -18,6 +18,8 @@ MATCHES = "bronze_matches"
 RIVALRIES = "bronze_rivalries"
 READINGS = "bronze_crowd_stream"
 TICKET_UPDATES = "bronze_ticket_updates"
+STADIUM_CLOCKS = "bronze_stadium_clocks"
+GATE_COUNTS = "bronze_gate_counts"
 
 _TYPES = {"int": IntegerType(), "bigint": LongType(), "double": DoubleType(),
           "string": StringType(), "timestamp": TimestampType()}
@@ -40,6 +42,10 @@ SCHEMAS: dict[str, StructType] = {
     TICKET_UPDATES: _struct(("update_id", "bigint"), ("match_id", "bigint"),
                             ("update_time", "timestamp"), ("opening_pct", "double"),
                             ("increment_pct", "double"), ("channel", "string")),
+    STADIUM_CLOCKS: _struct(("stadium_id", "bigint"), ("utc_offset_min", "int")),
+    GATE_COUNTS: _struct(("count_id", "bigint"), ("match_id", "bigint"), ("stadium_id", "bigint"),
+                         ("gate", "int"), ("stand", "string"), ("count_time", "timestamp"),
+                         ("entered", "int"), ("exited", "int")),
 }
 
 DIMENSIONS = (STADIUMS, MATCHES, RIVALRIES)

@@ -53,6 +53,7 @@ def land_files(ws: Workspace, name: str, folder: str) -> int:
     spark, schema = ws.spark, bronze.SCHEMAS[name]
     check_schema(spark.read.parquet(folder), schema)
     create_table(ws, "bronze", name, schema)
+    position = ws.read_text(f"{ws.checkpoint_path(f'landing.{name}')}/_POSITION") or "1"
     source = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
     def append(batch: DataFrame, batch_id: int) -> None:
@@ -66,11 +67,16 @@ def land_files(ws: Workspace, name: str, folder: str) -> int:
     delivered = (reader.parquet(folder) if ws.is_folder(folder)
                  else reader.option("pathGlobFilter", file).parquet(parent))
     query = (delivered.writeStream.foreachBatch(append).trigger(availableNow=True)
-             .option("checkpointLocation", ws.checkpoint_path(f"landing.{name}/{source}")).start())
+             .option("checkpointLocation", ws.checkpoint_path(f"landing.{name}/{position}/{source}")).start())
     query.awaitTermination()
     return sum(int(p["numInputRows"]) for p in query.recentProgress)
 
 
+def forget_landed(ws: Workspace, name: str) -> None:
+    """Have the next run land every delivered file of a table again."""
+    ws.touch(f"{ws.checkpoint_path(f'landing.{name}')}/_POSITION", uuid.uuid4().hex)
+
+
 def append_bronze(ws: Workspace, name: str, batch: DataFrame) -> int:
     """Append one batch to an append-only bronze table; returns its rows. The
     batch must already have the declared column names and types."""

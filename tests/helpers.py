@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 
 BRONZE_TABLES = ("bronze_stadiums", "bronze_matches", "bronze_rivalries",
-                 "bronze_crowd_stream", "bronze_ticket_updates")
+                 "bronze_crowd_stream", "bronze_ticket_updates", "bronze_stadium_clocks", "bronze_gate_counts")
 
 
 def data_dir(name: str) -> str:
