@@ -26,7 +26,8 @@ def components(edges: DataFrame) -> DataFrame:
     storage_root(edges.sparkSession)
     ends = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where(
         "a IS NOT NULL AND b IS NOT NULL")
-    now, seen = ends.distinct().checkpoint(), None
+    first = ends.distinct().checkpoint()
+    now, seen = first, None
     while True:
         links = now.where("u <> v")
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -41,5 +42,5 @@ def components(edges: DataFrame) -> DataFrame:
             break
         seen = stamp
     found = now.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    nodes = ends.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    nodes = first.select(F.explode(F.array("u", "v")).alias("node")).distinct()
     return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))

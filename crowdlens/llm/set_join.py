@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crowdlens.llm import words
@@ -35,8 +35,11 @@ MIN_PERCENT = 85
 # A shingle counts as frequent from this share of all shingles on, so there are
 # at most 2**20 frequent ones whatever the size of the corpus.
 FREQUENT_SHARE = 2.0 ** -20
-COUNT_CHUNK = 1 << 21
+COUNT_CHUNK = 1 << 22
+# Bits of a sketch, for sets below and from LONG_SET shingles.
+SKETCH_BITS, LONG_SKETCH_BITS, LONG_SET = 1 << 10, 1 << 14, 2000
 FILTER_BLOCKS = 1 << 16
+LIST_BLOCKS = 1 << 18
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -64,20 +67,20 @@ def _doc_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 def _frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Frequent shingles in sorted order, and in how many documents each is.
 
-    Tasks count chunk by chunk and pass on what repeats inside a chunk. The
-    counts only set the order in which shingles are joined: any order gives
-    the same pairs, a good one gives few candidates.
+    Tasks count chunk by chunk and pass on what reaches the share of a frequent
+    shingle in a chunk, as every frequent one does somewhere. The counts only
+    set the order in which shingles are joined: any order gives the same pairs,
+    a good one gives few candidates.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = [], 0
 
         def flush() -> pa.RecordBatch:
             found, times = np.unique(np.concatenate(held), return_counts=True)
-            many = times > 1
+            many = times >= max(2, total * FREQUENT_SHARE)
             return pa.RecordBatch.from_arrays(
                 [pa.array(np.append(found[many].view(np.int64), 0)), pa.array(np.append(times[many], 0)),
-                 pa.array(np.append(np.zeros(many.sum(), np.int64), len(np.concatenate(held))))],
-                ["shingle", "times", "total"])
+                 pa.array(np.append(np.zeros(many.sum(), np.int64), total))], ["shingle", "times", "total"])
 
         for batch in words.small_batches(batches, "text"):
             held.append(_doc_shingles(batch["text"], size)[0])
@@ -98,7 +101,12 @@ def _frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: set size, a digest of the set, and its prefix."""
+    """Per document: set size, a digest of the set, its prefix and its sketch.
+
+    The sketch has a bit for every value of a short hash, set where an odd
+    number of shingles has that value. Two sketches can't differ in more bits
+    than the sets differ in shingles.
+    """
     known, times = _frequent_shingles(docs, size)
     shared = docs.sparkSession.sparkContext.broadcast((known, times))
 
@@ -112,22 +120,26 @@ def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
             if len(known):
                 at = np.minimum(np.searchsorted(known, found), len(known) - 1)
                 freq = np.where(known[at] == found, times[at], 0)
-            digests, prefixes = [], []
+            digests, prefixes, sketches = [], [], []
             for a, b in zip(first, first[1:]):
                 own, n = found[a:b], b - a
                 keep = n - -(-n * percent // 100) + 1 if n else 0
                 digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if n else None)
                 prefixes.append(own[np.argsort(freq[a:b], kind="stable")[:keep]].view(np.int64))
+                bits = SKETCH_BITS if n < LONG_SET else LONG_SKETCH_BITS
+                odd = np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+                sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(np.diff(first), pa.int32()), pa.array(digests, pa.binary()),
-                 pa.array(prefixes, pa.list_(pa.int64()))], ["doc_id", "size", "digest", "prefix"])
+                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
+                ["doc_id", "size", "digest", "prefix", "sketch"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        run, "doc_id bigint, size int, digest binary, prefix array<bigint>").checkpoint()
+        run, "doc_id bigint, size int, digest binary, prefix array<bigint>, sketch array<bigint>").checkpoint()
 
 
 def _sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """The full sets of the documents that take part in any comparison."""
+    """The full sets of the documents in ``nodes``."""
     key = F.xxhash64("node")
     bits = blocked_filter(nodes, key, FILTER_BLOCKS)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), "text").where(
@@ -139,7 +151,7 @@ def _sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(found.view(np.int64)))
             yield pa.RecordBatch.from_arrays([batch["node"], lists], ["node", "shingles"])
 
-    return texts.mapInArrow(run, "node bigint, shingles array<bigint>").dropDuplicates(["node"])
+    return texts.mapInArrow(run, "node bigint, shingles array<bigint>")
 
 
 def _may_link(percent: int, a: str, b: str) -> Column:
@@ -150,8 +162,23 @@ def _may_link(percent: int, a: str, b: str) -> Column:
             & (rest * (100 + percent) >= (size_a + size_b) * percent))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough.
+
+    Sketches tell most of the others, so few sets have to be sent around.
+    """
+    def end(side: str) -> DataFrame:
+        return nodes.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"),
+                            F.col("sketch").alias(f"sketch_{side}"))
+
+    differ = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                         F.lit(0), lambda total, n: total + n)
+    differ = F.when(F.size("sketch_a") == F.size("sketch_b"), differ).otherwise(0)
+    both = F.col("size_a") + F.col("size_b")
+    pairs = (pairs.join(end("a"), "a").join(end("b"), "b")
+             .where((both - differ) * (100 + percent) >= 2 * both * percent).select("a", "b").checkpoint())
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint()
+    sets = _sets(docs, ends, size).checkpoint()
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
     common = F.size(F.array_intersect("set_a", "set_b"))
@@ -167,19 +194,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     linked when their sets overlap in at least ``percent`` percent of their
     union, and ``component_id`` is the smallest doc_id that links lead to.
     Null and empty texts have no shingles and are linked with nothing. A row
-    without identifier gets the component of its copies, or null.
+    without identifier gets the component of its copies, or null. If a doc_id
+    stands for several texts, it is linked when any of them is.
     """
     spark = docs.sparkSession
     storage_root(spark)
+    words.bound_batches(spark)
     profiles = _profiles(docs, shingle_words, percent)
     named = profiles.where("size > 0 AND doc_id IS NOT NULL")
-    nodes = named.groupBy("digest").agg(F.min(F.struct("doc_id", "size", "prefix")).alias("n")).select(
-        "digest", F.col("n.doc_id").alias("node"), F.col("n.size").alias("size"), F.col("n.prefix").alias("prefix"))
-    nodes = nodes.select("*", F.min("node").over(_same_group()).alias("group")).checkpoint()
+    nodes = named.groupBy("digest").agg(F.min(F.struct("doc_id", "size", "prefix", "sketch")).alias("n")).select(
+        "digest", F.col("n.doc_id").alias("node"), "n.size", "n.prefix", "n.sketch")
+    nodes = nodes.select("*", F.min("node").over(Window.partitionBy("size", "prefix")).alias("group")).checkpoint()
     members = nodes.select("group", "node")
 
-    # Lists of the groups that share a shingle; those of one node are done.
+    # Lists of the groups that share a shingle. Most shingles are in one group
+    # alone, which a Bloom filter tells before anything but a count is shuffled.
     postings = nodes.where("group = node").select("group", "size", F.posexplode("prefix").alias("pos", "shingle"))
+    shared = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle").checkpoint()
+    key = F.xxhash64("shingle")
+    postings = postings.where(might_contain(blocked_filter(shared, key, LIST_BLOCKS), key, LIST_BLOCKS))
     lists = (postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("pos", "size", "group")).alias("c"))
              .where("n > 1").select("shingle", "c"))
     postings = postings.join(lists, "shingle").select("shingle", "c", F.struct("pos", "size", "group").alias("p")).checkpoint()
@@ -188,9 +221,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     pairs = (central.join(members, "group").select(F.col("node").alias("a"), "b")
              .unionByName(members.where("node <> group").select(F.col("node").alias("a"), F.col("group").alias("b"))))
     several = members.where("node <> group").select("group").distinct()
-    compared = postings.select(F.col("p.group").alias("group")).unionByName(several).distinct().join(members, "group")
-    sets = _sets(docs, compared.select("node"), shingle_words).checkpoint()
-    links = _verified(pairs, sets, percent).checkpoint()
+    links = _verified(docs, nodes, pairs, shingle_words, percent).checkpoint()
 
     # Pairs of a list that the first step has left in different components.
     labels = components(links)
@@ -208,7 +239,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     open_pairs = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label"))
                          & _may_link(percent, "x.p", "y.p"))
                   .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct())
-    found = components(links.unionByName(_verified(open_pairs, sets, percent)))
+    found = components(links.unionByName(_verified(docs, nodes, open_pairs, shingle_words, percent)))
 
     placed = nodes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     return (salted_join(profiles.select("doc_id", "size", "digest"), placed, ["digest"], "doc_id")
@@ -216,12 +247,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
                     F.coalesce("component", "doc_id").alias("component_id")))
 
 
-def _same_group():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("size", "prefix")
-
-
 def keep_one_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of every group of near-duplicates, the one
     with the smallest doc_id; all columns are kept."""
