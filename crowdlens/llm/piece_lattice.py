@@ -30,7 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdlens.llm.words import bound_batches
+from crowdlens.llm.words import bound_batches, small_batches
 from crowdlens.session import storage_root
 
 FREQUENT_SHARE = 2.0 ** -20
@@ -119,7 +119,7 @@ def encode(docs: DataFrame, pieces: DataFrame, byte_zero: int) -> DataFrame:
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, word = shared.value, re.compile(WORD)
-        for batch in batches:
+        for batch in small_batches(batches, "text", 1 << 20):
             ids = []
             for text, words, codes in zip(*(batch[c].to_pylist() for c in ("text", "words", "codes"))):
                 own = {w: np.array(c, "<i4").tobytes() for w, c in zip(words or (), codes or ())}
@@ -140,7 +140,7 @@ def decode(encoded: DataFrame, pieces: DataFrame, byte_zero: int) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(pa.array(table, pa.large_binary()))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
             lists = batch["pieces"]
             parts = shared.value.take(lists.flatten())
             places = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())])
