@@ -53,6 +53,14 @@ def varied_texts():
             for _ in range(rng.randrange(5)):
                 words[rng.randrange(len(words))] = rng.choice(vocabulary)
             texts.append(" ".join(words[rng.randrange(3):]))
+    # Long texts, with sets on both sides of the size that has longer sketches.
+    for length in (2003, 3000):
+        base = [rng.choice(vocabulary) for _ in range(length)]
+        for changes in (0, 5, 30, 60, 200):
+            words = list(base)
+            for _ in range(changes):
+                words[rng.randrange(length)] = rng.choice(vocabulary)
+            texts.append(" ".join(words[rng.randrange(9):]))
     return texts + texts[5:40]
 
 
