@@ -3,13 +3,15 @@
 The filter keeps n-gram counts without keeping the n-grams: a count is rounded
 down to a power of two, and the n-gram is entered once for every power up to
 it. Probing level after level until one is missing gives the count back, never
-too low. The filter has a bounded size and is broadcast; counting the corpus
-that it is built from is a shuffle that grows with the corpus.
-
-Frequent words are those that make up at least 2**-20 of all tokens, so there
-can be no more than 2**20 of them. Pairs of them that are as frequent are the
-model's bigrams; every other pair backs off to the word alone. Exact counts of
-all remaining words, which the unigram score needs, are joined, not broadcast.
+too low. The filter grows with the corpus, so it is built in pieces that each
+hold the n-grams of one range of fingerprints. Scoring gets them in parts of
+bounded size and holds one part at a time.
+
+All pairs of words are entered. A word's probability is mixed from how often it
+follows the word before it and how often it occurs at all, so the probabilities
+after any word add up to one without weights of its own. Words that make up at
+least 2**-20 of all tokens, at most 2**20 of them, have exact counts in memory;
+those of the other words, which the unigram score needs, are joined.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +31,11 @@ FREQUENT_SHARE = 2.0 ** -20
 MAX_ENTRIES = 1 << 23   # entries of the filter, all levels together
 MAX_BLOCKS = 1 << 21    # 64-bit blocks, 16 MB
 COUNT_CHUNK = 1 << 21
+SCORE_CHUNK = 1 << 21   # tokens that are looked up together
+PIECE_TOKENS = 1 << 21  # n-grams of the text behind one piece of the filter
+PART_BYTES = 32 << 20   # of the filter that a worker holds at a time
 ADDED = 0.1             # added to every count
-DISCOUNT = 0.1          # share of a context's mass that seen pairs leave to others
+DISCOUNT = 0.1          # weight of a word's own frequency after a known word
 _END = np.uint64(0x5851F42D4C957F2D)
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 _LEVELS = words.mix(np.arange(1, 65, dtype=np.uint64))
@@ -63,28 +69,25 @@ def _positions(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nd
     return at, table[at] == values
 
 
-def _count(docs: DataFrame, select: Callable[[np.ndarray], list[np.ndarray]], names: list[str]) -> DataFrame:
-    """How often each combination of values that ``select`` takes from the tokens occurs."""
+def _count(docs: DataFrame, select: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Rows (key, n): how often each n-gram that ``select`` takes from the
+    tokens occurs in a chunk of the texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[list[np.ndarray]] = []
+        held: list[np.ndarray] = []
 
         def flush() -> pa.RecordBatch:
-            columns = [np.concatenate(c) for c in zip(*held)]
-            key = columns[0] if len(columns) == 1 else _pairs(*columns)
-            _, at, times = np.unique(key, return_index=True, return_counts=True)
-            return pa.RecordBatch.from_arrays([*[pa.array(c[at].view(np.int64)) for c in columns], pa.array(times)],
-                                              [*names, "n"])
+            key, times = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(times)], ["key", "n"])
 
         for batch in words.small_batches(batches, "text"):
             held.append(select(_tokens(batch["text"])[0]))
-            if sum(len(x[0]) for x in held) >= COUNT_CHUNK:
+            if sum(map(len, held)) >= COUNT_CHUNK:
                 yield flush()
                 held = []
         if held:
             yield flush()
 
-    schema = ", ".join(f"{c} bigint" for c in [*names, "n"])
-    return docs.select("text").mapInArrow(run, schema).groupBy(*names).agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(run, "key bigint, n bigint")
 
 
 def _blocks(key: np.ndarray, level: int, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,51 +140,95 @@ def filter_counts(bits: np.ndarray, key: np.ndarray) -> np.ndarray:
     return np.where(level > 0, np.maximum(1.0, 0.7 * 2.0 ** level), 0.0)
 
 
-def _model(train: DataFrame, counts: DataFrame) -> dict:
-    """What the workers need: totals, frequent words, filter, and back-off weights."""
+def _piece(key: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """A filter over n-grams, sized by its entries; counts of equal keys are added."""
+    key, at = np.unique(key, return_inverse=True)
+    levels = np.frexp(np.bincount(at, weights=n))[1]
+    bits = np.zeros(max(64, int(levels.sum()) // 3), np.uint64)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        np.bitwise_or.at(bits, *_blocks(key[levels >= level], level, len(bits)))
+    return bits
+
+
+def _build_parts(ngrams: DataFrame, pieces: int) -> list[Broadcast]:
+    """The filter over rows (key, n) in parts, each a dict of pieces by number."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [(b["key"].to_numpy().view(np.uint64), b["n"].to_numpy()) for b in batches if b.num_rows]
+        if held:
+            key, n = (np.concatenate(x) for x in zip(*held))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([int(key[0] >> np.uint64(32)) % pieces], pa.int32()), pa.array([_piece(key, n).tobytes()])],
+                ["piece", "bits"])
+
+    number = F.pmod(F.shiftrightunsigned("key", 32), F.lit(pieces)).cast("int")
+    built = ngrams.repartitionById(pieces, number).mapInArrow(run, "piece int, bits binary").checkpoint()
+    context = ngrams.sparkSession.sparkContext
+    parts, held, size = [], {}, 0
+    for row in built.coalesce(-(-pieces // 8)).toLocalIterator():
+        held[row.piece] = np.frombuffer(row.bits, np.uint64)
+        size += len(row.bits)
+        if size >= PART_BYTES:
+            parts.append(context.broadcast(held))
+            held, size = {}, 0
+    return [*parts, context.broadcast(held)] if held else parts
+
+
+def _read(part: Broadcast) -> dict[int, np.ndarray]:
+    """The pieces of a part. ``value`` would keep every part in memory, so it is
+    taken only where Spark has no file to read again, as with encryption."""
+    path = getattr(part, "_path", None)
+    return part.load_from_path(path) if path else part.value
+
+
+def _look_up(parts: list[Broadcast], pieces: int, key: np.ndarray) -> np.ndarray:
+    """Approximate counts of n-grams, one part of the filter after the other."""
+    piece = ((key >> np.uint64(32)) % np.uint64(pieces)).astype(np.min_scalar_type(pieces))
+    order = np.argsort(piece, kind="stable")
+    ends = np.concatenate([[0], np.cumsum(np.bincount(piece, minlength=pieces))])
+    found = np.zeros(len(key))
+    for part in parts:
+        for number, bits in _read(part).items():
+            own = order[ends[number]:ends[number + 1]]
+            found[own] = filter_counts(bits, key[own])
+    return found
+
+
+def _model(counts: DataFrame) -> dict:
+    """Totals, frequent words with their counts, and the filter of words."""
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     top = counts.where(F.col("n") >= total * FREQUENT_SHARE).toArrow()
-    frequent = top["word"].to_numpy().view(np.uint64)
+    frequent = top["key"].to_numpy().view(np.uint64)
     order = np.argsort(frequent)
-    frequent, times = frequent[order], top["n"].to_numpy()[order]
-    shared = train.sparkSession.sparkContext.broadcast(frequent)
-
-    def both_frequent(tokens: np.ndarray) -> list[np.ndarray]:
-        known = _positions(shared.value, tokens)[1]
-        before = _contexts(tokens)
-        keep = known & np.concatenate([[True], known[:-1]])
-        return [before[keep], tokens[keep]]
-
-    pairs = _count(train, both_frequent, ["before", "word"]).where(F.col("n") >= total * FREQUENT_SHARE).checkpoint()
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            key = _pairs(b["before"].to_numpy().view(np.uint64), b["word"].to_numpy().view(np.uint64))
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), b["n"]], ["key", "n"])
-
-    entries = counts.select(F.col("word").alias("key"), "n").unionByName(pairs.mapInArrow(keys, "key bigint, n bigint"))
-    # Mass that a context's own pairs leave to all other words.
-    seen = (pairs.join(counts.select("word", F.col("n").alias("alone")), "word").groupBy("before")
-            .agg(F.sum("n").alias("n"), F.sum("alone").alias("alone")).toArrow())
-    weight = np.ones(len(frequent))
-    at, there = _positions(frequent, seen["before"].to_numpy().view(np.uint64))
-    own = np.minimum(seen["n"].to_numpy()[there] / times[at[there]], 1) if len(frequent) else np.zeros(0)
-    rest = np.maximum(1 - seen["alone"].to_numpy()[there] / max(total, 1), 1e-6)
-    weight[at[there]] = np.minimum((1 - (1 - DISCOUNT) * own) / rest, 1.0)
-    return {"total": total, "distinct": distinct, "frequent": frequent, "times": times, "backoff": weight,
-            "bits": _build_filter(entries)}
-
-
-def _score_tokens(m: dict, tokens: np.ndarray) -> np.ndarray:
-    """log10 probability of each token after the one before it."""
-    alone = (filter_counts(m["bits"], tokens) + ADDED) / (m["total"] + ADDED * (m["distinct"] + 1))
-    before = _contexts(tokens)
-    at, known = _positions(m["frequent"], before)
-    pair = np.zeros(len(tokens))
-    pair[known] = filter_counts(m["bits"], _pairs(before[known], tokens[known]))
-    context = np.maximum(m["times"][at], 1) if len(m["times"]) else np.ones(len(tokens))
-    backoff = np.where(known, m["backoff"][at], 1.0) if len(m["times"]) else 1.0
-    return np.log10(np.where(pair > 0, np.minimum((1 - DISCOUNT) * pair / context, 1.0), backoff * alone))
+    return {"total": total, "distinct": distinct, "frequent": frequent[order], "times": top["n"].to_numpy()[order],
+            "bits": _build_filter(counts)}
+
+
+def _mixed(count: np.ndarray, pair: np.ndarray, alone: np.ndarray) -> np.ndarray:
+    """log10 probability of each token after the one before it.
+
+    The last token ends a text, as does the one before the first.
+    """
+    before = np.roll(count, 1)
+    follows = np.minimum(pair / np.maximum(before, 1), 1)
+    return np.log10(np.where(before > 0, (1 - DISCOUNT) * follows + DISCOUNT * alone, alone))
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Identifiers, tokens and where texts begin, for many texts at a time."""
+    held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
+
+    def joined() -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        ids, tokens, lengths = zip(*held)
+        return pa.concat_arrays(ids), np.concatenate(tokens), np.concatenate([[0], np.cumsum(np.concatenate(lengths))])
+
+    for batch in words.small_batches(batches, "text", 4 << 20):
+        tokens, first = _tokens(batch["text"])
+        held.append((batch["doc_id"], tokens, np.diff(first)))
+        if sum(len(x[1]) for x in held) >= SCORE_CHUNK:
+            yield joined()
+            held = []
+    if held:
+        yield joined()
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -197,29 +244,36 @@ def score_texts(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     storage_root(spark)
     words.bound_batches(spark)
-    counts = _count(docs.where(~held_out(F.col("doc_id"))), lambda tokens: [tokens], ["word"]).checkpoint()
-    model = _model(docs.where(~held_out(F.col("doc_id"))), counts)
-    shared = spark.sparkContext.broadcast(model)
+    train = docs.where(~held_out(F.col("doc_id")))
+    counts = _count(train, lambda tokens: tokens).groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
+    model = _model(counts)
     total, whole = model["total"], model["total"] + ADDED * (model["distinct"] + 1)
+    pieces = -(-total // PIECE_TOKENS) or 1
+    parts = _build_parts(_count(train, lambda tokens: _pairs(_contexts(tokens), tokens)), pieces)
+    shared = spark.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        for batch in words.small_batches(batches, "text", 4 << 20):
-            tokens, first = _tokens(batch["text"])
+        for doc_id, tokens, first in _chunks(batches):
             at, known = _positions(m["frequent"], tokens)
-            exact = np.zeros(len(tokens))
-            exact[known] = np.log10((m["times"][at[known]] + ADDED) / whole)
+            count = filter_counts(m["bits"], tokens)
+            count[known] = m["times"][at[known]]
+            alone = (count + ADDED) / whole
+            score = _mixed(count, _look_up(parts, pieces, _pairs(_contexts(tokens), tokens)), alone)
+            exact = np.where(known, np.log10(alone), 0.0)
             begins, rare = first[:-1], np.concatenate([[0], np.cumsum(~known)])[first]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.diff(first)), pa.array(np.add.reduceat(known.astype(np.int64), begins)),
-                 pa.array(np.add.reduceat(exact, begins)), pa.array(np.add.reduceat(_score_tokens(m, tokens), begins)),
+                [doc_id, pa.array(np.diff(first)), pa.array(np.add.reduceat(known.astype(np.int64), begins)),
+                 pa.array(np.add.reduceat(exact, begins)), pa.array(np.add.reduceat(score, begins)),
                  pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(tokens[~known].view(np.int64)))],
                 ["doc_id", "n_tokens", "known", "exact", "score", "rare"])
 
     scored = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         run, "doc_id bigint, n_tokens bigint, known bigint, exact double, score double, rare array<bigint>").checkpoint()
+    for part in parts:
+        part.destroy()
     scored = scored.withColumn("row", F.monotonically_increasing_id())
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
+    rare = scored.select("row", F.explode("rare").alias("key")).join(counts, "key", "left")
     rare = rare.groupBy("row").agg(F.count("n").alias("more"), F.sum(
         F.log10((F.coalesce("n", F.lit(0)) + ADDED) / F.lit(float(whole)))).alias("rest"))
     return (scored.drop("rare").join(rare, "row", "left")

@@ -82,6 +82,17 @@ def test_filter_never_counts_too_low():
     assert (count_filter.filter_counts(bits, keys + np.uint64(1)) == 0).mean() > 0.6
 
 
+def test_pairs_of_rare_words_count_in_a_large_corpus(spark):
+    """Words seen once among two million tokens still have their pairs."""
+    learned, unseen = [i for i in range(40) if crc(i, 10)], [i for i in range(40, 90) if not crc(i, 10)]
+    rows = [(i, "a " * 80_000) for i in learned[1:]] + [(learned[0], "heron cobalt lantern")]
+    rows += [(unseen[0], "heron cobalt lantern"), (unseen[1], "lantern cobalt heron")]
+    got = {r.doc_id: r for r in count_filter.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got[learned[0]].train_tokens > 1 << 21
+    assert got[unseen[0]].base_score == pytest.approx(got[unseen[1]].base_score)
+    assert got[unseen[0]].score > got[unseen[1]].score + 6
+
+
 @pytest.mark.parametrize("n", [0, 1, 511, 512, 2500])
 def test_wavelet_matrix_answers_like_the_sequence(n):
     tokens = np.random.default_rng(n).integers(0, 37, n).astype(np.uint32)
