@@ -4,14 +4,17 @@ The filter keeps n-gram counts without keeping the n-grams: a count is rounded
 down to a power of two, and the n-gram is entered once for every power up to
 it. Probing level after level until one is missing gives the count back, never
 too low. The filter grows with the corpus, so it is built in pieces that each
-hold the n-grams of one range of fingerprints. Scoring gets them in parts of
-bounded size and holds one part at a time.
-
-All pairs of words are entered. A word's probability is mixed from how often it
-follows the word before it and how often it occurs at all, so the probabilities
-after any word add up to one without weights of its own. Words that make up at
-least 2**-20 of all tokens, at most 2**20 of them, have exact counts in memory;
-those of the other words, which the unigram score needs, are joined.
+hold an equal share of the fingerprints. Scoring gets them in parts of bounded
+size and holds one part at a time.
+
+All pairs of words are entered, and all words but the frequent ones. Frequent
+words make up at least 2**-20 of all tokens each, so there are at most 2**20,
+and their exact counts are in memory. Those of the other words, which the
+unigram score needs, are joined.
+
+A word's probability is mixed from how often it follows the word before it and
+how often it occurs at all, so the probabilities after any word add up to one
+without weights of its own.
 """
 
 from __future__ import annotations
@@ -28,8 +31,6 @@ from crowdlens.llm import words
 from crowdlens.session import storage_root
 
 FREQUENT_SHARE = 2.0 ** -20
-MAX_ENTRIES = 1 << 23   # entries of the filter, all levels together
-MAX_BLOCKS = 1 << 21    # 64-bit blocks, 16 MB
 COUNT_CHUNK = 1 << 21
 SCORE_CHUNK = 1 << 21   # tokens that are looked up together
 PIECE_TOKENS = 1 << 21  # n-grams of the text behind one piece of the filter
@@ -99,34 +100,6 @@ def _blocks(key: np.ndarray, level: int, size: int) -> tuple[np.ndarray, np.ndar
     return ((h >> np.uint64(24)) % np.uint64(size)).astype(np.int64), mask
 
 
-def _build_filter(entries: DataFrame) -> np.ndarray:
-    """The filter over rows (key, n), n-grams of the lowest counts left out
-    where more than ``MAX_ENTRIES`` entries would be needed."""
-    levels = F.floor(F.log2(F.col("n").cast("double"))).cast("int") + 1
-    entries = entries.select("key", levels.alias("levels"))
-    spread = {r[0]: r[1] for r in entries.groupBy("levels").agg(F.count(F.lit(1))).collect()}
-    total, least = 0, max(spread, default=1)
-    for level in sorted(spread, reverse=True):
-        total += level * spread[level]
-        if total > MAX_ENTRIES:
-            break
-        least = level
-    size = min(MAX_BLOCKS, 1 << max(10, int(min(total, MAX_ENTRIES) // 4).bit_length()))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            key, level = batch["key"].to_numpy().view(np.uint64), batch["levels"].to_numpy()
-            for i in range(1, int(level.max(initial=0)) + 1):
-                block, mask = _blocks(key[level >= i], i, size)
-                yield pa.RecordBatch.from_arrays([pa.array(block), pa.array(mask.view(np.int64))], ["block", "mask"])
-
-    rows = (entries.where(F.col("levels") >= least).mapInArrow(run, "block bigint, mask bigint")
-            .groupBy("block").agg(F.bit_or("mask").alias("mask")).toArrow())
-    bits = np.zeros(size, np.uint64)
-    bits[rows["block"].to_numpy()] = rows["mask"].to_numpy().view(np.uint64)
-    return bits
-
-
 def filter_counts(bits: np.ndarray, key: np.ndarray) -> np.ndarray:
     """Approximate counts of n-grams: the middle of the highest level they pass."""
     level, active = np.zeros(len(key), np.int64), np.arange(len(key))
@@ -194,13 +167,12 @@ def _look_up(parts: list[Broadcast], pieces: int, key: np.ndarray) -> np.ndarray
 
 
 def _model(counts: DataFrame) -> dict:
-    """Totals, frequent words with their counts, and the filter of words."""
+    """Totals, and the frequent words with their counts."""
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     top = counts.where(F.col("n") >= total * FREQUENT_SHARE).toArrow()
     frequent = top["key"].to_numpy().view(np.uint64)
     order = np.argsort(frequent)
-    return {"total": total, "distinct": distinct, "frequent": frequent[order], "times": top["n"].to_numpy()[order],
-            "bits": _build_filter(counts)}
+    return {"total": total, "distinct": distinct, "frequent": frequent[order], "times": top["n"].to_numpy()[order]}
 
 
 def _mixed(count: np.ndarray, pair: np.ndarray, alone: np.ndarray) -> np.ndarray:
@@ -249,17 +221,19 @@ def score_texts(docs: DataFrame) -> DataFrame:
     model = _model(counts)
     total, whole = model["total"], model["total"] + ADDED * (model["distinct"] + 1)
     pieces = -(-total // PIECE_TOKENS) or 1
-    parts = _build_parts(_count(train, lambda tokens: _pairs(_contexts(tokens), tokens)), pieces)
+    pairs = _count(train, lambda tokens: _pairs(_contexts(tokens), tokens))
+    parts = _build_parts(pairs.unionByName(counts.where(F.col("n") < total * FREQUENT_SHARE)), pieces)
     shared = spark.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         for doc_id, tokens, first in _chunks(batches):
             at, known = _positions(m["frequent"], tokens)
-            count = filter_counts(m["bits"], tokens)
-            count[known] = m["times"][at[known]]
+            found = _look_up(parts, pieces, np.concatenate([_pairs(_contexts(tokens), tokens), tokens[~known]]))
+            count = np.zeros(len(tokens))
+            count[known], count[~known] = m["times"][at[known]], found[len(tokens):]
             alone = (count + ADDED) / whole
-            score = _mixed(count, _look_up(parts, pieces, _pairs(_contexts(tokens), tokens)), alone)
+            score = _mixed(count, found[:len(tokens)], alone)
             exact = np.where(known, np.log10(alone), 0.0)
             begins, rare = first[:-1], np.concatenate([[0], np.cumsum(~known)])[first]
             yield pa.RecordBatch.from_arrays(

@@ -93,6 +93,18 @@ def test_pairs_of_rare_words_count_in_a_large_corpus(spark):
     assert got[unseen[0]].score > got[unseen[1]].score + 6
 
 
+def test_filter_in_many_parts_holds_every_ngram(spark, monkeypatch):
+    monkeypatch.setattr(count_filter, "PART_BYTES", 20_000)
+    keys = np.random.default_rng(3).integers(-1 << 63, (1 << 63) - 1, 30_000)
+    rows = spark.createDataFrame([(int(k), 1 + i % 5) for i, k in enumerate(keys)] * 2, "key bigint, n bigint")
+    parts = count_filter._build_parts(rows, 23)
+    assert len(parts) > 3 and sum(len(p.value) for p in parts) == 23
+    found = count_filter._look_up(parts, 23, keys.view(np.uint64))
+    true = np.maximum(1, 0.7 * 2.0 ** np.frexp(2 * (1 + np.arange(30_000) % 5))[1])
+    assert (found >= true).all() and (found == true).mean() > 0.95
+    assert (count_filter._look_up(parts, 23, keys.view(np.uint64) + np.uint64(1)) == 0).mean() > 0.95
+
+
 @pytest.mark.parametrize("n", [0, 1, 511, 512, 2500])
 def test_wavelet_matrix_answers_like_the_sequence(n):
     tokens = np.random.default_rng(n).integers(0, 37, n).astype(np.uint32)
