@@ -30,8 +30,8 @@ from crowdlens.llm.graph import components
 from crowdlens.operators.lookup import salted_join
 from crowdlens.session import storage_root
 
-SHINGLE_WORDS = 4
-MIN_PERCENT = 85
+SHINGLE_WORDS = 5
+MIN_PERCENT = 80
 # A shingle counts as frequent from this share of all shingles on, so there are
 # at most 2**20 frequent ones whatever the size of the corpus.
 FREQUENT_SHARE = 2.0 ** -20
@@ -255,5 +255,5 @@ def keep_one_each(docs: DataFrame) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-duplicate groups over all documents."""
-    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """Near-duplicate groups over all documents, for sets of 4 words and an overlap of 85 %."""
+    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), 4, 85)

@@ -64,19 +64,25 @@ def varied_texts():
     return texts + texts[5:40]
 
 
-@pytest.mark.parametrize("percent", [85, 60])
-def test_near_duplicates_equal_comparing_all_pairs(spark, percent):
+@pytest.mark.parametrize("size, percent", [(4, 85), (4, 60), (5, 80)])
+def test_near_duplicates_equal_comparing_all_pairs(spark, size, percent):
     texts = varied_texts()
     df = spark.createDataFrame([(i, t, "clash", -1) for i, t in enumerate(texts)],
                                "doc_id bigint, text string, size string, node int").repartition(4)
-    sets = [shingles(t) for t in texts]
+    sets = [shingles(t, size) for t in texts]
     links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i])
              if a and b and 100 * len(a & b) >= percent * len(a | b)]
     want = roots(range(len(texts)), links)
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in set_join.near_duplicates(df, percent=percent).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in set_join.near_duplicates(df, size, percent).collect()}
     assert got == {i: (len(s), want[i]) for i, s in enumerate(sets)}
 
 
+def test_text_with_a_fifth_more_appended_is_dropped(spark):
+    text = " ".join(f"w{i}" for i in range(120))
+    df = spark.createDataFrame([(1, text[:text.index(" w100")]), (2, text), (3, "something else")], "doc_id bigint, text string")
+    assert {r.doc_id for r in set_join.keep_one_each(df).collect()} == {1, 3}
+
+
 def test_near_duplicates_of_nothing(spark):
     empty = spark.createDataFrame([], "doc_id bigint, text string")
     assert set_join.near_duplicates(empty).count() == 0
