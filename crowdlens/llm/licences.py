@@ -41,7 +41,6 @@ NOTICES = (
     ("mit", "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a "
      "copy of this software and associated documentation files"),
 )
-RARE_WORDS = 4     # indexed words of each template
 MIN_AGREEING = 2   # rare words that must agree on a place
 MIN_SHARE = 0.75   # of a template's words that must stand at their positions
 
@@ -72,8 +71,13 @@ def _document_frequency(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     return out
 
 
-def _index(docs: DataFrame, notices: tuple) -> tuple[list, dict[int, list[tuple[int, int]]]]:
-    """Template words with the place of the key phrase, and postings of rare words."""
+def _index(docs: DataFrame, notices: tuple) -> list:
+    """Label, words, place of the key phrase and indexed positions of each template.
+
+    So many positions are indexed that ``MIN_AGREEING`` of them are unchanged in
+    every notice that has ``MIN_SHARE`` of the words. Words that occur in no
+    document can't be among those.
+    """
     templates = []
     for label, key, text in notices:
         tokens, at = text.split(), key.split()
@@ -81,32 +85,30 @@ def _index(docs: DataFrame, notices: tuple) -> tuple[list, dict[int, list[tuple[
         templates.append((label, _hashes(text), slice(place, place + len(at))))
     vocabulary = np.unique(np.concatenate([t[1] for t in templates]))
     documents = dict(zip(vocabulary.tolist(), _document_frequency(docs, vocabulary).tolist()))
-    postings: dict[int, list[tuple[int, int]]] = {}
-    for number, (_, tokens, _) in enumerate(templates):
-        rarest = sorted(range(len(tokens)), key=lambda i: (documents[int(tokens[i])], i))[:RARE_WORDS]
-        for i in rarest:
-            postings.setdefault(int(tokens[i]), []).append((number, i))
-    return templates, postings
+    indexed = []
+    for label, tokens, key in templates:
+        present = [i for i in range(len(tokens)) if documents[int(tokens[i])]]
+        changed = int(len(tokens) * (1 - MIN_SHARE))
+        rarest = sorted(present, key=lambda i: (documents[int(tokens[i])], i))[:changed + MIN_AGREEING]
+        indexed.append((label, tokens, key, rarest))
+    return indexed
 
 
-def _notice_places(found: np.ndarray, first: np.ndarray, templates: list, postings: dict) -> Iterator[tuple]:
+def _notice_places(found: np.ndarray, first: np.ndarray, templates: list) -> Iterator[tuple]:
     """(document, label, share of words) of every notice in a batch."""
-    rare = np.array(sorted(postings), np.uint64)
-    at = np.minimum(np.searchsorted(rare, found), len(rare) - 1)
-    votes: dict[tuple[int, int], int] = {}
-    for i in np.flatnonzero(rare[at] == found).tolist():
-        for number, position in postings[int(found[i])]:
-            place = (i - position, number)
-            votes[place] = votes.get(place, 0) + 1
-    for (start, number), agreeing in votes.items():
-        label, tokens, key = templates[number]
-        if agreeing < MIN_AGREEING or start < 0:
+    hits = {word: np.flatnonzero(found == np.uint64(word)) for word in {int(t[1][i]) for t in templates for i in t[3]}}
+    for label, tokens, key, indexed in templates:
+        starts = np.concatenate([np.zeros(0, np.int64), *[hits[int(tokens[i])] - i for i in indexed]])
+        start, agreeing = np.unique(starts[starts >= 0], return_counts=True)
+        start = start[agreeing >= MIN_AGREEING]
+        if not len(start):
             continue
-        doc = int(np.searchsorted(first, start, "right")) - 1
-        there = found[start:min(start + len(tokens), first[doc + 1])]
-        same = there == tokens[:len(there)]
-        if same.sum() >= MIN_SHARE * len(tokens) and len(there) >= key.stop and same[key].all():
-            yield doc, label, same.sum() / len(tokens)
+        doc = np.searchsorted(first, start, "right") - 1
+        place = start[:, None] + np.arange(len(tokens))
+        same = (place < first[doc + 1][:, None]) & (found[np.minimum(place, len(found) - 1)] == tokens)
+        share = same.sum(axis=1) / len(tokens)
+        good = (share >= MIN_SHARE) & same[:, key].all(axis=1)
+        yield from ((d, label, x) for d, x in zip(doc[good].tolist(), share[good].tolist()))
 
 
 def licence_scan(docs: DataFrame, notices: tuple = NOTICES, phrases: tuple = PHRASES) -> DataFrame:
@@ -120,7 +122,7 @@ def licence_scan(docs: DataFrame, notices: tuple = NOTICES, phrases: tuple = PHR
     of a notice's words that stand in place, and 1 for a fixed phrase. Null
     and empty texts have no words, no labels and score 0.
     """
-    templates, postings = _index(docs, notices)
+    templates = _index(docs, notices)
     fixed = [(_hashes(text), label) for text, label in phrases]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,9 +142,9 @@ def licence_scan(docs: DataFrame, notices: tuple = NOTICES, phrases: tuple = PHR
                     places[d].append(i)
                     base[d].add(label)
             labels, score = [set(x) for x in base], [float(bool(x)) for x in base]
-            for d, label, share in _notice_places(found, first, templates, postings):
+            for d, label, share in _notice_places(found, first, templates):
                 labels[d].add(label)
-                score[d] = max(score[d], float(share))
+                score[d] = max(score[d], share)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(np.diff(first)), pa.array([len(x) for x in places], pa.int64()),
                  pa.array([min(x, default=None) for x in places], pa.int64()),

@@ -158,3 +158,12 @@ def test_licence_phrases_and_notices(spark):
         assert 0 <= got[i].score <= 1
     assert [got[i].labels for i in (6, 7, 8, 9, 10)] == ["apache-2.0", "mit", "", "gpl", "mit"]
     assert licences.licence_scan(df.limit(0)).count() == 0
+
+
+def test_long_notices_with_changed_words_are_found(spark):
+    """Four of twenty words differ, with and without the original elsewhere."""
+    notice = next(text for label, _, text in licences.NOTICES if label == "bsd")
+    changed = notice.replace("source", "text").replace("binary", "compiled").replace("forms", "shape").replace("met", "kept")
+    for texts in ([changed], [changed, notice]):
+        df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+        assert {r.labels for r in licences.licence_scan(df).collect()} == {"bsd"}
