@@ -42,14 +42,14 @@ def scoreable(gold: DataFrame) -> DataFrame:
     return gold.where(features_usable())
 
 
-def split_column(seed: int = SEED, test_fraction: float = TEST_FRACTION) -> F.Column:
-    """'test' or 'train' from the md5 of '<seed>:<reading_id>'.
+def split_column(seed: int = SEED, test_fraction: float = TEST_FRACTION, key: str = "reading_id") -> F.Column:
+    """'test' or 'train' from the md5 of '<seed>:<key>', the key being a reading id by default.
 
     The first four hex digits give 65,536 buckets; the top ``test_fraction``
     of them is the test side. Depends only on the id and the seed.
     """
     cut = format(int(round((1 - test_fraction) * 65536)), "04x")
-    h = F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col("reading_id").cast("string"))), 1, 4)
+    h = F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string"))), 1, 4)
     return F.when(h < F.lit(cut), F.lit("train")).otherwise(F.lit("test"))
 
 
@@ -124,9 +124,9 @@ LIMIT 5
 """)
 
 
-def signature_of(model: PipelineModel, rows: DataFrame) -> tuple[tuple, ...]:
+def signature_of(model: PipelineModel, rows: DataFrame, features: tuple[str, ...] = FEATURES) -> tuple[tuple, ...]:
     """Inputs of a model with the types it was trained on, and its output."""
-    inputs = rows.select(*FEATURES).dtypes
+    inputs = rows.select(*features).dtypes
     output = model.transform(rows.limit(0)).select(PREDICTION).dtypes
     return tuple((role, i, name, kind) for role, columns in (("input", inputs), ("output", output))
                  for i, (name, kind) in enumerate(columns, 1))
@@ -207,8 +207,8 @@ def load_model(ws: Workspace, name: str = MODEL_NAME, version: int | None = None
     return PipelineModel.load(f"{path}/pipeline"), SavedModel(name, version, path)
 
 
-def _save(ws: Workspace, name: str, model: PipelineModel, example: DataFrame,
-          signature: tuple[tuple, ...], run_id: str) -> SavedModel:
+def save_version(ws: Workspace, name: str, model: PipelineModel, example: DataFrame,
+                 signature: tuple[tuple, ...], run_id: str) -> SavedModel:
     """Save the next version: written aside, then moved to its place whole,
     so a failed save uses up no version number."""
     aside = f"{ws.models_path(name)}/saving-{run_id}"
@@ -254,7 +254,7 @@ def train_frame(ws: Workspace, gold: DataFrame, name: str = MODEL_NAME,
         test_rows = sum(n for _, _, n in conf)
         train_rows = total_rows - test_rows
         run_id = uuid.uuid4().hex
-        saved = _save(ws, name, model, input_example_frame(rows), signature_of(model, rows), run_id)
+        saved = save_version(ws, name, model, input_example_frame(rows), signature_of(model, rows), run_id)
     finally:
         rows.unpersist()
     run = spark.createDataFrame(
