@@ -194,13 +194,28 @@ def model_path(ws: Workspace, name: str, version: int) -> str:
     return f"{ws.models_path(name)}/v{version}"
 
 
+def live_version(ws: Workspace, name: str = MODEL_NAME) -> int | None:
+    """The version that is live for inference; None before one was put live."""
+    text = ws.read_text(f"{ws.models_path(name)}/_LIVE")
+    return int(text) if text else None
+
+
+def set_live_version(ws: Workspace, version: int, name: str = MODEL_NAME) -> None:
+    """Put a saved version live for inference that names no version."""
+    if version not in model_versions(ws, name):
+        raise LookupError(f"model {name!r} has no saved version {version}")
+    if live_version(ws, name) != version:
+        ws.touch(f"{ws.models_path(name)}/_LIVE", str(version))
+
+
 def load_model(ws: Workspace, name: str = MODEL_NAME, version: int | None = None) -> tuple[PipelineModel, SavedModel]:
-    """Load a pinned version (the newest when ``version`` is None)."""
+    """Load a pinned version, or without ``version`` the live one (the newest
+    if none was put live)."""
     versions = model_versions(ws, name)
     if version is None:
         if not versions:
             raise LookupError(f"no saved version of model {name!r}")
-        version = versions[-1]
+        version = live_version(ws, name) or versions[-1]
     if version not in versions:
         raise LookupError(f"model {name!r} has no saved version {version}")
     path = model_path(ws, name, version)

@@ -84,13 +84,14 @@ def stream_gold(ws: Workspace, max_files: int | None = None) -> RunResult:
     return run_append(score_frame(src), gold_stream_table(ws))
 
 
-def stream_predictions(ws: Workspace, version: int, name: str = MODEL_NAME,
+def stream_predictions(ws: Workspace, version: int | None = None, name: str = MODEL_NAME,
                        max_files: int | None = None) -> RunResult:
-    """Score new silver rows with a pinned model version into live predictions."""
-    model, _ = load_model(ws, name, version)
+    """Score new silver rows into live predictions, with a pinned model version
+    or else the one that is live."""
+    model, saved = load_model(ws, name, version)
     src = silver_table(ws).read_stream(SILVER_SCHEMA, max_files)
     scored = predict_frame(model, src, ("reading_id", "match_id", "stadium", "event_time"),
-                           stored_signature(ws, name, version))
+                           stored_signature(ws, name, saved.version))
     return run_append(scored.select(*PREDICTION_COLUMNS), predictions_table(ws))
 
 
