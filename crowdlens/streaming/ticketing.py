@@ -1,27 +1,26 @@
-"""Running ticket share kept current from the ticketing feed stream.
-
-Updates may arrive late or twice. Each micro-batch (idempotent per batch id):
-
-1. keeps the updates whose id the ledger has not seen (the ledger is the
-   table of distinct updates processed so far);
-2. for each match touched by them, takes the share just before its
-   earliest new update (from the share table) and recomputes only the tail
-   of the match from there: the capped running share restarted from a known
-   share is a fresh run with that share as opening;
-3. records the new updates in the ledger.
-
-The share table is upserted by update id: every batch writes its re-emitted
-rows under its batch id and readers take, per update id, the row of the
-newest batch. Ledger and share table are partitioned by a bucket of the
-match id, so a batch reads only the buckets of the matches it touches.
+"""Ticket shares and sell-out alerts kept current from the ticketing feed.
+
+Updates may arrive late or twice, so a share already written may have to change
+and an alert may have to be taken back. The stream's checkpoint holds the state
+of every match: its updates by hour of sale, and for each hour the share that it
+starts from and ends with. A batch reads and writes only the hours of its own
+updates, and later ones as long as the share handed on to them differs from
+before. Its work doesn't grow with what earlier batches brought.
+
+Results are upserted: a batch writes the rows that it changed, and readers take
+the newest row per key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from crowdlens.plans.ticketing import running_share_frame
+from crowdlens.plans.ticketing import FULL, SALES_SLICE, TICKET_SELLOUT_TIME_SQL, hundredths
 from crowdlens.sources import bronze
 from crowdlens.sources.landing import landed_stream
 from crowdlens.streaming.medallion import struct_of
@@ -29,80 +28,124 @@ from crowdlens.streaming.runner import RunResult, run_foreach_batch
 from crowdlens.streaming.tables import BatchTable
 from crowdlens.workspace import Workspace
 
-UPDATE_SCHEMA = bronze.SCHEMAS[bronze.TICKET_UPDATES]
 SHARE_SCHEMA = struct_of([("update_id", "long"), ("match_id", "long"), ("update_time", "timestamp"),
                           ("increment_pct", "double"), ("share_after", "double")])
-BUCKETS = 64
-FILES_PER_BUCKET = 8
-
-
-def bucket_of(match_id: F.Column) -> F.Column:
-    return F.pmod(F.xxhash64(match_id), F.lit(BUCKETS)).cast("int")
-
-
-def _by_bucket(rows: DataFrame) -> DataFrame:
-    """Rows dealt out so that a bucket gets a few files, not one per task, and
-    a match with very many updates isn't written by one task."""
-    return rows.repartition("bucket", F.pmod(F.xxhash64("update_id"), F.lit(FILES_PER_BUCKET)))
-
-
-def ledger_table(ws: Workspace) -> BatchTable:
-    return BatchTable(ws, "silver", "ticket_ledger")
+ALERT_SCHEMA = struct_of([("match_id", "long"), ("sellout_update_id", "long"), ("sellout_time", "timestamp")])
+
+# The store that keeps several named states per match.
+STATE_STORE = {"spark.sql.streaming.stateStore.providerClass":
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+# Times are in microseconds and shares in hundredths.
+_UPDATES = "times array<bigint>, ids array<bigint>, increments array<double>, steps array<bigint>, shares array<bigint>"
+_MATCH = ("first_time bigint, first_id bigint, opening bigint, hours array<bigint>, starts array<bigint>, "
+          "ends array<bigint>, full_times array<bigint>, full_ids array<bigint>, alert_time bigint, alert_id bigint")
+_NONE = -(1 << 62)
+
+
+class MatchShares(StatefulProcessor):
+    """State of one match; emits its changed shares, or its changed alert."""
+
+    def __init__(self, alerts: bool):
+        self.alerts = alerts
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.updates = handle.getMapState("updates", "hour bigint", _UPDATES)
+        self.match = handle.getValueState("match", _MATCH)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        arrived = pd.concat(rows).drop_duplicates("update_id").sort_values(["time", "update_id"])
+        first = (int(arrived["time"].iloc[0]), int(arrived["update_id"].iloc[0]), int(arrived["opening"].iloc[0]))
+        old_alert, known = (_NONE, _NONE), {}
+        if self.match.exists():
+            *before, hours, starts, ends, full_times, full_ids, alert_time, alert_id = self.match.get()
+            first, old_alert = min(first, tuple(before)), (alert_time, alert_id)
+            known = {h: row for h, *row in zip(hours, starts, ends, full_times, full_ids)}
+        new = {int(hour): part for hour, part in arrived.groupby("hour")}
+        share, changed = first[2], []
+        for hour in sorted({*known, *new}):
+            if hour not in new and known[hour][0] == share:
+                share = known[hour][1]
+                continue
+            held = list(zip(*self.updates.getValue((hour,)))) if hour in known else []
+            ids = {row[1] for row in held}
+            held += [(int(r.time), int(r.update_id), None if pd.isna(r.increment) else float(r.increment), int(r.step), _NONE)
+                     for r in (new[hour].itertuples() if hour in new else ()) if int(r.update_id) not in ids]
+            state, start = [], share
+            for time, update, increment, step, old in sorted(held, key=lambda row: row[:2]):
+                share = min(FULL, share + step)
+                state.append((time, update, increment, step, share))
+                if share != old:
+                    changed.append((update, time, increment, share))
+            full = next((row[:2] for row in state if row[4] == FULL), (_NONE, _NONE))
+            known[hour] = [start, share, *full]
+            self.updates.updateValue((hour,), tuple(map(list, zip(*state))))
+        alert = next(((time, update) for _, (_, _, time, update) in sorted(known.items()) if time != _NONE), (_NONE, _NONE))
+        self.match.update((*first, *map(list, zip(*[(h, *row) for h, row in sorted(known.items())])), *alert))
+        if not self.alerts:
+            yield pd.DataFrame(changed, columns=["update_id", "time", "increment", "share"]).assign(match_id=key[0])
+        elif alert != old_alert:
+            yield pd.DataFrame([(alert[1], alert[0], None, FULL)],
+                               columns=["update_id", "time", "increment", "share"]).assign(match_id=key[0])
+
+    def close(self) -> None:
+        pass
+
+
+def changes(updates: DataFrame, alerts: bool) -> DataFrame:
+    """``update_id, time, increment, share, match_id`` of what a batch of updates changes."""
+    rows = updates.select(
+        "match_id", "update_id", F.unix_micros("update_time").alias("time"), F.col("increment_pct").alias("increment"),
+        F.coalesce(hundredths("increment_pct"), F.lit(0).cast("bigint")).alias("step"), hundredths("opening_pct").alias("opening"),
+        F.floor(F.unix_seconds("update_time") / SALES_SLICE).alias("hour"))
+    return rows.groupBy("match_id").transformWithStateInPandas(
+        MatchShares(alerts), "update_id bigint, time bigint, increment double, share bigint, match_id bigint", "Update", "None")
 
 
 def share_table(ws: Workspace) -> BatchTable:
     return BatchTable(ws, "gold", "ticket_running_share_live")
 
 
-def _with_bucket(schema) -> object:
-    """``schema`` plus the bucket of the match, a folder column."""
-    return struct_of([(f.name, f.dataType.typeName()) for f in schema.fields]
-                     + [("bucket", "integer")])
-
-
-def _earlier_batches(table: BatchTable, batch_id: int, buckets: list[int], schema) -> DataFrame:
-    """Rows written by batches before ``batch_id`` in the given buckets."""
-    return table.batches(_with_bucket(schema)).where((F.col("batch_id") < batch_id) & F.col("bucket").isin(buckets))
+def alert_table(ws: Workspace) -> BatchTable:
+    return BatchTable(ws, "gold", "ticket_sellout_alert_live")
 
 
 def update_stream(ws: Workspace, max_files: int | None = None) -> DataFrame:
     return landed_stream(ws, bronze.TICKET_UPDATES, max_files)
 
 
-def stream_ticket_running_share(ws: Workspace, max_files: int | None = None,
-                                stop_after=None) -> RunResult:
-    ledger, shares = ledger_table(ws), share_table(ws)
-    names = UPDATE_SCHEMA.names
+def stream_ticket_running_share(ws: Workspace, max_files: int | None = None, stop_after=None) -> RunResult:
+    """Correct the share after every update for the updates that arrived since the last run."""
+    table = share_table(ws)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.dropDuplicates(["update_id"]).withColumn("bucket", bucket_of(F.col("match_id"))).persist()
-        try:
-            buckets = [r[0] for r in arrived.select("bucket").distinct().collect()]
-            seen = _earlier_batches(ledger, batch_id, buckets, UPDATE_SCHEMA)
-            fresh = arrived.join(seen.select("update_id"), "update_id", "left_anti")
-            starts = fresh.groupBy("match_id").agg(
-                F.min(F.struct("update_time", "update_id", "opening_pct")).alias("from"))
-            old_tail = (seen.join(starts, "match_id")
-                        .where(F.struct("update_time", "update_id")
-                               >= F.struct("from.update_time", "from.update_id")))
-            tail = fresh.select(*names).unionByName(old_tail.select(*names))
-            before = (_earlier_batches(shares, batch_id, buckets, SHARE_SCHEMA).join(starts, "match_id")
-                      .where(F.struct("update_time", "update_id")
-                             < F.struct("from.update_time", "from.update_id"))
-                      .groupBy("match_id").agg(F.max(F.struct(
-                          "update_time", "update_id", "batch_id", "share_after")).alias("p")))
-            start_h = starts.join(before, "match_id", "left").select("match_id", F.round(
-                F.coalesce("p.share_after", "from.opening_pct") * F.lit(100.0)).cast("bigint").alias("opening_h"))
-            emit = running_share_frame(tail, start_h).select(*SHARE_SCHEMA.names)
-            emit = emit.withColumn("bucket", bucket_of(F.col("match_id")))
-            shares.write(_by_bucket(emit), batch_id, ["bucket"])
-            ledger.write(_by_bucket(fresh.select(*names, "bucket")), batch_id, ["bucket"])
-        finally:
-            arrived.unpersist()
-
-    return run_foreach_batch(update_stream(ws, max_files), shares, handle, stop_after=stop_after)
+        table.write(batch.select("update_id", "match_id", F.timestamp_micros("time").alias("update_time"),
+                                 F.col("increment").alias("increment_pct"),
+                                 F.round(F.col("share") / F.lit(100.0), 2).alias("share_after")), batch_id)
+
+    return run_foreach_batch(changes(update_stream(ws, max_files), False), table, handle, "update", stop_after, STATE_STORE)
 
 
 def read_ticket_shares(ws: Workspace) -> DataFrame:
     """Current share per update id: the row written by the newest batch."""
     return share_table(ws).read_latest(SHARE_SCHEMA, "update_id")
+
+
+def stream_ticket_sellout_alert(ws: Workspace, max_files: int | None = None, stop_after=None) -> RunResult:
+    """Raise, move or withdraw sell-out alerts for the updates that arrived since the last run."""
+    table = alert_table(ws)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        sold_out = F.col("time") != _NONE
+        table.write(batch.select("match_id", F.when(sold_out, F.col("update_id")).alias("sellout_update_id"),
+                                 F.when(sold_out, F.timestamp_micros("time")).alias("sellout_time")), batch_id)
+
+    return run_foreach_batch(changes(update_stream(ws, max_files), True), table, handle, "update", stop_after, STATE_STORE)
+
+
+def read_sellout_alerts(ws: Workspace) -> DataFrame:
+    """One alert per match that is sold out by what has arrived; withdrawn ones are left out."""
+    return alert_table(ws).read_latest(ALERT_SCHEMA, "match_id").where("sellout_update_id IS NOT NULL")
+
+
+# Check SQL: the alerts once all updates have arrived.
+SELLOUT_ALERT_SQL = f"SELECT match_id, sellout_update_id, sellout_time FROM ({TICKET_SELLOUT_TIME_SQL})"
