@@ -1,5 +1,6 @@
-"""Reports for the people who run a venue: risk by local hour, how full each
-stand gets, and stadium entries that contradict each other."""
+"""Reports for the people who run a venue or its city: risk by local hour, how
+full each stand gets, stadium entries that contradict each other, and when a
+city has the most spectators."""
 
 from __future__ import annotations
 
@@ -7,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crowdlens.functions.risk import usable_or_null
-from crowdlens.functions.text import folded
+from crowdlens.functions.text import folded, trimmed
 from crowdlens.operators.lookup import lookup_join, sized
 from crowdlens.plans.gold import gold_frame, with_gold
+from crowdlens.plans.ticketing import TICKET_RUNNING_SHARE_SQL, running_share_frame
 from crowdlens.sources import bronze
 
 
@@ -101,3 +103,76 @@ SELECT p.match_id, p.stadium_id, p.stand, CAST(p.peak_inside AS BIGINT) AS peak_
 FROM p JOIN e ON p.match_id = e.match_id AND p.stadium_id = e.stadium_id AND p.stand IS NOT DISTINCT FROM e.stand
 LEFT JOIN b ON p.match_id = b.match_id AND p.stadium_id = b.stadium_id AND p.stand IS NOT DISTINCT FROM b.stand
 """
+
+
+# Spectators are in town from so long before kick-off to so long after it, in microseconds.
+_ARRIVE, _LEAVE = 3 * 3_600_000_000, 2 * 3_600_000_000
+_DAY = 86_400_000_000
+
+
+def match_crowds(matches: DataFrame, stadiums: DataFrame, updates: DataFrame) -> DataFrame:
+    """``match_id, city, kickoff, spectators`` by seats and the last known share of tickets sold.
+
+    A rescheduled match counts at its latest kick-off, a stadium under its
+    greatest capacity. Matches that lack any of this, or have no spectator,
+    are left out.
+    """
+    m = matches.where("kickoff IS NOT NULL").groupBy("match_id").agg(F.max(F.struct("kickoff", "stadium_id")).alias("m"))
+    s = (stadiums.where("capacity IS NOT NULL").groupBy("stadium_id")
+         .agg(F.min(F.struct((-F.col("capacity")).alias("seats"), "city")).alias("s")))
+    sold = running_share_frame(updates).groupBy("match_id").agg(
+        F.max(F.struct("update_time", "update_id", "share_h")).alias("t"))
+    rows = (m.select("match_id", "m.*").join(s, "stadium_id").join(sold, "match_id")
+            .select("match_id", trimmed("s.city").alias("city"), "kickoff",
+                    F.floor(-F.col("s.seats") * F.col("t.share_h") / 100).alias("spectators")))
+    return rows.where("city IS NOT NULL AND spectators >= 1")
+
+
+def peak_attendance_frame(crowds: DataFrame) -> DataFrame:
+    """Per city and UTC day, the most spectators present at one instant.
+
+    Crowds are cut at midnight, so each day of a city is swept on its own:
+    people are added where a crowd begins and taken off where it ends.
+    """
+    begin, end = F.unix_micros("kickoff") - _ARRIVE, F.unix_micros("kickoff") + _LEAVE
+    days = crowds.select("city", "spectators", begin.alias("b"), end.alias("e")).withColumn(
+        "d", F.explode(F.sequence(F.floor(F.col("b") / _DAY), F.floor((F.col("e") - 1) / _DAY))))
+    edges = days.select("city", "d", F.explode(F.array(
+        F.struct(F.greatest("b", F.col("d") * _DAY).alias("at"), F.col("spectators").alias("people"), F.lit(1).alias("matches")),
+        F.struct(F.least("e", (F.col("d") + 1) * _DAY).alias("at"), (-F.col("spectators")).alias("people"),
+                 F.lit(-1).alias("matches")))).alias("x"))
+    steps = edges.groupBy("city", "d", "x.at").agg(F.sum("x.people").alias("people"), F.sum("x.matches").alias("matches"))
+    so_far = Window.partitionBy("city", "d").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    present = steps.select("city", "d", F.sum("people").over(so_far).alias("people"), (-F.col("at")).alias("earliest"),
+                           F.sum("matches").over(so_far).alias("matches"))
+    return (present.groupBy("city", "d").agg(F.max(F.struct("people", "earliest", "matches")).alias("p"))
+            .select("city", F.date_from_unix_date(F.col("d").cast("int")).alias("day"),
+                    F.col("p.people").alias("peak_spectators"), F.timestamp_micros(-F.col("p.earliest")).alias("peak_start"),
+                    F.col("p.matches").alias("matches_at_peak")))
+
+
+def city_peak_attendance(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """When each host city has the most spectators at once, as overlapping
+    matches share its police, medical teams and transport."""
+    return peak_attendance_frame(match_crowds(bronze.matches(spark, bronze_dir), bronze.stadiums(spark, bronze_dir),
+                                              bronze.ticket_updates(spark, bronze_dir)))
+
+
+# Check SQL: everyone present is counted at each instant when a crowd or a day begins.
+CITY_PEAK_ATTENDANCE_SQL = f"""
+WITH shares AS ({TICKET_RUNNING_SHARE_SQL}),
+t AS (SELECT match_id, CAST(round(arg_max(share_after, (epoch_us(update_time), update_id)) * 100) AS BIGINT) AS share
+      FROM shares GROUP BY match_id),
+m AS (SELECT DISTINCT ON (match_id) match_id, kickoff::TIMESTAMP AS kickoff, stadium_id FROM bronze_matches
+      WHERE kickoff IS NOT NULL ORDER BY match_id, kickoff DESC, stadium_id DESC NULLS LAST),
+s AS (SELECT DISTINCT ON (stadium_id) stadium_id, capacity, regexp_replace(city, '^\\s+|\\s+$', '', 'g') AS city
+      FROM bronze_stadiums WHERE capacity IS NOT NULL ORDER BY stadium_id, capacity DESC, city),
+c AS (SELECT city, kickoff - INTERVAL 3 HOUR AS b, kickoff + INTERVAL 2 HOUR AS e, capacity * share // 100 AS people
+      FROM m JOIN s USING (stadium_id) JOIN t USING (match_id) WHERE capacity * share >= 100),
+instants AS (SELECT city, b AS moment FROM c
+             UNION SELECT city, date_trunc('day', e) FROM c WHERE date_trunc('day', e) > b AND date_trunc('day', e) < e),
+present AS (SELECT i.city, moment, SUM(people) AS people, COUNT(*) AS matches
+            FROM instants i JOIN c ON c.city = i.city AND b <= moment AND moment < e GROUP BY ALL)
+SELECT city, CAST(moment AS DATE) AS day, CAST(people AS BIGINT) AS peak_spectators, moment AS peak_start, matches AS matches_at_peak
+FROM present QUALIFY row_number() OVER (PARTITION BY city, CAST(moment AS DATE) ORDER BY people DESC, moment) = 1
+"""

@@ -1,5 +1,5 @@
 """Live boards kept current from the gold stream: level counts, the first
-High alert and the latest risk per match.
+High alert, the latest risk and the hours around kick-off per match.
 
 Each is a streaming aggregation whose state is one small row per match (or
 per level) in the checkpoint; every batch folds new gold rows into it and
@@ -15,7 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crowdlens.functions.risk import level_rank, usable_or_null
+from crowdlens.functions.risk import LEVELS, level_rank, usable_or_null
+from crowdlens.functions.time import micros_between
+from crowdlens.operators.lookup import lookup_join
+from crowdlens.plans.gold import with_gold
+from crowdlens.sources import bronze
+from crowdlens.sources.landing import landed
 from crowdlens.streaming.medallion import struct_of, gold_events
 from crowdlens.streaming.runner import RunResult, run_foreach_batch
 from crowdlens.streaming.tables import BatchTable
@@ -27,6 +32,10 @@ FIRST_HIGH_SCHEMA = struct_of([("match_id", "long"), ("first_high_time", "timest
 LATEST_SCHEMA = struct_of([("match_id", "long"), ("latest_event_time", "timestamp"),
                          ("reading_id", "long"), ("risk_score", "double"), ("risk_level", "string")])
 
+WINDOW_SCHEMA = struct_of([("match_id", "long"), ("kickoff", "timestamp")]
+                          + [(f"{level.lower()}_{side}", "long") for side in ("before", "after") for level in LEVELS])
+_HOUR = 3_600_000_000
+
 
 def _run_board(ws: Workspace, name: str, aggregated: DataFrame, finish, stop_after=None) -> RunResult:
     board = BatchTable(ws, "gold", name)
@@ -86,6 +95,28 @@ def stream_latest_risk_per_match(ws: Workspace, max_files: int | None = None, st
     return _run_board(ws, "latest_risk_live", latest_state(gold_events(ws, max_files)), latest_rows, stop_after)
 
 
+def kickoff_window_state(gold: DataFrame, matches: DataFrame) -> DataFrame:
+    """Readings per risk level in the hour before each match's latest kick-off and in the hour after it."""
+    kickoffs = matches.where("kickoff IS NOT NULL").groupBy("match_id").agg(F.max("kickoff").alias("kickoff"))
+    offset = micros_between("event_time", "kickoff")
+    rows = lookup_join(gold, kickoffs, ["match_id"], "reading_id", "inner").where(
+        (offset >= -_HOUR) & (offset < _HOUR))
+    return rows.groupBy("match_id").agg(
+        F.max("kickoff").alias("kickoff"),
+        *[F.count_if((F.col("risk_level") == level) & side).alias(f"{level.lower()}_{name}")
+          for name, side in (("before", offset < 0), ("after", offset >= 0)) for level in LEVELS])
+
+
+def stream_kickoff_window_board(ws: Workspace, max_files: int | None = None, stop_after=None) -> RunResult:
+    """Count new gold rows into the board of the hours around kick-off.
+
+    Kick-offs are looked up as they are now. After a match is rescheduled,
+    reset the board to count its readings anew.
+    """
+    state = kickoff_window_state(gold_events(ws, max_files), landed(ws, bronze.MATCHES))
+    return _run_board(ws, "kickoff_window_risk_live", state, lambda rows: rows, stop_after)
+
+
 def read_board(ws: Workspace, name: str, schema: StructType) -> DataFrame:
     return BatchTable(ws, "gold", name).read_latest(schema, schema.names[0])
 
@@ -100,3 +131,24 @@ def read_first_high_alert(ws: Workspace) -> DataFrame:
 
 def read_latest_risk(ws: Workspace) -> DataFrame:
     return read_board(ws, "latest_risk_live", LATEST_SCHEMA)
+
+
+def read_kickoff_window_board(ws: Workspace) -> DataFrame:
+    return read_board(ws, "kickoff_window_risk_live", WINDOW_SCHEMA)
+
+
+# Check SQL: the board once all readings have arrived.
+KICKOFF_WINDOW_BOARD_SQL = with_gold("""
+, k AS (SELECT match_id, MAX(kickoff) AS kickoff FROM bronze_matches WHERE kickoff IS NOT NULL GROUP BY match_id),
+r AS (SELECT g.match_id, k.kickoff, risk_level, event_time < k.kickoff AS early
+      FROM gold g JOIN k ON g.match_id = k.match_id
+      AND event_time >= k.kickoff - INTERVAL 1 HOUR AND event_time < k.kickoff + INTERVAL 1 HOUR)
+SELECT match_id, kickoff,
+       COUNT(*) FILTER (WHERE early AND risk_level = 'Low') AS low_before,
+       COUNT(*) FILTER (WHERE early AND risk_level = 'Medium') AS medium_before,
+       COUNT(*) FILTER (WHERE early AND risk_level = 'High') AS high_before,
+       COUNT(*) FILTER (WHERE NOT early AND risk_level = 'Low') AS low_after,
+       COUNT(*) FILTER (WHERE NOT early AND risk_level = 'Medium') AS medium_after,
+       COUNT(*) FILTER (WHERE NOT early AND risk_level = 'High') AS high_after
+FROM r GROUP BY match_id, kickoff
+""")

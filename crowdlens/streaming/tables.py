@@ -23,7 +23,8 @@ from crowdlens.workspace import Workspace
 # Which streamed tables are fed from which.
 FEEDS = {
     "silver.silver_match_context": ("gold.gold_risk_stream", "gold.live_match_predictions"),
-    "gold.gold_risk_stream": ("gold.risk_level_counts_live", "gold.first_high_alert_live", "gold.latest_risk_live"),
+    "gold.gold_risk_stream": ("gold.risk_level_counts_live", "gold.first_high_alert_live", "gold.latest_risk_live",
+                              "gold.kickoff_window_risk_live"),
 }
 
 
