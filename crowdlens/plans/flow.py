@@ -87,7 +87,7 @@ def reset_layer_tables(ws: Workspace) -> None:
     forget_landed(ws, bronze.READINGS)
     for layer in ("silver", "gold"):
         for name in ws.list_names(ws.stream_path(layer, "")):
-            Generations(ws, layer, name).reset()
+            Generations(ws, layer, name).clear()
 
 
 # Check SQL: rows written by each step of a first run in an empty workspace.

@@ -10,14 +10,19 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from crowdlens.sources import bronze
-from crowdlens.sources.tables import (check_schema, create_layers, create_table, overwrite_table,
-                                      read_table)
+from crowdlens.sources.tables import (SchemaMismatchError, check_schema, create_layers, create_table,
+                                      overwrite_table, read_table)
 from crowdlens.workspace import Workspace
 
+FILES_A_BATCH, FILES_CHECKED_AT_ONCE = 1000, 16
+
 
 def land_dimensions_from(ws: Workspace, stadiums: DataFrame, matches: DataFrame,
                          rivalries: DataFrame) -> DataFrame:
@@ -46,30 +51,61 @@ def land_dimension_tables(spark: SparkSession, bronze_dir: str, workspace: Works
                                 delivered(bronze.RIVALRIES))
 
 
+def unfit_files(spark: SparkSession, paths: list[str], schema: StructType) -> list[str]:
+    """Those of ``paths`` whose own columns differ from ``schema``, with what they hold.
+
+    Every file is asked by a small Spark job, several at a time.
+    """
+    def problem(path: str) -> str | None:
+        try:
+            check_schema(spark.read.parquet(path), schema)
+        except SchemaMismatchError as error:
+            return f"{path}: {error}"
+        return None
+
+    with ThreadPoolExecutor(FILES_CHECKED_AT_ONCE) as pool:
+        return [text for text in pool.map(problem, paths) if text]
+
+
 def land_files(ws: Workspace, name: str, folder: str) -> int:
     """Append the rows of all files new in ``folder`` (or of that one file) to an append-only bronze
-    table; returns how many. Files that do not have the declared column names
-    and types are rejected, never cast."""
+    table; returns how many.
+
+    Every file is checked by itself. If one doesn't have the declared column
+    names and types, no row of it lands and nothing is cast; the other files
+    land, and then an error names what was rejected. A corrected file has to be
+    delivered under a new name.
+    """
     spark, schema = ws.spark, bronze.SCHEMAS[name]
-    check_schema(spark.read.parquet(folder), schema)
+    rejected: list[str] = []
+    landed_rows: list[int] = []
     create_table(ws, "bronze", name, schema)
     position = ws.read_text(f"{ws.checkpoint_path(f'landing.{name}')}/_POSITION") or "1"
     source = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
     def append(batch: DataFrame, batch_id: int) -> None:
         path = f"{ws.table_path('bronze', name)}/from-{source}-{batch_id}"
-        if not ws.exists(f"{path}/_SUCCESS"):
-            batch.write.mode("overwrite").parquet(path)
+        # A batch holds up to FILES_A_BATCH files, so their names fit the driver.
+        files = [unquote(r.file_path) for r in batch.select("file_path").distinct().collect()]
+        unfit = unfit_files(spark, files, schema)
+        rejected.extend(unfit)
+        sound = [f for f in files if not any(text.startswith(f"{f}: ") for text in unfit)]
+        if sound and not ws.exists(f"{path}/_SUCCESS"):
+            spark.read.schema(schema).parquet(*sound).write.mode("overwrite").parquet(path)
+            landed_rows.append(spark.read.schema(schema).parquet(path).count())
 
     # Files of any age count: a delivery may hold years of readings.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = (spark.readStream.schema(schema).option("maxFileAge", "36500d")
+              .option("maxFilesPerTrigger", str(FILES_A_BATCH)))
     parent, _, file = folder.rstrip("/").rpartition("/")
     delivered = (reader.parquet(folder) if ws.is_folder(folder)
                  else reader.option("pathGlobFilter", file).parquet(parent))
-    query = (delivered.writeStream.foreachBatch(append).trigger(availableNow=True)
+    query = (delivered.select("_metadata.file_path").writeStream.foreachBatch(append).trigger(availableNow=True)
              .option("checkpointLocation", ws.checkpoint_path(f"landing.{name}/{position}/{source}")).start())
     query.awaitTermination()
-    return sum(int(p["numInputRows"]) for p in query.recentProgress)
+    if rejected:
+        raise SchemaMismatchError("rejected " + "; ".join(rejected))
+    return sum(landed_rows)
 
 
 def forget_landed(ws: Workspace, name: str) -> None:

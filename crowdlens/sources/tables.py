@@ -15,6 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from crowdlens.streaming.tables import Generations
 from crowdlens.workspace import LAYERS, Workspace
 
 
@@ -30,40 +31,52 @@ def create_layers(ws: Workspace, layers: tuple[str, ...] = LAYERS) -> list[str]:
 
 
 def register_table(ws: Workspace, layer: str, table: str) -> str:
-    """Make the workspace table known by name, streamed or not; return the name."""
+    """Make the workspace table known by name, streamed or not; return the name.
+
+    Where a stream and a batch job both wrote a table of that name, it means
+    the streamed one.
+    """
     create_layers(ws, (layer,))
-    name = f"{ws.namespace(layer)}.{table}"
-    stream = ws.stream_path(layer, table)
-    if ws.exists(stream):
-        generation = (ws.read_text(f"{stream}/_GENERATION") or "1").strip()
-        ws.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{stream}/gen={generation}`")
+    forget_name(ws, layer, table)
+    name, stream = f"{ws.namespace(layer)}.{table}", Generations(ws, layer, table)
+    if stream.has_rows():
+        ws.spark.sql(f"CREATE VIEW {name} AS SELECT * FROM parquet.`{stream.sink}`")
     else:
-        ws.spark.sql(f"DROP TABLE IF EXISTS {name}")
         ws.spark.sql(f"CREATE TABLE {name} USING parquet "
                      f"OPTIONS (path '{ws.table_path(layer, table)}', recursiveFileLookup 'true')")
     return name
 
 
+def forget_name(ws: Workspace, layer: str, table: str) -> None:
+    """Take a table's name out of the catalog, whatever it was registered as."""
+    name = f"{ws.namespace(layer)}.{table}"
+    if ws.spark.catalog.tableExists(name):
+        kind = "VIEW" if ws.spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+        ws.spark.sql(f"DROP {kind} {name}")
+
+
 def query_tables(ws: Workspace, sql: str) -> DataFrame:
     """Run a caller's SQL over layer tables written as ``layer.table``."""
     def named(match: re.Match) -> str:
         layer, table = match.groups()
-        known = table_exists(ws, layer, table) or ws.exists(ws.stream_path(layer, table))
+        known = table_exists(ws, layer, table) or Generations(ws, layer, table).has_rows()
         return register_table(ws, layer, table) if known else match[0]
 
     return ws.spark.sql(re.sub(rf"\b({'|'.join(LAYERS)})\.(\w+)\b", named, sql))
 
 
 def drop_tables(ws: Workspace, names: Iterable[str]) -> list[str]:
-    """Empty several ``layer.table`` batch tables and forget them in the
-    catalog; missing ones are no error. A table created again under the name
-    has no old rows."""
+    """Empty several ``layer.table`` tables and forget them in the catalog;
+    missing ones are no error. Of a streamed table the stream position goes
+    too. A table created again under the name has no old rows."""
     for name in names:
         layer, table = name.split(".", 1)
         if table_exists(ws, layer, table):
             empty = ws.spark.createDataFrame([], read_table(ws, layer, table).schema)
             empty.write.mode("overwrite").parquet(ws.table_path(layer, table))
-        ws.spark.sql(f"DROP TABLE IF EXISTS {ws.namespace(layer)}.{table}")
+        if ws.exists(ws.stream_path(layer, table)):
+            Generations(ws, layer, table).clear()
+        forget_name(ws, layer, table)
     return list(names)
 
 

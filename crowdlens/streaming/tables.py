@@ -27,6 +27,9 @@ FEEDS = {
                               "gold.kickoff_window_risk_live"),
 }
 
+# Tables that one stream writes, under one checkpoint.
+WRITTEN_TOGETHER = (("silver.clean_readings_live", "silver.quarantined_readings_live"),)
+
 
 class CheckpointMismatchError(RuntimeError):
     """A new stream position was about to be started over a non-empty sink."""
@@ -69,15 +72,29 @@ class Generations:
                 f"{self.layer}.{self.name}: sink {self.sink} holds rows but checkpoint "
                 f"{self.checkpoint} is new; call reset() to start both anew")
 
+    def _written_together(self) -> list[Generations]:
+        own = f"{self.layer}.{self.name}"
+        names = next((group for group in WRITTEN_TOGETHER if own in group), (own,))
+        return [Generations(self.ws, *name.split(".")) for name in names]
+
     def reset(self) -> int:
-        """Start a new, empty generation of sink and checkpoint, and flag what
-        is fed from this table."""
-        following = self.generation + 1
-        self.ws.touch(f"{self.base}/_GENERATION", str(following))
-        self.ws.touch(f"{self.base}/_REFRESH", "clear")
-        for name in FEEDS.get(f"{self.layer}.{self.name}", ()):
-            Generations(self.ws, *name.split(".")).flag_for_refresh()
-        return following
+        """Start a new, empty generation of sink and checkpoint, also of tables
+        that the same stream writes, and flag what is fed from them."""
+        for table in self._written_together():
+            self.ws.touch(f"{table.base}/_GENERATION", str(table.generation + 1))
+            self.ws.touch(f"{table.base}/_REFRESH", "clear")
+            for name in FEEDS.get(f"{table.layer}.{table.name}", ()):
+                Generations(self.ws, *name.split(".")).flag_for_refresh()
+        return self.generation
+
+    def clear(self) -> None:
+        """Start anew and empty what earlier generations hold."""
+        self.reset()
+        nothing = self.ws.spark.createDataFrame([], "emptied boolean")
+        for table in self._written_together():
+            for name in self.ws.list_names(table.base):
+                if name.startswith("gen=") and f"{table.base}/{name}" != table.sink:
+                    nothing.write.mode("overwrite").parquet(f"{table.base}/{name}")
 
     def flag_for_refresh(self) -> None:
         """Mark this table stale, if it has been started: its source was rebuilt."""

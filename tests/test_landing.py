@@ -50,6 +50,22 @@ def test_batch_with_other_types_is_rejected_whole(spark):
     assert read_table(ws, "bronze", bronze.READINGS).count() == 3
 
 
+def test_a_file_with_other_columns_lands_no_row(spark, tmp_path):
+    d, folder = data_dir("sf0.001"), str(tmp_path / "new delivery")
+    ws, rows = Workspace.fresh(spark, "landing"), bronze.readings(spark, d).limit(40).coalesce(1)
+    rows.limit(5).write.parquet(folder)
+    assert land_files(ws, bronze.READINGS, folder) == 5
+    rows.limit(7).withColumnRenamed("crowd_pressure", "pressure").write.mode("append").parquet(folder)
+    rows.limit(6).drop("source").write.mode("append").parquet(folder)
+    rows.limit(11).write.mode("append").parquet(folder)
+    rows.limit(3).withColumn("match_id", F.col("match_id").cast("string")).write.mode("append").parquet(folder)
+    with pytest.raises(SchemaMismatchError) as error:
+        land_files(ws, bronze.READINGS, folder)
+    assert str(error.value).count("batch schema") == 3
+    assert read_table(ws, "bronze", bronze.READINGS).count() == 16
+    assert land_files(ws, bronze.READINGS, folder) == 0
+
+
 def test_tables_by_name_in_two_workspaces(spark):
     from crowdlens.sources.tables import create_table, drop_tables, overwrite_table, query_tables
 
