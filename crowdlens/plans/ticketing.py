@@ -180,12 +180,12 @@ def share_at_reading_frame(readings: DataFrame, updates: DataFrame) -> DataFrame
         F.col("tickets_sold_pct").alias("reported_share"))
     keys, order = ["match_id"], ["t", "kind", "seq"]
     w = slice_window(keys, order).rowsBetween(Window.unboundedPreceding, 0)
-    local = with_slice(ledger.unionByName(reads), "t").withColumn("last_h", F.last("share_h", ignorenulls=True).over(w))
-    # Only ledger rows can be carried on, so readings stay out of the summary.
-    summary = with_slice(ledger, "t").groupBy("match_id", SLICE).agg(F.max(F.struct("t", "seq", "share_h")).alias("m"))
-    stretches = with_slice(reads, "t").select("match_id", SLICE).distinct()
-    summary = (stretches.join(summary, ["match_id", SLICE], "full")
-               .select("match_id", SLICE, F.col("m.share_h").alias("slice_last")))
+    rows = with_slice(ledger.unionByName(reads), "t")
+    local = rows.withColumn("last_h", F.last("share_h", ignorenulls=True).over(w))
+    # The last ledger row of a slice is taken whole, so both branches need the
+    # same columns and share one exchange.
+    last = F.max(F.when(F.col("kind") == 0, F.struct("t", "seq", "share_h", "reported_share")))
+    summary = rows.groupBy("match_id", SLICE).agg(last["share_h"].alias("slice_last"))
     carry = slice_carry(summary, keys, {"carried": F.last("slice_last", ignorenulls=True)})
     rows = local.where(F.col("kind") == 1).join(carry, ["match_id", SLICE], "left")
     rows = rows.join(openings(updates), "match_id", "left")

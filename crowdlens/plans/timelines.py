@@ -7,28 +7,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdlens.functions.risk import level_rank, usable_or_null
-from crowdlens.operators.sequence import BLOCK_ROWS, HALO, slice_window, with_halo
+from crowdlens.operators.sequence import (SLICE, SLICE_SECONDS, rows_before_slice, slice_carry, slice_window,
+                                          with_slice)
 from crowdlens.plans.gold import gold_frame, with_gold
 from crowdlens.plans.readings import dedup_frame
 from crowdlens.sources import bronze
 
 
-def rolling_pressure_frame(readings: DataFrame, window: int = 10, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def rolling_pressure_frame(readings: DataFrame, window: int = 10, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Moving average of crowd pressure over each reading and the
     ``window - 1`` readings of its match just before it (one row per
     reading id expected)."""
     r = readings.where(F.col("match_id").isNotNull()).select(
         "reading_id", "match_id", "event_time", "crowd_pressure")
     keys, order = ["match_id"], ["event_time", "reading_id"]
-    rows = with_halo(r, keys, order, window - 1, block_rows)
+    rows, usable = with_slice(r, "event_time", slice_seconds), usable_or_null("crowd_pressure")
     frame = slice_window(keys, order).rowsBetween(-(window - 1), 0)
-    usable = usable_or_null("crowd_pressure")
-    out = rows.select(
-        "reading_id", "match_id", "event_time", "crowd_pressure", HALO,
-        F.count(F.lit(1)).over(frame).cast("int").alias("window_rows"),
-        F.count(usable).over(frame).cast("int").alias("used_values"),
-        F.avg(usable).over(frame).alias("rolling_avg_10"))
-    return out.where(~F.col(HALO)).drop(HALO)
+    within = rows.select(*r.columns, SLICE, F.count(F.lit(1)).over(frame).alias("_rows"), F.count(usable).over(frame).alias("_used"),
+                         F.coalesce(F.sum(usable).over(frame), F.lit(0.0)).alias("_sum"))
+    within = within.join(rows_before_slice(rows, keys, order, window - 1, usable), [*keys, SLICE])
+    # What the slice lacks for a full window comes from the rows before it.
+    lacking = F.slice("_earlier", 1, window - F.col("_rows").cast("int"))
+    added = F.when(F.col("_rows") < window, F.struct(
+        F.size(lacking).alias("rows"), F.size(F.array_compact(lacking)).alias("used"),
+        F.aggregate(F.array_compact(lacking), F.lit(0.0), lambda total, x: total + x).alias("sum")))
+    out = within.select(*r.columns, "_rows", "_used", "_sum", added.alias("_more"))
+
+    def whole(part: str) -> F.Column:
+        return F.col(f"_{part}") + F.coalesce(F.col(f"_more.{part}"), F.lit(0))
+
+    return out.select(*r.columns, whole("rows").cast("int").alias("window_rows"), whole("used").cast("int").alias("used_values"),
+                      F.try_divide(whole("sum"), whole("used")).alias("rolling_avg_10"))
 
 
 def rolling_crowd_pressure(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -50,17 +59,18 @@ WINDOW w AS (PARTITION BY match_id ORDER BY event_time, reading_id ROWS BETWEEN
 """
 
 
-def transitions_frame(gold: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def transitions_frame(gold: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Points where a match's risk level differs from the previous reading's."""
     combos = (gold.where(F.col("match_id").isNotNull())
               .select("match_id", "event_time", "reading_id", "risk_level").distinct()
               .withColumn("_rank", level_rank("risk_level")))
     keys, order = ["match_id"], ["event_time", "reading_id", "_rank"]
-    rows = with_halo(combos, keys, order, 1, block_rows)
+    rows = with_slice(combos, "event_time", slice_seconds)
+    last = rows.groupBy(*keys, SLICE).agg(F.max(F.struct(*order, "risk_level")).alias("last"))
+    carry = slice_carry(last, keys, {"_before": F.last("last.risk_level")})
     prev = F.lag("risk_level").over(slice_window(keys, order))
-    out = rows.withColumn("from_level", prev).where(
-        ~F.col(HALO) & F.col("from_level").isNotNull() & (F.col("from_level") != F.col("risk_level")))
-    return out.select("match_id", "event_time", "reading_id", "from_level",
+    out = rows.withColumn("_lag", prev).join(carry, [*keys, SLICE]).withColumn("from_level", F.coalesce("_lag", "_before"))
+    return out.where("from_level <> risk_level").select("match_id", "event_time", "reading_id", "from_level",
                       F.col("risk_level").alias("to_level"))
 
 

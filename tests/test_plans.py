@@ -37,7 +37,7 @@ def test_row_windows_run_per_slice(spark):
     # over the summaries, one row per slice, are keyed by match_id alone.
     plan = plan_of(timelines.rolling_crowd_pressure(spark, data_dir("sf0.001")), "simple")
     windows = [ln for ln in plan.splitlines() if re.search(r"\bWindow \[", ln)]
-    rows = [ln for ln in windows if "-9, currentrow" in ln or "row_number" in ln]
+    rows = [ln for ln in windows if "event_time" in ln]
     assert len(rows) >= 2 and all("_slice" in ln.split("windowspecdefinition(")[1].split("ASC")[0] for ln in rows)
 
 

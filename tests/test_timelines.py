@@ -1,4 +1,4 @@
-"""Timelines equal the plain per-match window, whatever the size of blocks."""
+"""Timelines equal the plain per-match window, whatever the length of slices."""
 
 import pytest
 
@@ -17,10 +17,10 @@ def test_timelines_match_sql(spark, folder, job, sql):
     assert_same(job(spark, d), duck(d), sql)
 
 
-@pytest.mark.parametrize("block_rows", [9, 10, 37])
-def test_windows_cross_block_borders(spark, block_rows):
+@pytest.mark.parametrize("slice_seconds", [1, 300, 100_000])
+def test_windows_cross_slice_borders(spark, slice_seconds):
     d = data_dir("sf0.001")
-    rolling = timelines.rolling_pressure_frame(readings.dedup_frame(bronze.readings(spark, d)), block_rows=block_rows)
+    rolling = timelines.rolling_pressure_frame(readings.dedup_frame(bronze.readings(spark, d)), slice_seconds=slice_seconds)
     assert_same(rolling, duck(d), timelines.ROLLING_CROWD_PRESSURE_SQL)
-    transitions = timelines.transitions_frame(gold.gold_frame(spark, d), block_rows=block_rows)
+    transitions = timelines.transitions_frame(gold.gold_frame(spark, d), slice_seconds=slice_seconds)
     assert_same(transitions, duck(d), timelines.RISK_LEVEL_TRANSITIONS_SQL)
