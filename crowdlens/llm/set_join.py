@@ -10,7 +10,8 @@ Thousands of variants of one text would still give millions of pairs, though
 a few thousand of them connect the same documents. So the join runs in two
 steps. First every list of groups that share a shingle is compared with its
 most central group alone, the one with the fewest rarer shingles. Then only
-those pairs of a list are compared that the first step has not connected.
+those pairs of a list are compared that the first step has not connected, and
+short sketches rule out nearly all of them inside the join.
 Every pair that could link two unconnected documents is verified, so the
 components are exact.
 """
@@ -162,6 +163,22 @@ def _may_link(percent: int, a: str, b: str) -> Column:
             & (rest * (100 + percent) >= (size_a + size_b) * percent))
 
 
+def _brief(sketch: str) -> Column:
+    """A sketch of any length folded to ``SKETCH_BITS``, where its bound still holds."""
+    size = SKETCH_BITS // 64
+    folded = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.aggregate(
+        F.filter(sketch, lambda x, at: at % size == i), F.lit(0).cast("bigint"), lambda bits, x: bits.bitwiseXOR(x)))
+    return F.when(F.size(sketch) == size, F.col(sketch)).otherwise(folded)
+
+
+def _may_overlap(percent: int, a: str, b: str) -> Column:
+    """Whether brief sketches allow the pair to be similar enough; a plain sum, so that a join can test it."""
+    differ = sum(F.bit_count(F.get(f"{a}.brief", F.lit(i)).bitwiseXOR(F.get(f"{b}.brief", F.lit(i))))
+                 for i in range(SKETCH_BITS // 64))
+    both = F.col(f"{a}.p.size") + F.col(f"{b}.p.size")
+    return (both - differ) * (100 + percent) >= 2 * both * percent
+
+
 def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough.
 
@@ -225,19 +242,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
 
     # Pairs of a list that the first step has left in different components.
     labels = components(links)
-    labelled = members.join(labels, "node", "left").select("group", "node", F.coalesce("component", "node").alias("label"))
+    labelled = nodes.join(labels, "node", "left").select("group", "node", F.coalesce("component", "node").alias("label"),
+                                                         _brief("sketch").alias("brief"))
     inside = labelled.join(several, "group", "left_semi").join(
         nodes.select("group", F.struct(F.lit(0).alias("pos"), "size").alias("p")).dropDuplicates(["group"]), "group")
     entries = (postings.select("shingle", F.col("p.group").alias("group"), F.struct("p.pos", "p.size").alias("p"))
-               .join(labelled, "group").select("shingle", "node", "label", "p")
-               .unionByName(inside.select(F.xxhash64("group").alias("shingle"), "node", "label", "p")))
+               .join(labelled, "group").select("shingle", "node", "label", "brief", "p")
+               .unionByName(inside.select(F.xxhash64("group").alias("shingle"), "node", "label", "brief", "p")))
     sizes = entries.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("n"))
     main = (sizes.groupBy("shingle").agg(F.max(F.struct("n", "label")).alias("main"), F.count(F.lit(1)).alias("labels"))
             .where("labels > 1").select("shingle", F.col("main.label").alias("main")))
     mixed = entries.join(main, "shingle").checkpoint()
     x, y = mixed.where("label <> main").alias("x"), mixed.alias("y")
     open_pairs = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label"))
-                         & _may_link(percent, "x.p", "y.p"))
+                         & _may_link(percent, "x.p", "y.p") & _may_overlap(percent, "x", "y"))
                   .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct())
     found = components(links.unionByName(_verified(docs, nodes, open_pairs, shingle_words, percent)))
 
