@@ -30,7 +30,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from crowdlens.llm.words import bound_batches, small_batches
 
-KEPT_WORDS, KEPT_PIECES, KEPT_PAIRS = 800_000, 500_000, 500_000
+KEPT_WORDS, KEPT_PIECES, KEPT_PAIRS = 500_000, 300_000, 300_000
 BLOCK_CHARS = 1 << 20
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
