@@ -55,7 +55,8 @@ class WordCachingEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        names = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.names = re.compile("|".join(map(re.escape, names)) or "(?!)")
         self.bits = (self.tokenizer.get_vocab_size() - 1).bit_length()
         self.after_space: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
@@ -71,14 +72,20 @@ class WordCachingEncoder:
         return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in cut]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        """The tokens of each text as little-endian 32-bit integers."""
+        """The tokens of each text as little-endian 32-bit integers.
+
+        A text that names a special token is left to the tokenizer as a whole.
+        """
+        named = {i: np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes()
+                 for i, t in enumerate(texts) if self.names.search(t)}
+        texts = ["" if i in named else t for i, t in enumerate(texts)]
         cut = [[t] if re.search(r"\s\s", t) else t.split(" ") for t in texts]
         if len(self.after_space) > REMEMBERED_WORDS:
             self.after_space.clear()
         new = list({w for words in cut for w in words[1:]}.difference(self.after_space))
         self.after_space.update(zip(new, self._encode([" " + w for w in new])))
-        return [b"".join([first, *map(self.after_space.__getitem__, words[1:])])
-                for first, words in zip(self._encode([words[0] for words in cut]), cut)]
+        return [named.get(i) or b"".join([first, *map(self.after_space.__getitem__, words[1:])])
+                for i, (first, words) in enumerate(zip(self._encode([words[0] for words in cut]), cut))]
 
 
 @lru_cache(maxsize=1)

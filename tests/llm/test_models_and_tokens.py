@@ -122,7 +122,6 @@ def test_token_files_return_what_the_tokenizer_gives(spark, tmp_path):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     rng = random.Random(6)
     texts = ODD + [prose(rng, rng.randrange(30)) for _ in range(60)]
     df = spark.createDataFrame([(3 * i, t, 0) for i, t in enumerate(texts)], "doc_id bigint, text string, start int")
