@@ -39,6 +39,7 @@ STATE_STORE = {"spark.sql.streaming.stateStore.providerClass":
 _UPDATES = "times array<bigint>, ids array<bigint>, increments array<double>, steps array<bigint>, shares array<bigint>"
 _MATCH = ("first_time bigint, first_id bigint, opening bigint, hours array<bigint>, starts array<bigint>, "
           "ends array<bigint>, full_times array<bigint>, full_ids array<bigint>, alert_time bigint, alert_id bigint")
+_ARRIVING = ("time", "update_id", "opening", "hour", "increment", "step")
 _NONE = -(1 << 62)
 
 
@@ -53,14 +54,18 @@ class MatchShares(StatefulProcessor):
         self.match = handle.getValueState("match", _MATCH)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        arrived = pd.concat(rows).drop_duplicates("update_id").sort_values(["time", "update_id"])
-        first = (int(arrived["time"].iloc[0]), int(arrived["update_id"].iloc[0]), int(arrived["opening"].iloc[0]))
+        new: dict[int, dict[int, tuple]] = {}
+        firsts = []
+        for frame in rows:
+            for time, update, opening, hour, increment, step in zip(*(frame[c].tolist() for c in _ARRIVING)):
+                new.setdefault(hour, {})[update] = (time, update, None if increment != increment else increment, step, _NONE)
+                firsts.append((time, update, opening))
+        first = min(firsts)
         old_alert, known = (_NONE, _NONE), {}
         if self.match.exists():
             *before, hours, starts, ends, full_times, full_ids, alert_time, alert_id = self.match.get()
             first, old_alert = min(first, tuple(before)), (alert_time, alert_id)
             known = {h: row for h, *row in zip(hours, starts, ends, full_times, full_ids)}
-        new = {int(hour): part for hour, part in arrived.groupby("hour")}
         share, changed = first[2], []
         for hour in sorted({*known, *new}):
             if hour not in new and known[hour][0] == share:
@@ -68,8 +73,7 @@ class MatchShares(StatefulProcessor):
                 continue
             held = list(zip(*self.updates.getValue((hour,)))) if hour in known else []
             ids = {row[1] for row in held}
-            held += [(int(r.time), int(r.update_id), None if pd.isna(r.increment) else float(r.increment), int(r.step), _NONE)
-                     for r in (new[hour].itertuples() if hour in new else ()) if int(r.update_id) not in ids]
+            held += [row for update, row in new.get(hour, {}).items() if update not in ids]
             state, start = [], share
             for time, update, increment, step, old in sorted(held, key=lambda row: row[:2]):
                 share = min(FULL, share + step)
@@ -81,11 +85,11 @@ class MatchShares(StatefulProcessor):
             self.updates.updateValue((hour,), tuple(map(list, zip(*state))))
         alert = next(((time, update) for _, (_, _, time, update) in sorted(known.items()) if time != _NONE), (_NONE, _NONE))
         self.match.update((*first, *map(list, zip(*[(h, *row) for h, row in sorted(known.items())])), *alert))
-        if not self.alerts:
-            yield pd.DataFrame(changed, columns=["update_id", "time", "increment", "share"]).assign(match_id=key[0])
-        elif alert != old_alert:
-            yield pd.DataFrame([(alert[1], alert[0], None, FULL)],
-                               columns=["update_id", "time", "increment", "share"]).assign(match_id=key[0])
+        if self.alerts:
+            changed = [(alert[1], alert[0], None, FULL)] if alert != old_alert else []
+        if changed:
+            yield pd.DataFrame([(*row, key[0]) for row in changed],
+                               columns=["update_id", "time", "increment", "share", "match_id"])
 
     def close(self) -> None:
         pass
