@@ -1,25 +1,29 @@
 """Language-model scores from a log-frequency Bloom filter.
 
-The filter keeps n-gram counts without keeping the n-grams: a count is rounded
-down to a power of two, and the n-gram is entered once for every power up to
-it. Probing level after level until one is missing gives the count back, never
-too low. The filter grows with the corpus, so it is built in pieces that each
-hold an equal share of the fingerprints. Scoring gets them in parts of bounded
-size and holds one part at a time.
+The filter keeps n-gram counts without keeping the n-grams. A count is rounded
+to five significant bits; the n-gram is entered once for every power of two up
+to it, and once for every further bit that is set. Repeated membership probes
+give the count back, never too low. The filter grows with the corpus, so it is
+built in pieces that each hold an equal share of the fingerprints. Scoring gets
+them in parts of bounded size and holds one part at a time.
 
 All pairs of words are entered, and all words but the frequent ones. Frequent
 words make up at least 2**-20 of all tokens each, so there are at most 2**20,
 and their exact counts are in memory. Those of the other words, which the
 unigram score needs, are joined.
 
-A word's probability is mixed from how often it follows the word before it and
-how often it occurs at all, so the probabilities after any word add up to one
-without weights of its own.
+A word's probability after another one is its count there plus ``PRIOR`` times
+its own frequency, over the count of the word before plus ``PRIOR``. So the
+probabilities after any word add up to one. N-grams that the filter takes for
+known would add to that sum, once for every word of the vocabulary; how many
+entries say that an n-gram is known therefore follows the vocabulary's size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +40,16 @@ SCORE_CHUNK = 1 << 21   # tokens that are looked up together
 PIECE_TOKENS = 1 << 21  # n-grams of the text behind one piece of the filter
 PART_BYTES = 32 << 20   # of the filter that a worker holds at a time
 ADDED = 0.1             # added to every count
-DISCOUNT = 0.1          # weight of a word's own frequency after a known word
+PRIOR = 100             # occurrences that a word's own frequency weighs as much as
+BLOCK_ENTRIES = 5       # entries of the filter for each of its 64-bit blocks
+FALSE_HITS = 0.0094     # share of missing entries that a filter so filled contains
+FRACTION_BITS = 4       # significant bits of a count after the first
 _END = np.uint64(0x5851F42D4C957F2D)
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
-_LEVELS = words.mix(np.arange(1, 65, dtype=np.uint64))
+# Entries of an n-gram by number: that it is known, its powers of two (two
+# entries each) and the other bits of its count.
+_POWERS, _FRACTION = 16, 150
+_SLOTS = words.mix(np.arange(1, 161, dtype=np.uint64))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -70,72 +80,136 @@ def _positions(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nd
     return at, table[at] == values
 
 
-def _count(docs: DataFrame, select: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """Rows (key, n): how often each n-gram that ``select`` takes from the
-    tokens occurs in a chunk of the texts."""
+def _count(docs: DataFrame, select: Callable[[np.ndarray], np.ndarray],
+           pack: Callable[[np.ndarray, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+    """How often each n-gram that ``select`` takes from the tokens occurs in a
+    chunk of the texts, as rows made by ``pack``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
-
-        def flush() -> pa.RecordBatch:
-            key, times = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(times)], ["key", "n"])
-
         for batch in words.small_batches(batches, "text"):
             held.append(select(_tokens(batch["text"])[0]))
             if sum(map(len, held)) >= COUNT_CHUNK:
-                yield flush()
+                yield pack(*np.unique(np.concatenate(held), return_counts=True))
                 held = []
         if held:
-            yield flush()
+            yield pack(*np.unique(np.concatenate(held), return_counts=True))
+
+    return docs.select("text").mapInArrow(run, schema)
+
+
+def _rows(key: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
+
+
+def _piece_of(key: np.ndarray, pieces: int) -> np.ndarray:
+    """The piece of the filter that holds an n-gram; larger keys are in later ones."""
+    return ((key >> np.uint64(32)) * np.uint64(pieces) >> np.uint64(32)).astype(np.int64)
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """Numbers with their first bytes together, then their second ones and so
+    on: small numbers leave runs of zeros, which compression removes."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+PACKED = "piece int, keys binary, counts binary"
 
-    return docs.select("text").mapInArrow(run, "key bigint, n bigint")
 
+def _packed(key: np.ndarray, n: np.ndarray, pieces: int) -> pa.RecordBatch:
+    """Sorted n-grams and their counts as one row for each piece of the filter."""
+    piece = _piece_of(key, pieces)
+    present = np.unique(piece)
+    cuts = np.append(np.searchsorted(piece, present), len(piece))
+    spans = list(zip(cuts, cuts[1:]))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(present, pa.int32()),
+         pa.array([_planes(np.diff(key[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
+         pa.array([_planes(n[a:b].astype(np.uint64)) for a, b in spans], pa.binary())], ["piece", "keys", "counts"])
 
-def _blocks(key: np.ndarray, level: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Block and bits of (n-gram, level) in the filter."""
-    h = words.mix(key + _LEVELS[level])
+
+def _pack_rows(counts: DataFrame, pieces: int) -> DataFrame:
+    """Rows (key, n) in the packed form."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key = batch["key"].to_numpy().view(np.uint64)
+            order = np.argsort(key)
+            yield _packed(key[order], batch["n"].to_numpy()[order], pieces)
+
+    return counts.select("key", "n").mapInArrow(run, PACKED)
+
+
+def known_entries(distinct: int) -> int:
+    """Entries that say an n-gram is known. With so many, the words of the
+    vocabulary that seem to follow another one by mistake weigh less than a
+    hundredth of ``PRIOR``."""
+    return max(3, math.ceil(math.log(100 * max(distinct, 1) / PRIOR) / -math.log(FALSE_HITS)))
+
+
+def _blocks(key: np.ndarray, slot: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Block and bits of an n-gram's entry in the filter."""
+    h = words.mix(key + _SLOTS[slot])
     mask = np.zeros(len(h), np.uint64)
     for i in range(4):
         mask |= np.uint64(1) << ((h >> np.uint64(6 * i)) & np.uint64(63))
     return ((h >> np.uint64(24)) % np.uint64(size)).astype(np.int64), mask
 
 
-def filter_counts(bits: np.ndarray, key: np.ndarray) -> np.ndarray:
-    """Approximate counts of n-grams: the middle of the highest level they pass."""
-    level, active = np.zeros(len(key), np.int64), np.arange(len(key))
-    while len(active):
-        step = int(level[active[0]]) + 1
-        block, mask = _blocks(key[active], step, len(bits))
-        active = active[(bits[block] & mask) == mask]
-        level[active] = step
-        if step > 62:
-            break
-    return np.where(level > 0, np.maximum(1.0, 0.7 * 2.0 ** level), 0.0)
+def filter_counts(bits: np.ndarray, key: np.ndarray, entries: int) -> np.ndarray:
+    """Counts of n-grams, to five significant bits; 0 for unknown ones."""
+    def passing(at: np.ndarray, slot: int) -> np.ndarray:
+        block, mask = _blocks(key[at], slot, len(bits))
+        return at[(bits[block] & mask) == mask]
 
+    known = np.arange(len(key))
+    for slot in range(entries):
+        known = passing(known, slot)
+    power, found = np.zeros(len(key), np.int64), np.zeros(len(key))
+    found[known] = 1
+    active = known
+    while len(active) and power[active[0]] < 62:
+        active = passing(passing(active, _POWERS + 2 * int(power[active[0]])), _POWERS + 2 * int(power[active[0]]) + 1)
+        power[active] += 1
+    for bit in range(1, FRACTION_BITS + 1):
+        found[passing(known[power[known] >= bit], _FRACTION + bit)] += 2.0 ** -bit
+    return found * 2.0 ** power
 
-def _piece(key: np.ndarray, n: np.ndarray) -> np.ndarray:
+
+def build_filter(key: np.ndarray, n: np.ndarray, entries: int) -> np.ndarray:
     """A filter over n-grams, sized by its entries; counts of equal keys are added."""
     key, at = np.unique(key, return_inverse=True)
-    levels = np.frexp(np.bincount(at, weights=n))[1]
-    bits = np.zeros(max(64, int(levels.sum()) // 3), np.uint64)
-    for level in range(1, int(levels.max(initial=0)) + 1):
-        np.bitwise_or.at(bits, *_blocks(key[levels >= level], level, len(bits)))
+    count = np.bincount(at, weights=n)
+    step = 2.0 ** np.maximum(np.frexp(count)[1] - 1 - FRACTION_BITS, 0)
+    count = np.round(count / step) * step
+    power = np.frexp(count)[1] - 1
+    fraction = (count / 2.0 ** power * 2 ** FRACTION_BITS).astype(np.int64)
+    chosen = [(slot, slice(None)) for slot in range(entries)]
+    chosen += [(_POWERS + 2 * p + i, power > p) for p in range(int(power.max(initial=0))) for i in (0, 1)]
+    chosen += [(_FRACTION + b, (fraction >> (FRACTION_BITS - b)) & 1 == 1) for b in range(1, FRACTION_BITS + 1)]
+    bits = np.zeros(max(64, sum(len(key[own]) for _, own in chosen) // BLOCK_ENTRIES), np.uint64)
+    for slot, own in chosen:
+        np.bitwise_or.at(bits, *_blocks(key[own], slot, len(bits)))
     return bits
 
 
-def _build_parts(ngrams: DataFrame, pieces: int) -> list[Broadcast]:
-    """The filter over rows (key, n) in parts, each a dict of pieces by number."""
+def _build_parts(packed: DataFrame, pieces: int, entries: int) -> list[Broadcast]:
+    """The filter over packed n-grams in parts, each a dict of pieces by number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [(b["key"].to_numpy().view(np.uint64), b["n"].to_numpy()) for b in batches if b.num_rows]
-        if held:
-            key, n = (np.concatenate(x) for x in zip(*held))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([int(key[0] >> np.uint64(32)) % pieces], pa.int32()), pa.array([_piece(key, n).tobytes()])],
-                ["piece", "bits"])
-
-    number = F.pmod(F.shiftrightunsigned("key", 32), F.lit(pieces)).cast("int")
-    built = ngrams.repartitionById(pieces, number).mapInArrow(run, "piece int, bits binary").checkpoint()
-    context = ngrams.sparkSession.sparkContext
+        keys, counts, number = [], [], None
+        for batch in batches:
+            for piece, key, n in zip(*(batch[c].to_pylist() for c in ("piece", "keys", "counts"))):
+                keys.append(np.cumsum(_from_planes(key), dtype=np.uint64))
+                counts.append(_from_planes(n))
+                number = piece
+        if keys:
+            bits = build_filter(np.concatenate(keys), np.concatenate(counts), entries)
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([bits.tobytes()])], ["piece", "bits"])
+
+    built = packed.repartitionById(pieces, F.col("piece")).mapInArrow(run, "piece int, bits binary").checkpoint()
+    context = packed.sparkSession.sparkContext
     parts, held, size = [], {}, 0
     for row in built.coalesce(-(-pieces // 8)).toLocalIterator():
         held[row.piece] = np.frombuffer(row.bits, np.uint64)
@@ -153,16 +227,16 @@ def _read(part: Broadcast) -> dict[int, np.ndarray]:
     return part.load_from_path(path) if path else part.value
 
 
-def _look_up(parts: list[Broadcast], pieces: int, key: np.ndarray) -> np.ndarray:
-    """Approximate counts of n-grams, one part of the filter after the other."""
-    piece = ((key >> np.uint64(32)) % np.uint64(pieces)).astype(np.min_scalar_type(pieces))
+def _look_up(parts: list[Broadcast], pieces: int, entries: int, key: np.ndarray) -> np.ndarray:
+    """Counts of n-grams, one part of the filter after the other."""
+    piece = _piece_of(key, pieces).astype(np.min_scalar_type(pieces))
     order = np.argsort(piece, kind="stable")
     ends = np.concatenate([[0], np.cumsum(np.bincount(piece, minlength=pieces))])
     found = np.zeros(len(key))
     for part in parts:
         for number, bits in _read(part).items():
             own = order[ends[number]:ends[number + 1]]
-            found[own] = filter_counts(bits, key[own])
+            found[own] = filter_counts(bits, key[own], entries)
     return found
 
 
@@ -175,14 +249,10 @@ def _model(counts: DataFrame) -> dict:
     return {"total": total, "distinct": distinct, "frequent": frequent[order], "times": top["n"].to_numpy()[order]}
 
 
-def _mixed(count: np.ndarray, pair: np.ndarray, alone: np.ndarray) -> np.ndarray:
-    """log10 probability of each token after the one before it.
-
-    The last token ends a text, as does the one before the first.
-    """
-    before = np.roll(count, 1)
-    follows = np.minimum(pair / np.maximum(before, 1), 1)
-    return np.log10(np.where(before > 0, (1 - DISCOUNT) * follows + DISCOUNT * alone, alone))
+def probability(pair: np.ndarray, before: np.ndarray, alone: np.ndarray) -> np.ndarray:
+    """Probability of words from their counts after the word before, the count
+    of that word, and their own frequencies."""
+    return (np.minimum(pair, before) + PRIOR * alone) / (before + PRIOR)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -217,23 +287,26 @@ def score_texts(docs: DataFrame) -> DataFrame:
     storage_root(spark)
     words.bound_batches(spark)
     train = docs.where(~held_out(F.col("doc_id")))
-    counts = _count(train, lambda tokens: tokens).groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
+    counts = _count(train, lambda tokens: tokens, _rows, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
     model = _model(counts)
     total, whole = model["total"], model["total"] + ADDED * (model["distinct"] + 1)
     pieces = -(-total // PIECE_TOKENS) or 1
-    pairs = _count(train, lambda tokens: _pairs(_contexts(tokens), tokens))
-    parts = _build_parts(pairs.unionByName(counts.where(F.col("n") < total * FREQUENT_SHARE)), pieces)
+    entries = known_entries(model["distinct"])
+    pairs = _count(train, lambda tokens: _pairs(_contexts(tokens), tokens), partial(_packed, pieces=pieces), PACKED)
+    rare = _pack_rows(counts.where(F.col("n") < total * FREQUENT_SHARE), pieces)
+    parts = _build_parts(pairs.unionByName(rare), pieces, entries)
     shared = spark.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         for doc_id, tokens, first in _chunks(batches):
             at, known = _positions(m["frequent"], tokens)
-            found = _look_up(parts, pieces, np.concatenate([_pairs(_contexts(tokens), tokens), tokens[~known]]))
+            found = _look_up(parts, pieces, entries, np.concatenate([_pairs(_contexts(tokens), tokens), tokens[~known]]))
             count = np.zeros(len(tokens))
             count[known], count[~known] = m["times"][at[known]], found[len(tokens):]
             alone = (count + ADDED) / whole
-            score = _mixed(count, found[:len(tokens)], alone)
+            # The last token ends a text, as does the one before the first.
+            score = np.log10(probability(found[:len(tokens)], np.roll(count, 1), alone))
             exact = np.where(known, np.log10(alone), 0.0)
             begins, rare = first[:-1], np.concatenate([[0], np.cumsum(~known)])[first]
             yield pa.RecordBatch.from_arrays(

@@ -71,15 +71,32 @@ def test_unigram_scores_are_exact(spark):
 
 
 def test_filter_never_counts_too_low():
-    keys = np.random.default_rng(1).integers(1, 1 << 62, 5000, dtype=np.uint64)
-    levels = np.arange(5000) % 12 + 1
-    bits = np.zeros(1 << 13, np.uint64)
-    for level in range(1, 13):
-        np.bitwise_or.at(bits, *count_filter._blocks(keys[levels >= level], level, len(bits)))
-    found = count_filter.filter_counts(bits, keys)
-    assert (found >= np.maximum(1, 0.7 * 2.0 ** levels)).all()
-    assert (found == np.maximum(1, 0.7 * 2.0 ** levels)).mean() > 0.6
-    assert (count_filter.filter_counts(bits, keys + np.uint64(1)) == 0).mean() > 0.6
+    keys = np.random.default_rng(1).integers(1, 1 << 62, 60_000, dtype=np.uint64)
+    true = np.concatenate([np.full(30_000, 1), np.arange(30_000) + 1])
+    bits = count_filter.build_filter(keys, true, 3)
+    found = count_filter.filter_counts(bits, keys, 3)
+    assert (found >= true * (1 - 2 ** -5)).all()
+    assert (found[true < 32] == true[true < 32]).mean() > 0.97
+    assert found.sum() == pytest.approx(true.sum(), rel=0.01)
+    assert count_filter.filter_counts(bits, keys + np.uint64(1), 3).sum() <= 3
+
+
+def test_probabilities_after_any_word_add_up_to_one():
+    """Over 200,000 words and a million pairs, after rare, frequent and unseen words."""
+    rng = np.random.default_rng(8)
+    size, contexts = 200_000, [1, 2, 7, 60, 4000, 300_000, 0]
+    vocabulary = rng.integers(1, 1 << 62, size, dtype=np.uint64)
+    keys, counts = [rng.integers(1, 1 << 62, 1_000_000, dtype=np.uint64)], [np.minimum(rng.zipf(1.8, 1_000_000), 10_000)]
+    for word, times in enumerate(contexts):
+        after, n = np.unique(np.minimum(rng.zipf(1.3, times), size) - 1, return_counts=True)
+        keys.append(count_filter._pairs(vocabulary[word:word + 1], vocabulary[after]))
+        counts.append(n)
+    entries = count_filter.known_entries(size)
+    bits = count_filter.build_filter(np.concatenate(keys), np.concatenate(counts), entries)
+    alone = np.full(size, 1 / size)
+    for word, times in enumerate(contexts):
+        pair = count_filter.filter_counts(bits, count_filter._pairs(vocabulary[word:word + 1], vocabulary), entries)
+        assert count_filter.probability(pair, times, alone).sum() == pytest.approx(1, abs=0.01)
 
 
 def test_pairs_of_rare_words_count_in_a_large_corpus(spark):
@@ -97,12 +114,12 @@ def test_filter_in_many_parts_holds_every_ngram(spark, monkeypatch):
     monkeypatch.setattr(count_filter, "PART_BYTES", 20_000)
     keys = np.random.default_rng(3).integers(-1 << 63, (1 << 63) - 1, 30_000)
     rows = spark.createDataFrame([(int(k), 1 + i % 5) for i, k in enumerate(keys)] * 2, "key bigint, n bigint")
-    parts = count_filter._build_parts(rows, 23)
+    parts = count_filter._build_parts(count_filter._pack_rows(rows, 23), 23, 3)
     assert len(parts) > 3 and sum(len(p.value) for p in parts) == 23
-    found = count_filter._look_up(parts, 23, keys.view(np.uint64))
-    true = np.maximum(1, 0.7 * 2.0 ** np.frexp(2 * (1 + np.arange(30_000) % 5))[1])
+    found = count_filter._look_up(parts, 23, 3, keys.view(np.uint64))
+    true = 2 * (1 + np.arange(30_000) % 5)
     assert (found >= true).all() and (found == true).mean() > 0.95
-    assert (count_filter._look_up(parts, 23, keys.view(np.uint64) + np.uint64(1)) == 0).mean() > 0.95
+    assert (count_filter._look_up(parts, 23, 3, keys.view(np.uint64) + np.uint64(1)) == 0).mean() > 0.999
 
 
 @pytest.mark.parametrize("n", [0, 1, 511, 512, 2500])
