@@ -144,9 +144,9 @@ def _pack_rows(counts: DataFrame, pieces: int) -> DataFrame:
 
 def known_entries(distinct: int) -> int:
     """Entries that say an n-gram is known. With so many, the words of the
-    vocabulary that seem to follow another one by mistake weigh less than a
-    hundredth of ``PRIOR``."""
-    return max(3, math.ceil(math.log(100 * max(distinct, 1) / PRIOR) / -math.log(FALSE_HITS)))
+    vocabulary that seem to follow another one by mistake weigh less than three
+    hundredths of ``PRIOR``; with up to a million words, less than one."""
+    return max(3, math.ceil(math.log(max(distinct, 1) / (0.03 * PRIOR)) / -math.log(FALSE_HITS)))
 
 
 def _blocks(key: np.ndarray, slot: int, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -211,7 +211,7 @@ def _build_parts(packed: DataFrame, pieces: int, entries: int) -> list[Broadcast
     built = packed.repartitionById(pieces, F.col("piece")).mapInArrow(run, "piece int, bits binary").checkpoint()
     context = packed.sparkSession.sparkContext
     parts, held, size = [], {}, 0
-    for row in built.coalesce(-(-pieces // 8)).toLocalIterator():
+    for row in built.coalesce(-(-pieces // 3)).toLocalIterator():
         held[row.piece] = np.frombuffer(row.bits, np.uint64)
         size += len(row.bits)
         if size >= PART_BYTES:
@@ -229,15 +229,14 @@ def _read(part: Broadcast) -> dict[int, np.ndarray]:
 
 def _look_up(parts: list[Broadcast], pieces: int, entries: int, key: np.ndarray) -> np.ndarray:
     """Counts of n-grams, one part of the filter after the other."""
-    piece = _piece_of(key, pieces).astype(np.min_scalar_type(pieces))
-    order = np.argsort(piece, kind="stable")
-    ends = np.concatenate([[0], np.cumsum(np.bincount(piece, minlength=pieces))])
-    found = np.zeros(len(key))
+    distinct, at = np.unique(key, return_inverse=True)
+    ends = np.searchsorted(_piece_of(distinct, pieces), np.arange(pieces + 1))
+    found = np.zeros(len(distinct))
     for part in parts:
         for number, bits in _read(part).items():
-            own = order[ends[number]:ends[number + 1]]
-            found[own] = filter_counts(bits, key[own], entries)
-    return found
+            own = slice(ends[number], ends[number + 1])
+            found[own] = filter_counts(bits, distinct[own], entries)
+    return found[at]
 
 
 def _model(counts: DataFrame) -> dict:
