@@ -24,6 +24,7 @@ from crowdlens.session import storage_root
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
+BLOCK_WORDS = 512  # of a text that its positions carry along
 FILTER_BLOCKS = 1 << 16
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -67,13 +68,26 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     storage_root(docs.sparkSession)
     windows = _windows(items, window, shingle).checkpoint()
     widths = sorted(r[0] for r in windows.select("width").distinct().collect())  # at most ``shingle`` values
-    texts = docs.select(F.col("doc_id").alias("doc_id"), text_words(F.col("text")).alias("words"))
+    texts = docs.select(F.col("doc_id").alias("doc_id"), text_words(F.col("text")).alias("all"))
+
+    # Each position needs the words around it alone, so long texts are cut into
+    # blocks that overlap by a window on both sides.
+    def block(start: Column) -> Column:
+        first = F.greatest(start - window, F.lit(0))
+        return F.struct(start.alias("start"), first.alias("first"), F.slice(
+            "all", first + 1, start - first + BLOCK_WORDS + window + shingle).alias("words"))
+
+    starts = F.sequence(F.lit(0), F.greatest(F.size("all") - 1, F.lit(0)), F.lit(BLOCK_WORDS))
+    blocks = texts.select("doc_id", F.size("all").alias("n_words"), F.explode(F.transform(starts, block)).alias("b"))
+    blocks = blocks.select("doc_id", "n_words", "b.start", "b.first", "b.words")
 
     def shingles(first: int) -> DataFrame:
         """Every position of every text, from ``first`` on, with the shingles there."""
-        at = texts.select("doc_id", "words", F.explode(F.sequence(F.lit(first), F.size("words"))).alias("at"))
-        hashes = F.array(*[_shingle(F.col("words"), F.col("at"), w) for w in widths or [shingle]])
-        return at.select("doc_id", "words", "at", F.explode(hashes).alias("shingle"))
+        begin = F.when(F.col("start") == 0, F.lit(first)).otherwise(F.col("start"))
+        end = F.greatest(F.least(F.col("start") + BLOCK_WORDS, F.col("n_words")) - 1, begin)
+        at = blocks.select("*", F.explode(F.sequence(begin, end)).alias("at"))
+        hashes = F.array(*[_shingle(F.col("words"), F.col("at") - F.col("first"), w) for w in widths or [shingle]])
+        return at.select("doc_id", "n_words", "first", "words", "at", F.explode(hashes).alias("shingle"))
 
     key = F.col("shingle")
     known = blocked_filter(windows, key, FILTER_BLOCKS)
@@ -88,8 +102,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     document = F.col("at") < 0
     around = F.greatest(F.col("at") - window, F.lit(0))
     hits = (shingles(-1).where(document | might_contain(needed, key, FILTER_BLOCKS))
-            .select("doc_id", F.size("words").alias("n_words"), "at", around.alias("from"),
-                    F.when(~document, F.slice("words", around + 1, F.lit(2 * window + 1))).alias("near"),
+            .select("doc_id", "n_words", "at", around.alias("from"),
+                    F.when(~document, F.slice("words", around - F.col("first") + 1, F.lit(2 * window + 1))).alias("near"),
                     F.when(document, F.xxhash64("doc_id")).otherwise(key).alias("shingle")))
     begin = F.col("at") - F.col("offset")
     there = F.slice("near", F.greatest(begin - F.col("from"), F.lit(0)) + 1, F.size("window"))

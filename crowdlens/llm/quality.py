@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from crowdlens.llm import words
 
 PASSAGE_BYTES = 1000
-MAX_PASSAGES = 128       # longer documents get longer passages, never fewer words
 TRAIN_DOCUMENTS = 8000   # labelled documents that training uses at most
+TRAIN_PASSAGES = 128     # passages of one document that training uses at most
 KEEP_SCORE = 0.7
 STEPS, BATCH, RATE = 1500, 128, 4e-3
 CODE, GATE = 24, 12
@@ -40,15 +40,15 @@ FEATURES = _KINDS * _KINDS + 3
 def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Features of every passage, and the number of passages of each text.
 
-    Passages cover the whole text; an empty or null text is one empty passage.
+    Passages of equal size cover the whole text, however long it is; an empty
+    or null text is one empty passage.
     """
     data, offsets = words.text_bytes(texts)
     lengths = np.diff(offsets)
-    size = np.maximum(PASSAGE_BYTES, -(-lengths // MAX_PASSAGES))
-    counts = np.maximum(1, -(-lengths // size))
+    counts = np.maximum(1, -(-lengths // PASSAGE_BYTES))
     first = np.concatenate([[0], np.cumsum(counts)])
     text = np.repeat(np.arange(len(lengths)), counts)
-    begins = offsets[:-1][text] + (np.arange(first[-1]) - first[text]) * size[text]
+    begins = offsets[:-1][text] + (np.arange(first[-1]) - first[text]) * PASSAGE_BYTES
     n = len(begins)
     x = np.zeros((n, FEATURES), np.float32)
     if len(data):
@@ -136,7 +136,8 @@ def held_out(doc_id: Column) -> Column:
 def train(docs: DataFrame, labels: DataFrame, most: int = TRAIN_DOCUMENTS) -> dict:
     """Learn from labelled documents that are not held out, ``most`` at most.
 
-    Of more labelled documents a fixed random choice is used. Rows of
+    Of more labelled documents a fixed random choice is used, and of a very
+    long one ``TRAIN_PASSAGES`` passages from all over the text. Rows of
     ``labels`` without identifier or quality are left out. Without any labels
     every document scores 0.5.
     """
@@ -149,6 +150,9 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAIN_DOCUMENTS) -> di
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.small_batches(batches, "text"):
             x, counts = encode_passages(batch["text"])
+            starts = np.concatenate([[0], np.cumsum(counts)[:-1]])
+            counts, all_counts = np.minimum(counts, TRAIN_PASSAGES), counts
+            x = x[np.concatenate([a + np.arange(n) * whole // n for a, n, whole in zip(starts, counts, all_counts)])]
             first = np.concatenate([[0], np.cumsum(counts)])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["quality"].cast(pa.int32()), pa.array(counts, pa.int32()),

@@ -10,6 +10,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from crowdlens.llm import count_filter, piece_lattice, quality, token_files
@@ -45,6 +46,14 @@ def test_classifier_tells_held_out_documents(spark):
     assert [round(r.score, 6) for r in alone] == [0.5]
 
 
+def test_passages_keep_their_size_at_every_length():
+    rng = random.Random(1)
+    long = prose(rng, 60_000)
+    x, counts = quality.encode_passages(pa.array([long, "short", long[:1000]]))
+    assert counts.tolist() == [-(-len(long) // 1000), 1, 1]
+    assert np.allclose(x[0, :-3], x[-1, :-3], atol=0.05)
+
+
 def test_gradient_step_lowers_the_loss():
     rng = np.random.default_rng(0)
     counts = rng.integers(1, 5, 200)

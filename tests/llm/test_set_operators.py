@@ -108,6 +108,11 @@ def test_passages_equal_comparing_all_places(spark):
         part = rng.choice(items[:8]).split()
         cut = part[rng.randrange(3):][:rng.randrange(5, 40)]
         docs.append(" ".join(rng.choices(["other", "words", "v3"], k=rng.randrange(30)) + cut * rng.randrange(1, 3)))
+    # Long texts with passages on and around the places where they are cut.
+    for place in (500, 505, 511, 512, 513, 1020, 1024):
+        words = rng.choices(["other", "words", "v3"], k=1500)
+        docs.append(" ".join(words[:place] + items[6].split()[:12] + words[place:]))
+    docs += [" ".join(["other"] * 502 + items[4].split()), " ".join(["other"] * 512), " ".join(["other"] * 512 + ["v1"])]
     windows = defaultdict(set)
     for i, text in enumerate(items):
         words = letters(text)
