@@ -18,9 +18,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowdlens.llm.rows import keep_rows
 from crowdlens.llm.words import bound_batches
 from crowdlens.session import storage_root
 
@@ -103,9 +104,17 @@ def content_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another row already holds."""
-    kept = content_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """``docs`` without the rows whose text another row already holds.
+
+    Identifiers may be null or repeated: one row stays for each text.
+    """
+    def key(digest: Column) -> Column:
+        return F.concat_ws(" ", digest, F.col("doc_id").cast("bigint").cast("string"))
+
+    keys = (content_groups(docs).groupBy(key(F.col("text_sha256")).alias("key"))
+            .agg(F.count(F.lit(1)).alias("n"), F.max("kept").alias("keep")))
+    content = F.regexp_replace(F.coalesce(docs["text"], F.lit("")), WHITE_SPACE, "")
+    return keep_rows(docs, key(F.sha2(content, 256)), keys)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

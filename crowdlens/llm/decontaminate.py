@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdlens.llm.bloom import blocked_filter, might_contain
+from crowdlens.llm.rows import document_key, drop_rows
 from crowdlens.operators.lookup import salted_join
 from crowdlens.session import storage_root
 
@@ -123,8 +124,9 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without those that hold a benchmark passage, all columns kept."""
-    found = find_passages(docs, items).where("contaminated").select("doc_id")
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
+    key = document_key(docs)
+    found = find_passages(docs.select(key.alias("doc_id"), "text"), items).where("contaminated")
+    return drop_rows(docs, key, found.select(F.col("doc_id").alias("key")))
 
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from crowdlens.llm import words
 from crowdlens.llm.bloom import blocked_filter, might_contain
 from crowdlens.llm.graph import components
+from crowdlens.llm.rows import document_key, keep_rows
 from crowdlens.operators.lookup import salted_join
 from crowdlens.session import storage_root
 
@@ -249,9 +250,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
 
 def keep_one_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of every group of near-duplicates, the one
-    with the smallest doc_id; all columns are kept."""
-    dropped = near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    with the smallest doc_id; all columns are kept.
+
+    Documents without words all stay, but rows that repeat both identifier and
+    text count as one. Rows without identifier stay only if no other one can.
+    """
+    key = document_key(docs)
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("key")).agg(
+        F.first("component_id").alias("component"), F.count(F.lit(1)).alias("n"))
+    names = docs.select(key.alias("key"), F.col("doc_id").alias("id")).distinct()
+    named = groups.join(names, "key").select("key", "n", "component", F.struct(F.col("id").isNull(), "id", "key").alias("rank"))
+    best = named.groupBy("component").agg(F.min("rank").alias("best")).select(F.col("best.key").alias("key"), F.lit(True).alias("best"))
+    return keep_rows(docs, key, named.join(best, "key", "left").select("key", "n", F.col("best").isNotNull().alias("keep")))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

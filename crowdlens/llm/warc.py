@@ -42,7 +42,7 @@ def write_archives(records: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES
 
     ``records`` has record_id (bigint, unique), url and payload (string or
     binary). A null payload is stored as an empty one, a null URL as an
-    absent header. Among equal payloads of at least ``min_revisit_bytes``
+    absent header. A record without identifier keeps its content. Among equal payloads of at least ``min_revisit_bytes``
     the smallest record_id keeps the content and the others refer to it.
     """
     payload = F.coalesce(F.col("payload").cast("binary"), F.lit(b""))
@@ -62,7 +62,7 @@ def write_archives(records: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES
                          lambda i: F.substring(content, (i * chunk_bytes + 1).cast("int"), F.lit(chunk_bytes)))
     chunks = linked.select("record_id", "url", "bytes", "digest", "refers_to", last.alias("last"),
                            F.posexplode(pieces).alias("no", "data"))
-    urn = F.concat(F.lit(f"<{_URN}"), F.col("record_id").cast("string"))
+    urn = F.concat(F.lit(f"<{_URN}"), F.coalesce(F.col("record_id").cast("string"), F.lit("")))
     first, revisit = F.col("no") == 0, F.col("refers_to").isNotNull()
 
     def line(name: str, value, when=None):
@@ -104,7 +104,8 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     record: dict = {}          # the logical record that chunks add to
 
     def number(urn: str | None) -> int | None:
-        return None if urn is None else int(urn.strip("<>").removeprefix(_URN).split(":")[0])
+        digits = (urn or "").strip("<>").removeprefix(_URN).split(":")[0]
+        return int(digits) if digits else None
 
     def close() -> None:
         """Turn the open WARC record into a chunk row."""

@@ -81,3 +81,24 @@ def test_copies_are_found_across_range_borders(spark):
         assert {(-1 if r.keep_id is None else r.keep_id, r.group_size) for r in same} == {(stays, len(members))}
         assert [-1 if r.doc_id is None else r.doc_id for r in same if r.kept] == [stays]
     assert content_sort.content_groups(df.limit(0)).count() == 0
+
+
+def test_one_row_stays_for_each_text(spark):
+    rows = [(None, "same  text"), (None, "sametext"), (None, "same  text"), (1, "other"), (1, "other"), (1, "third"),
+            (2, None), (3, " "), (4, "third"), (5, "x" * 40_000)]
+    df = spark.createDataFrame([(i, t, "clash") for i, t in rows], "doc_id bigint, text string, row string").repartition(3)
+    kept = content_sort.drop_copies(df)
+    assert kept.columns == df.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(None, "same  text"), (1, "other"), (1, "third"), (3, " "), (5, "x" * 40_000)], key=str)
+
+
+def test_pages_without_identifier_are_archived(spark, tmp_path):
+    page = "p" * 5000
+    df = spark.createDataFrame([(None, None, page), (2, "http://a", page), (3, "http://b", page)],
+                               "record_id bigint, url string, payload string")
+    warc.write_archives(df, str(tmp_path / "w"), chunk_bytes=1000)
+    got = [(r.record_id, r.record_type, r.refers_to, r.payload_bytes)
+           for r in warc.read_chunks(spark, str(tmp_path / "w")).where("is_last").collect()]
+    assert sorted(got, key=str) == sorted(
+        [(None, "response", None, 5000), (2, "response", None, 5000), (3, "revisit", 2, 5000)], key=str)

@@ -83,6 +83,19 @@ def test_text_with_a_fifth_more_appended_is_dropped(spark):
     assert {r.doc_id for r in set_join.keep_one_each(df).collect()} == {1, 3}
 
 
+def test_only_near_duplicates_are_dropped_whatever_their_ids(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    rows = [(None, text, 1), (4, text + " end", 1), (4, "another text of the same id", 1), (7, text, 1), (8, None, 1),
+            (9, "", 1), (None, "no id here", 1), (5, "twice", 1), (5, "twice", 1)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, key int").repartition(3)
+    kept = set_join.keep_one_each(df)
+    assert kept.columns == df.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[1:3] + rows[4:8], key=str)
+    items = spark.createDataFrame([(1, "another text of the same id")], "item_id bigint, text string")
+    clean = decontaminate.drop_contaminated(df, items)
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted(rows[:2] + rows[3:], key=str)
+
+
 def test_near_duplicates_of_nothing(spark):
     empty = spark.createDataFrame([], "doc_id bigint, text string")
     assert set_join.near_duplicates(empty).count() == 0
