@@ -21,7 +21,7 @@ from crowdlens.operators.lookup import lookup_join
 from crowdlens.plans.gold import with_gold
 from crowdlens.sources import bronze
 from crowdlens.sources.landing import landed
-from crowdlens.streaming.medallion import struct_of, gold_events
+from crowdlens.streaming.medallion import struct_of, gold_events, read_gold_stream
 from crowdlens.streaming.runner import RunResult, run_foreach_batch
 from crowdlens.streaming.tables import BatchTable
 from crowdlens.workspace import Workspace
@@ -95,11 +95,14 @@ def stream_latest_risk_per_match(ws: Workspace, max_files: int | None = None, st
     return _run_board(ws, "latest_risk_live", latest_state(gold_events(ws, max_files)), latest_rows, stop_after)
 
 
-def kickoff_window_state(gold: DataFrame, matches: DataFrame) -> DataFrame:
-    """Readings per risk level in the hour before each match's latest kick-off and in the hour after it."""
+def kickoff_window_state(gold: DataFrame, matches: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """Readings per risk level in the hour before each match's latest kick-off and in the hour after it.
+
+    For a stream, ``counted`` is the table it reads (see ``lookup_join``).
+    """
     kickoffs = matches.where("kickoff IS NOT NULL").groupBy("match_id").agg(F.max("kickoff").alias("kickoff"))
     offset = micros_between("event_time", "kickoff")
-    rows = lookup_join(gold, kickoffs, ["match_id"], "reading_id", "inner").where(
+    rows = lookup_join(gold, kickoffs, ["match_id"], "reading_id", "inner", counted).where(
         (offset >= -_HOUR) & (offset < _HOUR))
     return rows.groupBy("match_id").agg(
         F.max("kickoff").alias("kickoff"),
@@ -113,7 +116,7 @@ def stream_kickoff_window_board(ws: Workspace, max_files: int | None = None, sto
     Kick-offs are looked up as they are now. After a match is rescheduled,
     reset the board to count its readings anew.
     """
-    state = kickoff_window_state(gold_events(ws, max_files), landed(ws, bronze.MATCHES))
+    state = kickoff_window_state(gold_events(ws, max_files), landed(ws, bronze.MATCHES), read_gold_stream(ws))
     return _run_board(ws, "kickoff_window_risk_live", state, lambda rows: rows, stop_after)
 
 
