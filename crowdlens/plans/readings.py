@@ -10,6 +10,8 @@ match carrying a large share of all readings never lands whole in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -171,10 +173,15 @@ LEFT JOIN agg ON agg.bucket = n.bucket
 
 def approx_distinct_readings_per_match(spark: SparkSession, bronze_dir: str,
                                        rsd: float = 0.01) -> DataFrame:
-    """Rows and estimated distinct reading ids per match (HyperLogLog++)."""
+    """Rows and estimated distinct reading ids per match.
+
+    HyperLogLog sketches that grow with what they hold: most matches have few
+    readings, and a sketch of full size takes 13 KB.
+    """
+    registers = min(21, max(4, math.ceil(2 * math.log2(1.106 / rsd))))  # as a power of two
     r = bronze.readings(spark, bronze_dir).where(F.col("match_id").isNotNull())
     agg = r.groupBy("match_id").agg(F.count(F.lit(1)).alias("rows"),
-                                    F.approx_count_distinct("reading_id", rsd).alias("approx"))
+                                    F.hll_sketch_estimate(F.hll_sketch_agg("reading_id", registers)).alias("approx"))
     return agg.select("match_id", "rows", F.least("approx", "rows").alias("approx_readings"))
 
 

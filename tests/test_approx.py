@@ -6,6 +6,7 @@ from crowdlens.plans import readings, reports
 from crowdlens.plans.gold import GOLD_RISK_SQL
 from crowdlens.plans.silver import SILVER_CONTEXT_SQL
 from tests.helpers import data_dir, duck
+from tests.test_plans import plan_of
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
@@ -22,6 +23,12 @@ def test_distinct_readings_estimate(spark, folder):
         assert abs(r.approx_readings - distinct) <= (1 if distinct < 20 else 0.05 * distinct)
 
 
+def test_distinct_readings_estimate_has_small_buffers(spark):
+    # A buffer of fixed size would show as hundreds of columns per match between the two steps.
+    plan = plan_of(readings.approx_distinct_readings_per_match(spark, data_dir("sf0.001")))
+    assert "partial_" in plan and "more fields" not in plan
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_heavy_hitters(spark, folder):
     d = data_dir(folder)
