@@ -5,7 +5,13 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from crowdlens.operators import lookup
-from crowdlens.streaming.boards import kickoff_window_state
+from crowdlens.plans.silver import SILVER_CONTEXT_SQL
+from crowdlens.sources import bronze
+from crowdlens.sources.landing import append_readings, land_dimension_tables
+from crowdlens.streaming import boards
+from crowdlens.streaming.medallion import read_silver, stream_gold, stream_silver
+from crowdlens.workspace import Workspace
+from tests.helpers import assert_same, data_dir, duck
 from tests.test_plans import plan_of
 
 
@@ -26,7 +32,7 @@ def test_large_kickoff_table_is_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 0)
     gold = _readings(spark).select("*", F.timestamp_seconds("reading_id").alias("event_time"), F.lit("High").alias("risk_level"))
     matches = spark.range(5000).select(F.col("id").alias("match_id"), F.timestamp_seconds(F.lit(3000)).alias("kickoff"))
-    board = kickoff_window_state(gold, matches)
+    board = boards.kickoff_window_state(gold, matches)
     assert "Broadcast" not in plan_of(board, "simple")
     counts = {r.match_id: r.high_before + r.high_after for r in board.collect()}
     # Match 7 has every third reading, of the hour before second 3000 and the hour after it.
@@ -41,3 +47,17 @@ def test_only_frequent_keys_are_dealt_out(spark):
     assert Counter(r.name for r in joined.collect()) == {"a": 2000, "b": 2000, "c": 1, None: 3999}
     hashed = {r.match_id: r.h for r in names.select("match_id", F.xxhash64("match_id").alias("h")).collect()}
     assert hashed[7] in frequent and hashed[None] in frequent and len(frequent) <= 500
+
+
+def test_streams_with_large_lookups(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 0)
+    d = data_dir("sf0.001")
+    ws = Workspace.fresh(spark, "large-lookups")
+    land_dimension_tables(spark, d, ws)
+    append_readings(ws, bronze.readings(spark, d).repartition(3))
+    stream_silver(ws, max_files=1)
+    assert_same(read_silver(ws), duck(d), SILVER_CONTEXT_SQL)
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    stream_gold(ws)
+    boards.stream_kickoff_window_board(ws)
+    assert_same(boards.read_kickoff_window_board(ws), duck(d), boards.KICKOFF_WINDOW_BOARD_SQL)
