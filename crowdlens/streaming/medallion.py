@@ -63,10 +63,15 @@ def readings_stream(ws: Workspace, max_files: int | None = None) -> DataFrame:
 
 def stream_silver(ws: Workspace, max_files: int | None = None, stop_after=None) -> RunResult:
     """Enrich the readings appended since the last run and append them to silver."""
+    kept: list[DataFrame] = []
     silver = enrich_frame(readings_stream(ws, max_files), landed(ws, bronze.MATCHES),
                           landed(ws, bronze.STADIUMS), landed(ws, bronze.RIVALRIES),
-                          counted=landed(ws, bronze.READINGS))
-    return run_append(silver.select(*SILVER_COLUMNS), silver_table(ws), stop_after=stop_after)
+                          counted=landed(ws, bronze.READINGS), kept=kept)
+    try:
+        return run_append(silver.select(*SILVER_COLUMNS), silver_table(ws), stop_after=stop_after)
+    finally:
+        for lookup in kept:
+            lookup.unpersist()
 
 
 def full_refresh_silver(ws: Workspace, max_files: int | None = None) -> RunResult:

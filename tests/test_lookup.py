@@ -49,6 +49,19 @@ def test_only_frequent_keys_are_dealt_out(spark):
     assert hashed[7] in frequent and hashed[None] in frequent and len(frequent) <= 500
 
 
+def test_kept_lookup_is_not_shuffled_again(spark):
+    kept = []
+    names = spark.range(5000).select(F.col("id").alias("match_id"), F.lit("a").alias("name"))
+    joined = lookup.dealt_join(_readings(spark), names, ["match_id"], "reading_id", "left", [], kept=kept)
+    try:
+        plan = plan_of(joined, "simple")
+        outside = plan[plan.index("SortMergeJoin"):plan.index("InMemoryRelation")]
+        assert outside.count("Exchange") == 1  # that of the readings
+        assert joined.where("name IS NOT NULL").count() == _readings(spark).where("match_id < 5000").count()
+    finally:
+        kept[0].unpersist()
+
+
 def test_streams_with_large_lookups(spark, monkeypatch):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 0)
     d = data_dir("sf0.001")
