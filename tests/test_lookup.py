@@ -4,6 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from crowdlens.ml.model import holdout_split
 from crowdlens.operators import lookup
 from crowdlens.plans.silver import SILVER_CONTEXT_SQL
 from crowdlens.sources import bronze
@@ -49,6 +50,16 @@ def test_only_frequent_keys_are_dealt_out(spark):
     assert hashed[7] in frequent and hashed[None] in frequent and len(frequent) <= 500
 
 
+def test_large_joins_are_dealt_out_by_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(lookup, "ROWS_A_TASK", 100)
+    names = spark.range(5000).select(F.col("id").alias("match_id"))
+    joined = lookup.lookup_join(_readings(spark), names, ["match_id"], "reading_id")
+    assert joined.rdd.getNumPartitions() == 60 and joined.count() == 6000
+    d = data_dir("sf0.001")
+    assert holdout_split(spark, d).rdd.getNumPartitions() == -(-bronze.readings(spark, d).count() // 100)
+
+
 def test_kept_lookup_is_not_shuffled_again(spark):
     kept = []
     names = spark.range(5000).select(F.col("id").alias("match_id"), F.lit("a").alias("name"))
