@@ -127,3 +127,16 @@ def test_jobs_over_the_newest_model(spark):
     assert_same(ml.model_signature(spark, d), con, ml.MODEL_SIGNATURE_SQL)
     assert_same(ml.model_input_example(spark, d), con, ml.MODEL_INPUT_EXAMPLE_SQL)
     assert [r.version for r in ml.model_version_registry(spark, d).collect()] == [1]
+
+
+def test_forest_reads_rows_that_are_dealt_out_once(spark, monkeypatch):
+    class Forest(ml.RandomForestClassifier):
+        def fit(self, dataset):
+            plans.append(dataset._jdf.queryExecution().executedPlan().toString())
+            return super().fit(dataset)
+
+    plans = []
+    monkeypatch.setattr(ml, "RandomForestClassifier", Forest)
+    ml.train_risk_classifier(spark, data_dir("sf0.001"), Workspace.fresh(spark, "dealt"))
+    assert "Exchange" not in plans[0].split("InMemoryRelation")[0] and "InMemoryRelation" in plans[0]
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
