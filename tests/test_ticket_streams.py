@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import Row
 
 from crowdlens.plans.ticketing import TICKET_RUNNING_SHARE_SQL
 from crowdlens.sources import bronze
@@ -65,3 +66,47 @@ def test_a_batch_writes_only_what_it_changes(spark):
     ts.stream_ticket_running_share(ws)
     newest = ts.share_table(ws).batches(ts.SHARE_SCHEMA).where("batch_id = 1")
     assert {r.update_id for r in newest.collect()} == {200, 201}
+
+
+class CountedState:
+    """A state variable in memory that counts its calls."""
+
+    def __init__(self):
+        self.rows, self.calls = {}, 0
+
+    def getValue(self, key=()):
+        self.calls += 1
+        return self.rows.get(key)
+
+    get = getValue
+
+    def updateValue(self, key, row):
+        self.calls += 1
+        self.rows[key] = row
+
+    def update(self, row):
+        self.updateValue((), row)
+
+
+def test_few_updates_take_few_calls_to_the_state_store():
+    match = ts.MatchShares(alerts=False)
+    match.updates, match.match = CountedState(), CountedState()
+    for first in (0, 1):
+        rows = [Row(time=h * 3_600_000_000, update_id=h, opening=30, hour=h, increment=0.01, step=1) for h in range(first, 100, 2)]
+        changed = list(match.handleInputRows((7,), iter(rows), None))
+    assert match.updates.calls + match.match.calls == 7
+    assert max((r.update_id, r.share) for r in changed) == (99, 100)
+
+
+def outgrown(spark, monkeypatch, run, read, sql):
+    """Matches that get more updates, batch by batch, than are kept under one key."""
+    monkeypatch.setattr(ts, "KEPT_WHOLE", 4)
+    d, ws = data_dir("sf0.001"), Workspace.fresh(spark, "ticket-test")
+    for part in bronze.ticket_updates(spark, d).randomSplit([0.3, 0.4, 0.3], seed=5):
+        append_bronze(ws, bronze.TICKET_UPDATES, part)
+        run(ws)
+    assert_same(read(ws), duck(d), sql)
+
+
+def test_shares_of_matches_that_outgrow_one_key(spark, monkeypatch):
+    outgrown(spark, monkeypatch, ts.stream_ticket_running_share, ts.read_ticket_shares, TICKET_RUNNING_SHARE_SQL)
