@@ -110,3 +110,7 @@ def outgrown(spark, monkeypatch, run, read, sql):
 
 def test_shares_of_matches_that_outgrow_one_key(spark, monkeypatch):
     outgrown(spark, monkeypatch, ts.stream_ticket_running_share, ts.read_ticket_shares, TICKET_RUNNING_SHARE_SQL)
+
+
+def test_alerts_of_matches_that_outgrow_one_key(spark, monkeypatch):
+    outgrown(spark, monkeypatch, ts.stream_ticket_sellout_alert, ts.read_sellout_alerts, ts.SELLOUT_ALERT_SQL)
