@@ -72,8 +72,15 @@ def drawn_times(reading_ids: np.ndarray, resamples: int) -> np.ndarray:
     independently. The generator starts from the reading's id, so the draws
     don't depend on where or when a reading is processed.
     """
-    return np.stack([np.random.Generator(np.random.Philox(key=int(i) & (1 << 64) - 1)).poisson(1.0, resamples)
-                     for i in reading_ids])
+    source = np.random.Philox(key=0)
+    draw, state = np.random.Generator(source), source.state
+    times = np.empty((len(reading_ids), resamples), np.int64)
+    for row, reading_id in zip(times, reading_ids):
+        # Starting one generator anew takes far less time than making one per reading.
+        state["state"]["key"][0] = int(reading_id) & (1 << 64) - 1
+        source.state = state
+        row[:] = draw.poisson(1.0, resamples)
+    return times
 
 
 def metric_confidence(ws: Workspace, gold: DataFrame, name: str = MODEL_NAME, resamples: int = RESAMPLES) -> DataFrame:
@@ -91,8 +98,7 @@ def metric_confidence(ws: Workspace, gold: DataFrame, name: str = MODEL_NAME, re
                 # The first column is the data as they are.
                 times = np.insert(drawn_times(ids, resamples), 0, 1, axis=1)
                 for cell, members in rows.groupby(["version", "risk_level", "predicted"], dropna=False).indices.items():
-                    per_id = np.bincount(place[members], minlength=len(ids))
-                    cells[cell] = cells.get(cell, 0) + per_id @ times
+                    cells[cell] = cells.get(cell, 0) + times[place[members]].sum(axis=0)
         for (version, true, predicted), n in cells.items():
             yield pa.RecordBatch.from_pydict({
                 "version": pa.array([version] * len(n), pa.int32()), "risk_level": [true] * len(n),

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 
 from crowdlens.ml import model as ml, promotion
@@ -54,6 +55,15 @@ def test_intervals_repeat_and_cover_the_metric(spark, versions):
     assert len(got) == 6
 
 
+def test_draws_follow_from_the_reading_id_alone(monkeypatch):
+    ids = np.array([7, 0, -3, 2**62, 7])
+    want = [np.random.Generator(np.random.Philox(key=int(i) % 2**64)).poisson(1.0, 50) for i in ids]
+    made, philox = [], np.random.Philox
+    monkeypatch.setattr(np.random, "Philox", lambda **key: made.append(key) or philox(**key))
+    assert (promotion.drawn_times(ids, 50) == want).all()
+    assert len(made) == 1  # making a generator takes longer than its draws
+
+
 def test_no_saved_version(spark):
     with pytest.raises(LookupError):
         promotion.promote_best_model(Workspace.fresh(spark, "promotion-test"), gold_frame(spark, data_dir("sf0.001")))
