@@ -140,3 +140,8 @@ def test_forest_reads_rows_that_are_dealt_out_once(spark, monkeypatch):
     ml.train_risk_classifier(spark, data_dir("sf0.001"), Workspace.fresh(spark, "dealt"))
     assert "Exchange" not in plans[0].split("InMemoryRelation")[0] and "InMemoryRelation" in plans[0]
     assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_large_tables_get_larger_training_partitions():
+    rows = (1_000, 400_000, 3_333_000, 33_330_000, 200_000_000)
+    assert [ml.training_partitions(n) for n in rows] == [8, 8, 67, 100, 400]
