@@ -1,14 +1,10 @@
 """Encoding texts into the pieces of a SentencePiece vocabulary, and back.
 
-The segmentation of a word depends on the word alone, so each distinct word of
-the corpus is segmented once. Its substrings of at most the longest piece's
-length are joined with the piece table; the matches are the edges of a lattice,
-grouped by word and folded from left to right into the best path (Viterbi), all
-with built-in functions. Characters that no piece covers become byte pieces.
-
-Documents are then put together from the words' pieces. Words that make up at
-least 2**-20 of the corpus are at most 2**20 and are broadcast; all others are
-joined to the documents that hold them.
+The pieces found in a word are the edges of a lattice, which is folded from left
+to right into the best path (Viterbi). Characters that no piece covers become
+byte pieces. The path of a word depends on the word alone, so a worker keeps the
+paths of those it has met, up to a fixed number. Texts are therefore encoded
+where they are read, and nothing is shuffled.
 
 The path maximises the sum of the pieces' log probabilities. Vocabularies that
 were trained by merging pairs store the rank of the merge instead, from which a
@@ -21,19 +17,22 @@ from __future__ import annotations
 import math
 import os
 import re
-import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
+from crowdlens.llm.prefix_bpe import Remembered
 from crowdlens.llm.words import bound_batches, small_batches
-from crowdlens.session import storage_root
 
-FREQUENT_SHARE = 2.0 ** -20
+KEPT_WORDS = 500_000
 # A word with the space before it, or a single white-space character. Longer
 # words are cut, so that no lattice grows without bound.
 WORD = r" ?[^\x20\x09-\x0D]{1,48}|[\x20\x09-\x0D]"
@@ -58,33 +57,69 @@ def load_pieces(spark: SparkSession, model: str) -> tuple[DataFrame, int]:
     return spark.createDataFrame(rows, "piece string, id int, score double"), sp.piece_to_id("<0x00>")
 
 
+class Lattice:
+    """Best paths of words through a table of pieces (piece, id, score)."""
+
+    def __init__(self, pieces: list[tuple[str, int, float]], byte_zero: int):
+        self.byte_zero = byte_zero
+        self.ends = ahocorasick.Automaton()
+        # Of equal pieces the last one stays: the likeliest, then the first by id.
+        for piece, number, score in sorted(pieces, key=lambda p: (p[2], -p[1])):
+            self.ends.add_word(piece, (len(piece), score, number.to_bytes(4, "little")))
+        self.ends.make_automaton()
+        self.single = {piece for piece, _, _ in pieces if len(piece) == 1}
+        self.paths = Remembered(self.path, KEPT_WORDS)
+
+    def _edges(self, word: str) -> Iterator[tuple[int, tuple[int, float, bytes]]]:
+        """Pieces by the place of their last character, longer ones first, with
+        the bytes of every character that is no piece itself."""
+        found: list[list] = [[] for _ in word]
+        for at, edge in self.ends.iter(word):
+            found[at].append(edge)
+        for at, edges in enumerate(found):
+            if word[at] not in self.single:
+                packed = b"".join((self.byte_zero + b).to_bytes(4, "little") for b in word[at].encode())
+                edges.append((1, _FALLBACK_SCORE, packed))
+            yield from ((at, edge) for edge in edges)
+
+    def path(self, word: str) -> bytes:
+        """Packed ids of the best path; of equal ones, that with the longest last piece."""
+        best, last = [0.0] + [-math.inf] * len(word), [None] * len(word)
+        for at, edge in self.ends.iter(word) if self.single.issuperset(word) else self._edges(word):
+            score = best[at + 1 - edge[0]] + edge[1]
+            if score > best[at + 1]:
+                best[at + 1], last[at] = score, edge
+        ids, at = [], len(word)
+        while at:
+            length, _, packed = last[at - 1]
+            ids.append(packed)
+            at -= length
+        ids.reverse()
+        return b"".join(ids)
+
+
+@lru_cache(maxsize=1)
+def _lattice(table: Broadcast) -> Lattice:
+    return Lattice(*table.value)
+
+
 def segment_words(words: DataFrame, pieces: DataFrame, byte_zero: int) -> DataFrame:
-    """``words`` (word, and any other columns) with the ids of the best path."""
-    longest = pieces.agg(F.max(F.length("piece"))).first()[0] or 1
-    others = [F.first(c).alias(c) for c in words.columns if c != "word"]
-    spans = (words.select("*", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("begin"))
-             .select("*", F.explode(F.sequence(F.col("begin") + 1, F.least(F.col("begin") + longest, F.length("word")))).alias("end"))
-             .select("*", F.expr("substring(word, begin + 1, end - begin)").alias("piece")))
-    code = F.hex(F.encode("piece", "UTF-8"))
-    as_bytes = F.transform(F.sequence(F.lit(0), F.octet_length("piece") - 1), lambda i: F.conv(
-        F.substring(code, 2 * i + 1, F.lit(2)), 16, 10).cast("int") + byte_zero)
+    """``words`` (word, and any other columns) with the ids of the best path.
+
+    A text of several words gets their paths one after the other.
+    """
     # The vocabulary has a fixed size, whatever the corpus.
-    edges = spans.join(F.broadcast(pieces), "piece", "left").where("id IS NOT NULL OR end = begin + 1").select(
-        *words.columns, F.struct("end", "begin", F.coalesce("score", F.lit(_FALLBACK_SCORE)).alias("score"),
-                                 F.when(F.col("id").isNotNull(), F.array("id")).otherwise(as_bytes).alias("ids")).alias("edge"))
-    grouped = edges.groupBy("word").agg(F.sort_array(F.collect_list("edge")).alias("edges"), *others)
+    table = words.sparkSession.sparkContext.broadcast(([tuple(r) for r in pieces.select("piece", "id", "score").collect()], byte_zero))
 
-    def extend(best: Column, edge: Column) -> Column:
-        """``best`` holds score and ids of the best path to each place so far."""
-        start = F.get(best, edge["begin"])
-        path = F.struct((start["score"] + edge["score"]).alias("score"), F.concat(start["ids"], edge["ids"]).alias("ids"))
-        known = F.get(best, edge["end"])["score"]
-        return F.when(known.isNull() | (path["score"] > known),
-                      F.concat(F.slice(best, F.lit(1), edge["end"]), F.array(path))).otherwise(best)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        paths, cut = _lattice(table).paths, re.compile(WORD)
+        for batch in small_batches(batches, "word", 1 << 20):
+            found = [b"".join(map(paths.__getitem__, cut.findall(text or ""))) for text in batch["word"].to_pylist()]
+            ends = np.cumsum([0, *map(len, found)]) // 4
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+            yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "ids"])
 
-    origin = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
-    path = F.aggregate("edges", origin, extend, lambda best: F.element_at(best, -1)["ids"])
-    return grouped.select(*words.columns, path.alias("ids"))
+    return words.mapInArrow(run, StructType([*words.schema.fields, StructField("ids", ArrayType(IntegerType()))]))
 
 
 def _marked(text: Column) -> Column:
@@ -97,37 +132,9 @@ def encode(docs: DataFrame, pieces: DataFrame, byte_zero: int) -> DataFrame:
 
     Null and empty texts have no pieces. Every other text decodes to itself.
     """
-    spark = docs.sparkSession
-    bound_batches(spark)
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), _marked(F.col("text")).alias("text"))
-    found = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    counted = texts.select(F.explode(found).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    path = f"{storage_root(spark)}/pieces/{uuid.uuid4().hex}"
-    segment_words(counted, pieces, byte_zero).write.parquet(path)
-    lexicon = spark.read.schema("word string, n bigint, ids array<int>").parquet(path)
-
-    total = lexicon.agg(F.sum("n")).first()[0] or 0
-    frequent = lexicon.where(F.col("n") >= total * FREQUENT_SHARE)
-    top = frequent.select("word", "ids").toArrow()
-    shared = spark.sparkContext.broadcast({w: np.array(i, "<i4").tobytes() for w, i in zip(
-        top["word"].to_pylist(), top["ids"].to_pylist())})
-    key = F.coalesce("doc_id", F.lit(-1 << 63))
-    rare = (texts.select(key.alias("key"), F.explode(F.array_distinct(found)).alias("word"))
-            .join(F.broadcast(frequent.select("word")), "word", "left_anti")
-            .join(lexicon.where(F.col("n") < total * FREQUENT_SHARE).select("word", "ids"), "word")
-            .groupBy("key").agg(F.collect_list("word").alias("words"), F.collect_list("ids").alias("codes")))
-
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, word = shared.value, re.compile(WORD)
-        for batch in small_batches(batches, "text", 1 << 20):
-            ids = []
-            for text, words, codes in zip(*(batch[c].to_pylist() for c in ("text", "words", "codes"))):
-                own = {w: np.array(c, "<i4").tobytes() for w, c in zip(words or (), codes or ())}
-                ids.append(np.frombuffer(b"".join([common[w] if w in common else own[w] for w in word.findall(text)]), "<i4"))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "pieces"])
-
-    return (texts.select("*", key.alias("key")).join(rare, "key", "left").select("doc_id", "text", "words", "codes")
-            .mapInArrow(assemble, "doc_id bigint, pieces array<int>"))
+    bound_batches(docs.sparkSession)
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), _marked(F.col("text")).alias("word"))
+    return segment_words(texts, pieces, byte_zero).select("doc_id", F.col("ids").alias("pieces"))
 
 
 def decode(encoded: DataFrame, pieces: DataFrame, byte_zero: int) -> DataFrame:

@@ -187,3 +187,12 @@ def test_pieces_decode_to_the_same_text(spark):
     got = {r.doc_id: r.text for r in piece_lattice.decode(encoded, table, zero).collect()}
     assert got == {**{i: t or "" for i, t in enumerate(ODD)}, None: "no id"}
     assert piece_lattice.encode(df.limit(0), table, zero).count() == 0
+
+
+def test_encoding_moves_no_rows(spark):
+    table = spark.createDataFrame([("a", 300, -1.0), ("ab", 301, -1.5), (" ", 302, -1.0), (" a", 303, -1.2)], "piece string, id int, score double")
+    df = spark.createDataFrame([(1, "ab a"), (2, None), (1, "b")], "doc_id bigint, text string").repartition(2).checkpoint()
+    encoded = piece_lattice.encode(df, table, 3)
+    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
+    rows = sorted((r.doc_id, r.pieces) for r in encoded.collect())
+    assert rows == [(1, [302, 3 + ord("b")]), (1, [302, 301, 303]), (2, [])]
