@@ -18,6 +18,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,8 @@ from crowdlens.session import storage_root
 
 SHARD_TOKENS = 1 << 22
 END_ID = 2
-REMEMBERED_WORDS, REMEMBERED_PIECES = 800_000, 500_000
+REMEMBERED_WORDS, REMEMBERED_PIECES = 1_500_000, 100_000
+LINES = 64  # words that are encoded together
 _NO_ID = np.iinfo(np.int64).min  # stands for a null doc_id
 _SHARDS = "part int, number int, file string, tokens bigint, documents bigint"
 
@@ -43,9 +45,9 @@ class WordCachingEncoder:
 
     The tokenizer first cuts a text by the pattern below and never joins what
     that separates, so the pieces can be encoded alone. It also always cuts at
-    a single space. A text is therefore split at its spaces, only new words are
-    cut further, and only new pieces are encoded; texts with adjacent white
-    space are cut by the pattern as a whole.
+    a single space. A text is therefore split at its spaces, and new words are
+    encoded together, a line each. Texts with adjacent white space are cut by the
+    pattern as a whole, and only their new pieces are encoded.
     """
 
     CUT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -58,6 +60,7 @@ class WordCachingEncoder:
         names = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.names = re.compile("|".join(map(re.escape, names)) or "(?!)")
         self.bits = (self.tokenizer.get_vocab_size() - 1).bit_length()
+        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.after_space: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
@@ -71,6 +74,22 @@ class WordCachingEncoder:
             self.pieces[piece] = np.array(encoded.ids, "<u4").tobytes()
         return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in cut]
 
+    def _learn(self, words: set[str]) -> None:
+        """Remember the tokens of words that stand after a space.
+
+        No token spans a line end, so those of many words come from one call.
+        Words with other white space could run into it and are cut on their own.
+        """
+        plain = [w for w in words if w.split() == [w]] if len(self.line_end) == 1 else []
+        if plain:
+            groups = [" " + "\n ".join(plain[i:i + LINES]) + "\n" for i in range(0, len(plain), LINES)]
+            encoded = self.tokenizer.encode_batch(groups, add_special_tokens=False)
+            ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), "<u4")
+            ends, data = (np.flatnonzero(ids == self.line_end[0]) * 4).tolist(), ids.tobytes()
+            self.after_space.update(zip(plain, [data[a:b] for a, b in zip([0, *[e + 4 for e in ends]], ends)], strict=True))
+        rest = list(words.difference(plain))
+        self.after_space.update(zip(rest, self._encode([" " + w for w in rest])))
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The tokens of each text as little-endian 32-bit integers.
 
@@ -82,8 +101,7 @@ class WordCachingEncoder:
         cut = [[t] if re.search(r"\s\s", t) else t.split(" ") for t in texts]
         if len(self.after_space) > REMEMBERED_WORDS:
             self.after_space.clear()
-        new = list({w for words in cut for w in words[1:]}.difference(self.after_space))
-        self.after_space.update(zip(new, self._encode([" " + w for w in new])))
+        self._learn(set().union(*[words[1:] for words in cut]).difference(self.after_space))
         return [named.get(i) or b"".join([first, *map(self.after_space.__getitem__, words[1:])])
                 for i, (first, words) in enumerate(zip(self._encode([words[0] for words in cut]), cut))]
 

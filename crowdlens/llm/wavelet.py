@@ -27,8 +27,10 @@ class WaveletMatrix:
             one = ((tokens >> (bits - 1 - level)) & 1).astype(bool)
             packed = np.packbits(one, bitorder="little")
             planes[level, :len(packed)] = packed
-            zeros[level] = n - int(one.sum())
-            tokens = np.concatenate([tokens[~one], tokens[one]])
+            # Places take half the time of a mask where bits alternate.
+            low, high = np.flatnonzero(~one), np.flatnonzero(one)
+            zeros[level] = len(low)
+            tokens = np.concatenate([tokens.take(low), tokens.take(high)])
         return cls(n, zeros, planes, cls._ranks(planes))
 
     @staticmethod
@@ -106,7 +108,7 @@ class WaveletMatrix:
         for level in range(len(self.zeros) - 1, -1, -1):
             one = np.unpackbits(self.planes[level], bitorder="little", count=self.length).astype(bool)
             zeros, placed = int(self.zeros[level]), np.empty_like(values)
-            placed[~one] = values[:zeros]
-            placed[one] = values[zeros:] | kind(1 << (len(self.zeros) - 1 - level))
+            placed[np.flatnonzero(~one)] = values[:zeros]
+            placed[np.flatnonzero(one)] = values[zeros:] | kind(1 << (len(self.zeros) - 1 - level))
             values = placed
         return values

@@ -162,6 +162,27 @@ def test_token_files_return_what_the_tokenizer_gives(spark, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_new_words_are_encoded_together():
+    encoder = token_files.WordCachingEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer, passed = encoder.tokenizer, []
+
+    class Counting:
+        def __getattr__(self, name):
+            return getattr(tokenizer, name)
+
+        def encode_batch(self, texts, **options):
+            passed.extend(texts)
+            return tokenizer.encode_batch(texts, **options)
+
+    encoder.tokenizer = Counting()
+    words = [f"{a}{b}{sign}" for a in ("river", "stöne", "漢字", "'s") for b in ("light", "42", "🙂") for sign in ("", ",", "'ll", "\t", "\x1f", "\u2028x")]
+    texts = [" ".join(words), " ".join(reversed(words)) + " ", "", "a\nb c\nd e"]
+    assert encoder(texts) == [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    passed.clear()
+    encoder([" ".join(f"plain{i}" for i in range(1000))])
+    assert len(passed) < 30
+
+
 def test_best_path_equals_trying_all(spark):
     pieces = {"a": -1.0, "b": -1.5, "ab": -2.0, "ba": -2.4, "aba": -2.9, " a": -1.2, "c": -3.0}
     words = ["abab", " aba", "bbb", "cab", "aéb", "a", " ", "babaabab"]
